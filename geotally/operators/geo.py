@@ -80,19 +80,30 @@ def _join_cells(points: DataFrame, boxes: DataFrame, lat: str, lon: str,
     return joined.drop("_cell_lat", "_cell_lon", "cell_lat", "cell_lon")
 
 
-def assign_country(points: DataFrame, boxes: DataFrame, lat: str = "latitude",
-                   lon: str = "longitude", cell_deg: float = DEFAULT_CELL_DEG,
-                   with_distance: bool = False) -> DataFrame:
-    """Add ``country_id`` and ``country`` (and ``distance`` if asked) to every
-    row of ``points``: exactly one row out per row in."""
-    joined = _join_cells(points, boxes, lat, lon, cell_deg, "left")
+def with_containing(points: DataFrame, boxes: DataFrame, lat: str = "latitude",
+                    lon: str = "longitude", cell_deg: float = DEFAULT_CELL_DEG,
+                    how: str = "left") -> DataFrame:
+    """Add ``containing``: the boxes holding each point, as an array of
+    ``struct(distance, country_id, country)``; empty or NULL when none."""
+    joined = _join_cells(points, boxes, lat, lon, cell_deg, how)
     la, lo = F.col(lat), F.col(lon)
-    best = F.array_min(F.transform(
+    containing = F.transform(
         _containing(la, lo),
         lambda b: F.struct(_distance(b, la, lo).alias("distance"),
-                           b["country_id"].alias("country_id"), b["country"].alias("country"))))
-    out = joined.withColumn("_best", best)
+                           b["country_id"].alias("country_id"), b["country"].alias("country")))
+    return joined.select(*points.columns, containing.alias("containing"))
+
+
+def assign_country(points: DataFrame, boxes: DataFrame, lat: str = "latitude",
+                   lon: str = "longitude", cell_deg: float = DEFAULT_CELL_DEG,
+                   with_distance: bool = False, keep_containing: bool = False) -> DataFrame:
+    """Add ``country_id`` and ``country`` (and ``distance`` if asked) to every
+    row of ``points``: exactly one row out per row in.  The nearest centre
+    wins; an exact tie goes to the smaller ``country_id``."""
+    out = with_containing(points, boxes, lat, lon, cell_deg).withColumn(
+        "_best", F.array_min("containing"))
     extra = [F.col("_best.distance").alias("distance")] if with_distance else []
+    extra += ["containing"] if keep_containing else []
     return out.select(*points.columns, F.col("_best.country_id").alias("country_id"),
                       F.col("_best.country").alias("country"), *extra)
 
@@ -101,12 +112,9 @@ def point_in_box_pairs(points: DataFrame, boxes: DataFrame, lat: str = "latitude
                        lon: str = "longitude", cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """One row per (point row, containing box): the point's columns plus
     ``country_id``, ``country`` and ``distance`` to the box centre."""
-    joined = _join_cells(points, boxes, lat, lon, cell_deg, "inner")
-    la, lo = F.col(lat), F.col(lon)
-    return (joined.select(*points.columns, F.explode(_containing(la, lo)).alias("_b"))
-                  .select(*points.columns, F.col("_b.country_id").alias("country_id"),
-                          F.col("_b.country").alias("country"),
-                          _distance(F.col("_b"), la, lo).alias("distance")))
+    inner = with_containing(points, boxes, lat, lon, cell_deg, how="inner")
+    return (inner.select(*points.columns, F.explode("containing").alias("_b"))
+                 .select(*points.columns, "_b.country_id", "_b.country", "_b.distance"))
 
 
 def lookup_country_codes(df: DataFrame, boxes: DataFrame, code: str = "country_hint",
