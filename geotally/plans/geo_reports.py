@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from geotally.functions.parse import parse_decimal, valid_point
 from geotally.operators.geo import assign_country, check_boxes, lookup_country_codes as lookup
 from geotally.operators.geo import point_in_box_pairs as box_pairs
-from geotally.operators.photos import with_point
-from geotally.plans.common import boxes, photos
+from geotally.operators.nearby import within_radius
+from geotally.operators.photos import tags_of, with_point
+from geotally.operators.ranking import top_k
+from geotally.plans.common import boxes, desc_then, photos
 from geotally.sources.tables import read_table
 
 
@@ -89,3 +91,38 @@ def geo_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pre.groupBy("cell_lat", "cell_lon").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.countDistinct("photo_id").alias("n_photos"),
         F.countDistinct("user_nsid").alias("n_users"))
+
+
+def _valid_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lm = landmarks(spark, tables_dir).select("landmark_id", F.col("latitude").alias("t_lat"),
+                                             F.col("longitude").alias("t_lon"))
+    return lm.where(valid_point("t_lat", "t_lon"))
+
+
+def nearest_landmark(spark: SparkSession, tables_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """Each distinct geotagged (photo_id, latitude, longitude) with its
+    nearest landmark within ``radius_km``; ties to the smaller landmark_id."""
+    p = photos(spark, tables_dir).select(
+        "photo_id", parse_decimal("latitude").alias("latitude"),
+        parse_decimal("longitude").alias("longitude"))
+    items = p.where(valid_point("latitude", "longitude")).distinct()
+    near = within_radius(items, _valid_landmarks(spark, tables_dir), radius_km,
+                         lat="latitude", lon="longitude")
+    best = near.groupBy("photo_id", "latitude", "longitude").agg(
+        F.min(F.struct("distance_km", "landmark_id")).alias("_b"))
+    return best.select("photo_id", "latitude", "longitude", "_b.landmark_id", "_b.distance_km")
+
+
+def landmark_top_tags(spark: SparkSession, tables_dir: str, radius_km: float = 1.0,
+                      k: int = 5) -> DataFrame:
+    """The k tags carried by the most distinct photos near each landmark."""
+    p = photos(spark, tables_dir).select(
+        "photo_id", "user_tags", parse_decimal("latitude").alias("lat"),
+        parse_decimal("longitude").alias("lon"))
+    rows = p.where(valid_point("lat", "lon")).distinct()
+    near = within_radius(rows, _valid_landmarks(spark, tables_dir), radius_km)
+    tagged = tags_of(near.select("landmark_id", "photo_id", "user_tags")) \
+        .where(F.col("tag") != "").select("landmark_id", "tag", "photo_id").distinct()
+    counts = tagged.groupBy("landmark_id", "tag").agg(F.count(F.lit(1)).alias("n_photos"))
+    return top_k(counts, ["landmark_id"], desc_then("n_photos", "tag"), k) \
+        .select("landmark_id", "tag", "n_photos", "rank")
