@@ -41,7 +41,7 @@ def _body(content: Column) -> tuple[Column, Column]:
 
 
 def file_lines(files: DataFrame, with_offsets: bool = False,
-               keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
+               keep: tuple[str, ...] = ("file_name",), dedupe: bool = True) -> DataFrame:
     """Lines of each distinct file, terminators removed.
 
     A line ends at LF, CR LF or CR; a terminator at the very end starts no
@@ -49,14 +49,15 @@ def file_lines(files: DataFrame, with_offsets: bool = False,
     ``line_no`` (0-based) and ``line``; with ``with_offsets`` also
     ``line_offset``, the UTF-8 byte position of the line in the content.
 
-    Without offsets every step stays inside the task that read the file.
+    ``dedupe=False`` skips folding exact repeats, for input already free of
+    them.  Without offsets every step stays inside the task that read the file.
     Offsets need a running sum over a file's lines, which brings the lines of
     each file together in one window partition.
     """
     body, base = _body(F.col("content"))
     pieces = F.filter(F.split(body, _AFTER_TERMINATOR, -1), lambda p: p != F.lit(""))
     keep_cols = [c for c in keep]
-    df = distinct_files(files)
+    df = distinct_files(files) if dedupe else files.select(*FILE_COLUMNS)
     if with_offsets:
         df = df.withColumn("_file_key", F.xxhash64("file_name", "arrived_at", "content"))
         keep_cols = keep_cols + ["arrived_at", "_file_key"]
