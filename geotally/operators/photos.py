@@ -15,20 +15,17 @@ def project_photo_geo(photos: DataFrame, strict: bool = False) -> DataFrame:
 
     A coordinate is DOUBLE when its text, with spaces trimmed, is a decimal
     number, else NULL; out-of-range values are kept as read.  With ``strict``
-    a present but unreadable coordinate raises instead."""
-    out = photos.select("photo_id", "user_tags",
-                        parse_decimal("longitude").alias("longitude"),
-                        parse_decimal("latitude").alias("latitude"))
-    if strict:
-        bad = ((F.col("_lon_t").isNotNull() & F.col("longitude").isNull())
-               | (F.col("_lat_t").isNotNull() & F.col("latitude").isNull()))
-        out = (photos.select("photo_id", "user_tags",
-                             F.col("longitude").alias("_lon_t"), F.col("latitude").alias("_lat_t"),
-                             parse_decimal("longitude").alias("longitude"),
-                             parse_decimal("latitude").alias("latitude"))
-               .withColumn("_chk", F.when(bad, F.raise_error(F.lit("unreadable coordinate"))))
-               .drop("_lon_t", "_lat_t", "_chk"))
-    return out
+    any coordinate that is not a decimal number, empty ones included, raises
+    instead, as a job that parses every coordinate would fail."""
+    def typed(name: str):
+        parsed = parse_decimal(name)
+        if strict:
+            return F.coalesce(parsed, F.raise_error(
+                F.concat(F.lit(f"unreadable {name}: "), F.coalesce(F.col(name), F.lit("NULL")))))
+        return parsed
+
+    return photos.select("photo_id", "user_tags", typed("longitude").alias("longitude"),
+                         typed("latitude").alias("latitude"))
 
 
 def with_point(photos: DataFrame) -> DataFrame:

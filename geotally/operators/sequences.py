@@ -20,36 +20,36 @@ def _bucket(seconds: Column, bucket_seconds: int) -> Column:
     return F.floor(seconds / F.lit(bucket_seconds)).cast("bigint")
 
 
-def session_numbers(items: DataFrame, key: str, seconds: str, gap_seconds: int,
-                    bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Add ``session_no`` to every item: the 1-based number of its session
-    within its key.  A session starts with a key's first item and with every
-    item more than ``gap_seconds`` after the previous item; items at equal
-    times share a session."""
-    b = items.withColumn("_bucket", _bucket(F.col(seconds), bucket_seconds))
-    w_in = Window.partitionBy(key, "_bucket").orderBy(seconds)
-    b = b.withColumn("_prev", F.lag(seconds).over(w_in))
-    # Summary per (key, bucket): first and last time and the number of
-    # session starts that lie strictly inside the bucket.
-    inner_start = (F.col(seconds) - F.col("_prev") > gap_seconds).cast("int")
-    summary = (b.groupBy(key, "_bucket")
-                .agg(F.min(seconds).alias("_first"), F.max(seconds).alias("_last"),
-                     F.sum(F.coalesce(inner_start, F.lit(0))).alias("_inner")))
+def session_starts(items: DataFrame, key: str, time: str, gap: int,
+                   bucket: int = DAY_SECONDS) -> DataFrame:
+    """Add ``session_start`` to every item: the time of the first item of its
+    session.  ``time``, ``gap`` and ``bucket`` are integers in one unit
+    (seconds, microseconds).  A session starts with a key's first item and
+    with every item more than ``gap`` after the previous item.
+
+    Every step treats items at equal times as peers (RANGE frames over the
+    time), so ties never split or merge a session, whatever their order."""
+    b = items.withColumn("_bucket", F.floor(F.col(time) / F.lit(bucket)).cast("bigint"))
+    w_in = Window.partitionBy(key, "_bucket").orderBy(time)
+    b = b.withColumn("_prev", F.max(time).over(w_in.rangeBetween(Window.unboundedPreceding, -1)))
+    gap_start = F.col("_prev").isNotNull() & (F.col(time) - F.col("_prev") > gap)
+    summary = b.groupBy(key, "_bucket").agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"),
+        F.max(F.when(gap_start, F.col(time))).alias("_inner_last"))
     w_key = Window.partitionBy(key).orderBy("_bucket")
     prev_last = F.lag("_last").over(w_key)
-    starts_here = (prev_last.isNull() | (F.col("_first") - prev_last > gap_seconds)).cast("bigint")
-    summary = (summary.withColumn("_opens", starts_here)
-                      .withColumn("_before", F.sum(F.col("_opens") + F.col("_inner")).over(
-                          w_key.rowsBetween(Window.unboundedPreceding, 0))
-                          - F.col("_opens") - F.col("_inner"))
-                      .select(key, "_bucket", "_opens", "_before"))
-    joined = b.join(summary, [key, "_bucket"])
-    w_cum = w_in.rowsBetween(Window.unboundedPreceding, 0)
-    local_start = F.when(F.col("_prev").isNull(), F.col("_opens")).otherwise(
-        (F.col(seconds) - F.col("_prev") > gap_seconds).cast("bigint"))
-    return (joined.withColumn("_start", local_start)
-                  .withColumn("session_no", F.col("_before") + F.sum("_start").over(w_cum))
-                  .drop("_bucket", "_prev", "_opens", "_before", "_start"))
+    summary = summary.withColumn(
+        "_opens", prev_last.isNull() | (F.col("_first") - prev_last > gap))
+    summary = summary.withColumn(
+        "_last_start", F.coalesce("_inner_last", F.when(F.col("_opens"), F.col("_first"))))
+    summary = summary.withColumn(
+        "_carry", F.max("_last_start").over(w_key.rowsBetween(Window.unboundedPreceding, -1)))
+    joined = b.join(summary.select(key, "_bucket", "_opens", "_carry"), [key, "_bucket"])
+    starts = F.when(F.col("_prev").isNull(), F.col("_opens")).otherwise(gap_start)
+    latest = F.max(F.when(starts, F.col(time))).over(
+        w_in.rangeBetween(Window.unboundedPreceding, 0))
+    return (joined.withColumn("session_start", F.coalesce(latest, F.col("_carry")))
+                  .drop("_bucket", "_prev", "_opens", "_carry"))
 
 
 def consecutive_pairs(items: DataFrame, key: str, seconds: str, order: list[str],

@@ -52,3 +52,60 @@ def desc_then(*cols: str):
     """Sort keys: the first column descending, the rest ascending."""
     first, *rest = cols
     return [F.col(first).desc(), *[F.col(c).asc() for c in rest]]
+
+
+# DuckDB forms of the rules above, shared by the reports' SQL.  ``typed``
+# adds to every photo row: ``rid`` (a row number keeping repeated rows
+# apart), the typed point ``lon``/``lat``, the taken time ``taken`` and the
+# upload seconds ``up_secs``.
+TYPED_PHOTOS_SQL = r"""
+typed AS (
+  SELECT *, row_number() OVER () AS rid,
+         CASE WHEN regexp_full_match(regexp_replace(longitude, '^ +| +$', '', 'g'),
+                                     '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              THEN CAST(regexp_replace(longitude, '^ +| +$', '', 'g') AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(regexp_replace(latitude, '^ +| +$', '', 'g'),
+                                     '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              THEN CAST(regexp_replace(latitude, '^ +| +$', '', 'g') AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(date_taken,
+                     '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]+)?')
+              THEN try_cast(date_taken AS TIMESTAMP) END AS taken,
+         CASE WHEN regexp_full_match(date_uploaded, '[+-]?[0-9]+')
+              THEN try_cast(date_uploaded AS BIGINT) END AS up_secs
+  FROM photos
+)"""
+
+# ``located``: typed rows with the country of the nearest containing centre.
+LOCATED_SQL = TYPED_PHOTOS_SQL + r""",
+located AS (
+  SELECT t.*, b.country, b.country_id
+  FROM typed t JOIN country_boxes b
+    ON t.lat BETWEEN b.min_lat AND b.max_lat AND t.lon BETWEEN b.min_lon AND b.max_lon
+  QUALIFY row_number() OVER (PARTITION BY t.rid ORDER BY
+    sqrt((b.centre_lat - t.lat) * (b.centre_lat - t.lat)
+       + (b.centre_lon - t.lon) * (b.centre_lon - t.lon)), b.country_id) = 1
+)"""
+
+# ``tags``: one row per decoded tag occurrence of a located row.
+LOCATED_TAGS_SQL = LOCATED_SQL + r""",
+pieces AS (
+  SELECT *, unnest(CASE WHEN user_tags IS NULL THEN []::VARCHAR[]
+                        WHEN user_tags <> '' AND rtrim(user_tags, ',') = '' THEN []::VARCHAR[]
+                        ELSE string_split(rtrim(user_tags, ','), ',') END) AS raw_tag
+  FROM located
+), tags AS (
+  SELECT *, url_decode(replace(raw_tag, '+', ' ')) AS tag FROM pieces
+  WHERE NOT regexp_matches(raw_tag, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+)"""
+
+# ``typed_tags``: one row per decoded tag occurrence of every typed row.
+TYPED_TAGS_SQL = TYPED_PHOTOS_SQL + r""",
+all_pieces AS (
+  SELECT *, unnest(CASE WHEN user_tags IS NULL THEN []::VARCHAR[]
+                        WHEN user_tags <> '' AND rtrim(user_tags, ',') = '' THEN []::VARCHAR[]
+                        ELSE string_split(rtrim(user_tags, ','), ',') END) AS raw_tag
+  FROM typed
+), typed_tags AS (
+  SELECT *, url_decode(replace(raw_tag, '+', ' ')) AS tag FROM all_pieces
+  WHERE NOT regexp_matches(raw_tag, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+)"""

@@ -55,3 +55,18 @@ def stratified_photo_sample(spark: SparkSession, tables_dir: str, fraction: floa
     u = (F.pmod(F.xxhash64(F.lit(seed), "country", "photo_id"), F.lit(1 << 53))
          .cast("double") / F.lit(float(1 << 53)))
     return items.where(u < F.lit(fraction))
+
+
+TAG_TOTALS_UPSERT_SQL = """
+WITH latest AS (SELECT batch_id, max(landed_at) AS m FROM count_batches GROUP BY batch_id)
+SELECT country, token, sum(n) AS n_total, count(DISTINCT batch_id) AS n_batches
+FROM count_batches JOIN latest USING (batch_id)
+WHERE landed_at = m AND kind = 'tag' GROUP BY country, token
+"""
+
+WORD_TOTALS_UPSERT_SQL = """
+WITH latest AS (SELECT batch_id, max(landed_at) AS m FROM count_batches GROUP BY batch_id)
+SELECT token, sum(n) AS n_total, count(DISTINCT batch_id) AS n_batches
+FROM count_batches JOIN latest USING (batch_id)
+WHERE landed_at = m AND kind = 'word' GROUP BY token
+"""

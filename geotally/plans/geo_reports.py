@@ -11,7 +11,7 @@ from geotally.operators.geo import point_in_box_pairs as box_pairs
 from geotally.operators.nearby import within_radius
 from geotally.operators.photos import tags_of, with_point
 from geotally.operators.ranking import top_k
-from geotally.plans.common import boxes, desc_then, photos
+from geotally.plans.common import LOCATED_SQL, TYPED_PHOTOS_SQL, boxes, desc_then, photos
 from geotally.sources.tables import read_table
 
 
@@ -126,3 +126,90 @@ def landmark_top_tags(spark: SparkSession, tables_dir: str, radius_km: float = 1
     counts = tagged.groupBy("landmark_id", "tag").agg(F.count(F.lit(1)).alias("n_photos"))
     return top_k(counts, ["landmark_id"], desc_then("n_photos", "tag"), k) \
         .select("landmark_id", "tag", "n_photos", "rank")
+
+
+POINT_IN_BOX_PAIRS_SQL = """
+SELECT l.landmark_id, b.country_id, b.country,
+       sqrt((b.centre_lat - l.latitude) * (b.centre_lat - l.latitude)
+          + (b.centre_lon - l.longitude) * (b.centre_lon - l.longitude)) AS distance
+FROM landmarks l JOIN country_boxes b
+  ON l.latitude BETWEEN b.min_lat AND b.max_lat AND l.longitude BETWEEN b.min_lon AND b.max_lon
+WHERE NOT isnan(l.latitude) AND NOT isnan(l.longitude)
+"""
+
+ASSIGN_COUNTRY_POINTS_SQL = """
+WITH best AS (
+  SELECT l.landmark_id, b.country_id, b.country FROM landmarks l JOIN country_boxes b
+    ON l.latitude BETWEEN b.min_lat AND b.max_lat AND l.longitude BETWEEN b.min_lon AND b.max_lon
+  WHERE NOT isnan(l.latitude) AND NOT isnan(l.longitude)
+  QUALIFY row_number() OVER (PARTITION BY l.landmark_id ORDER BY
+    sqrt((b.centre_lat - l.latitude) * (b.centre_lat - l.latitude)
+       + (b.centre_lon - l.longitude) * (b.centre_lon - l.longitude)), b.country_id) = 1
+)
+SELECT l.landmark_id, l.latitude, l.longitude, best.country_id, best.country
+FROM landmarks l LEFT JOIN best USING (landmark_id)
+"""
+
+LOOKUP_COUNTRY_CODES_SQL = """
+SELECT l.landmark_id, l.country_hint, b.country_id, b.centre_lat, b.centre_lon
+FROM landmarks l LEFT JOIN country_boxes b ON l.country_hint = b.country
+"""
+
+COUNTRY_BOXES_CHECK_SQL = """
+SELECT a.country_id, a.country,
+       a.min_lon > a.max_lon OR a.min_lat > a.max_lat AS is_inverted,
+       a.min_lon = a.max_lon AND a.min_lat = a.max_lat AS is_point,
+       a.centre_lon BETWEEN a.min_lon AND a.max_lon AND a.centre_lat BETWEEN a.min_lat AND a.max_lat
+         AS centre_inside,
+       abs(a.centre_lon - (a.min_lon + a.max_lon) / 2) <= 0.00001
+         AND abs(a.centre_lat - (a.min_lat + a.max_lat) / 2) <= 0.00001 AS centre_is_midpoint,
+       CAST((SELECT count(*) FROM country_boxes b
+             WHERE b.country_id <> a.country_id
+               AND a.min_lon <= a.max_lon AND a.min_lat <= a.max_lat
+               AND b.min_lon <= b.max_lon AND b.min_lat <= b.max_lat
+               AND a.min_lon <= b.max_lon AND b.min_lon <= a.max_lon
+               AND a.min_lat <= b.max_lat AND b.min_lat <= a.max_lat) AS INTEGER) AS n_overlaps
+FROM country_boxes a
+"""
+
+BOX_OVERLAP_CONFLICTS_SQL = "WITH " + LOCATED_SQL + """
+SELECT l.country, b.country AS other_country, count(*) AS n_rows
+FROM located l JOIN country_boxes b
+  ON l.lat BETWEEN b.min_lat AND b.max_lat AND l.lon BETWEEN b.min_lon AND b.max_lon
+WHERE b.country_id <> l.country_id
+GROUP BY ALL
+"""
+
+LOCATION_COVERAGE_SQL = "WITH " + LOCATED_SQL + """,
+r AS (
+  SELECT t.photo_id,
+         CASE WHEN coalesce(regexp_replace(t.latitude, '^ +| +$', '', 'g'), '') = ''
+               AND coalesce(regexp_replace(t.longitude, '^ +| +$', '', 'g'), '') = '' THEN 'no_coordinates'
+              WHEN t.lat IS NULL OR t.lon IS NULL THEN 'bad_coordinates'
+              WHEN l.rid IS NULL THEN 'no_box' ELSE 'located' END AS reason
+  FROM typed t LEFT JOIN located l USING (rid)
+)
+SELECT reason, count(*) AS n_rows, count(DISTINCT photo_id) AS n_photos FROM r GROUP BY reason
+"""
+
+GEO_GRID_DENSITY_SQL = "WITH " + TYPED_PHOTOS_SQL + """
+SELECT CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS cell_lon,
+       count(*) AS n_rows, count(DISTINCT photo_id) AS n_photos, count(DISTINCT user_nsid) AS n_users
+FROM typed WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 GROUP BY ALL
+"""
+
+NEAREST_LANDMARK_SQL = "WITH " + TYPED_PHOTOS_SQL + """,
+items AS (SELECT DISTINCT photo_id, lat, lon FROM typed
+          WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+lm AS (SELECT * FROM landmarks WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+       AND NOT isnan(latitude) AND NOT isnan(longitude)),
+d AS (SELECT i.photo_id, i.lat, i.lon, lm.landmark_id,
+             2 * 6371.0088 * asin(sqrt(least(1.0,
+               pow(sin(radians(lm.latitude - i.lat) / 2), 2)
+               + cos(radians(i.lat)) * cos(radians(lm.latitude))
+                 * pow(sin(radians(lm.longitude - i.lon) / 2), 2)))) AS distance_km
+      FROM items i, lm)
+SELECT photo_id, lat AS latitude, lon AS longitude, landmark_id, distance_km FROM d
+WHERE distance_km <= 1.0
+QUALIFY row_number() OVER (PARTITION BY photo_id, lat, lon ORDER BY distance_km, landmark_id) = 1
+"""

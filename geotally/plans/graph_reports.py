@@ -11,7 +11,7 @@ from geotally.operators.cooccurrence import pairwise_dot, tag_pairs, tag_sets
 from geotally.operators.graph import connected_components, pagerank
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
-from geotally.plans.common import boxes, desc_then, located, located_tags, photos
+from geotally.plans.common import LOCATED_TAGS_SQL, boxes, desc_then, located, located_tags, photos
 from geotally.plans.tag_reports import tag_counts_by_country
 
 
@@ -123,3 +123,37 @@ def photo_location_clusters(spark: SparkSession, tables_dir: str, cell_deg: floa
         F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"))
 
 
+
+
+TAG_PAIRS_BY_COUNTRY_SQL = "WITH " + LOCATED_TAGS_SQL + """,
+s AS (SELECT DISTINCT country, photo_id, tag FROM tags WHERE tag <> ''),
+p AS (SELECT a.country, a.tag AS tag_a, b.tag AS tag_b, count(*) AS n
+      FROM s a JOIN s b ON a.country = b.country AND a.photo_id = b.photo_id AND a.tag < b.tag
+      GROUP BY ALL)
+SELECT country, tag_a, tag_b, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY n DESC, tag_a, tag_b) AS rank FROM p
+) WHERE rank <= 10
+"""
+
+TAG_LIFT_BY_COUNTRY_SQL = "WITH " + LOCATED_TAGS_SQL + """,
+c AS (SELECT country, tag, count(*) AS n FROM tags GROUP BY ALL),
+l AS (SELECT country, tag, n,
+             (n / sum(n) OVER (PARTITION BY country))
+             / (sum(n) OVER (PARTITION BY tag) / sum(n) OVER ()) AS lift FROM c)
+SELECT country, tag, n, lift, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY lift DESC, tag) AS rank FROM l
+  WHERE n >= 20
+) WHERE rank <= 10
+"""
+
+COUNTRY_TAG_SIMILARITY_SQL = "WITH " + LOCATED_TAGS_SQL + """,
+c AS (SELECT country, tag, count(*) AS n FROM tags GROUP BY ALL),
+norms AS (SELECT country, sqrt(sum(n * n)) AS norm FROM c GROUP BY ALL),
+dots AS (SELECT a.country, b.country AS other, sum(a.n * b.n) AS dot
+         FROM c a JOIN c b ON a.tag = b.tag AND a.country <> b.country GROUP BY ALL),
+s AS (SELECT d.country, d.other, d.dot / (na.norm * nb.norm) AS similarity
+      FROM dots d JOIN norms na ON na.country = d.country JOIN norms nb ON nb.country = d.other)
+SELECT country, other, similarity, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY similarity DESC, other) AS rank FROM s
+) WHERE rank <= 3
+"""

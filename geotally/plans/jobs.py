@@ -122,3 +122,62 @@ def photo_ingest_job(spark: SparkSession, input_dir: str, output_dir: str | None
     quarantined(classified).write.mode("errorifexists").parquet(f"{out}/quarantine")
     classified.unpersist()
     return spark.read.parquet(f"{out}/photos")
+
+
+# DuckDB form of the located tag occurrences of raw photo-file lines
+# (``tags``: file_name, country, tag), shared by the SQL below.
+PHOTO_FILE_TAGS_SQL = r"""
+files AS (SELECT DISTINCT file_name, arrived_at, content FROM photo_files),
+bodies AS (
+  SELECT file_name,
+         regexp_split_to_array(CASE WHEN starts_with(content, chr(65279))
+                                    THEN substr(content, 2) ELSE content END, '\r\n|\r|\n') AS parts
+  FROM files
+), lines AS (
+  SELECT file_name,
+         unnest(CASE WHEN parts[-1] = '' THEN parts[1:len(parts) - 1] ELSE parts END) AS line
+  FROM bodies
+), f AS (
+  SELECT row_number() OVER () AS rid, file_name, string_split(line, chr(9)) AS p FROM lines
+), typed AS (
+  SELECT rid, file_name, p[9] AS user_tags,
+         CASE WHEN regexp_full_match(regexp_replace(p[11], '^ +| +$', '', 'g'),
+                                     '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              THEN CAST(regexp_replace(p[11], '^ +| +$', '', 'g') AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(regexp_replace(p[12], '^ +| +$', '', 'g'),
+                                     '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              THEN CAST(regexp_replace(p[12], '^ +| +$', '', 'g') AS DOUBLE) END AS lat
+  FROM f WHERE len(p) >= 12
+), located AS (
+  SELECT t.*, b.country FROM typed t JOIN country_boxes b
+    ON t.lat BETWEEN b.min_lat AND b.max_lat AND t.lon BETWEEN b.min_lon AND b.max_lon
+  QUALIFY row_number() OVER (PARTITION BY t.rid ORDER BY
+    sqrt((b.centre_lat - t.lat) * (b.centre_lat - t.lat)
+       + (b.centre_lon - t.lon) * (b.centre_lon - t.lon)), b.country_id) = 1
+), pieces AS (
+  SELECT file_name, country,
+         unnest(CASE WHEN user_tags <> '' AND rtrim(user_tags, ',') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(user_tags, ','), ',') END) AS raw_tag
+  FROM located
+), tags AS (
+  SELECT file_name, country, url_decode(replace(raw_tag, '+', ' ')) AS tag FROM pieces
+  WHERE NOT regexp_matches(raw_tag, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+)"""
+
+TOP_TAGS_BY_COUNTRY_JOB_SQL = "WITH " + PHOTO_FILE_TAGS_SQL + """,
+c AS (SELECT country, tag, count(*) AS n FROM tags GROUP BY ALL)
+SELECT country, tag, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY n DESC, tag) AS rank FROM c
+) WHERE rank <= 5
+"""
+
+TOP_TAGS_PER_SHARD_JOB_SQL = "WITH " + PHOTO_FILE_TAGS_SQL + """,
+c AS (SELECT file_name AS shard, country, tag, count(*) AS n FROM tags GROUP BY ALL)
+SELECT shard, country, tag, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY shard, country ORDER BY n DESC, tag) AS rank FROM c
+) WHERE rank <= 5
+"""
+
+SORTED_TAG_COUNTS_JOB_SQL = "WITH " + PHOTO_FILE_TAGS_SQL + """
+SELECT country, count(*) AS n, tag FROM tags GROUP BY country, tag
+"""

@@ -9,7 +9,7 @@ from geotally.functions.parse import parse_int, taken_parts, upload_day, upload_
 from geotally.functions.text import decode_form, split_tags, split_words
 from geotally.operators.ranking import top_k
 from geotally.operators.photos import tags_of
-from geotally.plans.common import desc_then, located, photos
+from geotally.plans.common import LOCATED_SQL, TYPED_PHOTOS_SQL, TYPED_TAGS_SQL, desc_then, located, photos
 
 
 def _taken(df: DataFrame, col: str = "date_taken") -> DataFrame:
@@ -216,3 +216,95 @@ def title_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.groupBy("field", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+
+
+PHOTOS_PER_COUNTRY_SQL = "WITH " + LOCATED_SQL + """
+SELECT country, count(*) AS n_rows, count(DISTINCT photo_id) AS n_photos,
+       count(DISTINCT user_nsid) AS n_users,
+       count(DISTINCT CASE WHEN media_marker = '1' THEN photo_id END) AS n_videos,
+       make_timestamp(min(up_secs) * 1000000) AS first_upload,
+       make_timestamp(max(up_secs) * 1000000) AS last_upload
+FROM located GROUP BY country
+"""
+
+PHOTOS_PER_COUNTRY_MONTH_SQL = "WITH " + LOCATED_SQL + """
+SELECT country, CAST(date_trunc('month', taken) AS DATE) AS month,
+       count(DISTINCT photo_id) AS n_photos, count(DISTINCT user_nsid) AS n_users
+FROM located WHERE taken IS NOT NULL GROUP BY ALL
+"""
+
+LICENSE_MIX_BY_COUNTRY_SQL = "WITH " + LOCATED_SQL + """,
+per AS (SELECT country, license_name, count(DISTINCT photo_id) AS n_photos FROM located GROUP BY ALL),
+tot AS (SELECT country, count(DISTINCT photo_id) AS total FROM located GROUP BY ALL)
+SELECT country, license_name, n_photos, n_photos / total AS share FROM per JOIN tot USING (country)
+"""
+
+UPLOAD_DELAY_BY_COUNTRY_SQL = "WITH " + LOCATED_SQL + """,
+d AS (SELECT DISTINCT country, photo_id, up_secs - CAST(epoch(taken) AS BIGINT) AS delay
+      FROM located WHERE taken IS NOT NULL AND up_secs IS NOT NULL)
+SELECT country, count(*) AS n_photos, min(delay) AS min_delay,
+       quantile_cont(delay, 0.5) AS median_delay, quantile_cont(delay, 0.9) AS p90_delay,
+       max(delay) AS max_delay
+FROM d GROUP BY country
+"""
+
+ACCURACY_BY_COUNTRY_SQL = "WITH " + LOCATED_SQL + """
+SELECT country,
+       CASE WHEN regexp_full_match(regexp_replace(accuracy, '^ +| +$', '', 'g'), '[+-]?[0-9]+')
+            THEN CAST(regexp_replace(accuracy, '^ +| +$', '', 'g') AS INTEGER) END AS accuracy,
+       count(*) AS n_rows
+FROM located GROUP BY ALL
+"""
+
+PHOTOS_BY_HOUR_TAKEN_SQL = "WITH " + LOCATED_SQL + """,
+per AS (SELECT country, CAST(hour(taken) AS INTEGER) AS hour, count(DISTINCT photo_id) AS n_photos
+        FROM located WHERE taken IS NOT NULL GROUP BY ALL),
+tot AS (SELECT country, count(DISTINCT photo_id) AS total FROM located WHERE taken IS NOT NULL GROUP BY ALL)
+SELECT country, hour, n_photos, n_photos / total AS share FROM per JOIN tot USING (country)
+"""
+
+TAGS_PER_PHOTO_DISTRIBUTION_SQL = """
+SELECT CAST(CASE WHEN user_tags IS NULL THEN 0
+                 WHEN user_tags <> '' AND rtrim(user_tags, ',') = '' THEN 0
+                 ELSE len(string_split(rtrim(user_tags, ','), ',')) END AS INTEGER) AS n_tags,
+       count(*) AS n_photos
+FROM (SELECT DISTINCT photo_id, user_tags FROM photos) GROUP BY ALL
+"""
+
+DAILY_UPLOADS_RUNNING_TOTAL_SQL = "WITH " + TYPED_PHOTOS_SQL + """,
+per AS (SELECT CAST(make_timestamp(up_secs * 1000000) AS DATE) AS day, count(DISTINCT photo_id) AS n_photos
+        FROM typed WHERE up_secs IS NOT NULL GROUP BY ALL)
+SELECT day, n_photos, CAST(sum(n_photos) OVER (ORDER BY day) AS BIGINT) AS running_total FROM per
+"""
+
+ROLLING_7DAY_UPLOADS_BY_COUNTRY_SQL = "WITH " + LOCATED_SQL + """,
+items AS (SELECT DISTINCT country, CAST(make_timestamp(up_secs * 1000000) AS DATE) AS day, photo_id
+          FROM located WHERE up_secs IS NOT NULL),
+days AS (SELECT country, day, count(*) AS n_photos FROM items GROUP BY ALL)
+SELECT d.country, d.day, d.n_photos,
+       (SELECT count(DISTINCT i.photo_id) FROM items i
+        WHERE i.country = d.country AND i.day BETWEEN d.day - INTERVAL 6 DAY AND d.day) AS n_7d
+FROM days d
+"""
+
+DEDUPE_PHOTOS_SQL = """
+SELECT *, count(*) AS n_copies FROM photos GROUP BY ALL
+"""
+
+TAG_TRENDS_BY_YEAR_SQL = "WITH " + TYPED_TAGS_SQL + """,
+c AS (SELECT CAST(year(taken) AS INTEGER) AS year, tag, count(*) AS n FROM typed_tags
+      WHERE taken IS NOT NULL GROUP BY ALL)
+SELECT year, tag, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY n DESC, tag) AS rank FROM c
+) WHERE rank <= 10
+"""
+
+EMERGING_TAGS_YEARLY_SQL = "WITH " + TYPED_TAGS_SQL + """,
+c AS (SELECT CAST(year(taken) AS INTEGER) AS year, tag, count(*) AS n FROM typed_tags
+      WHERE taken IS NOT NULL GROUP BY ALL),
+g AS (SELECT c.year, c.tag, c.n, coalesce(p.n, 0) AS n_prev, c.n - coalesce(p.n, 0) AS growth
+      FROM c LEFT JOIN c p ON p.year = c.year - 1 AND p.tag = c.tag WHERE c.n >= 10)
+SELECT year, tag, n, n_prev, growth, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY growth DESC, tag) AS rank FROM g
+) WHERE rank <= 10
+"""

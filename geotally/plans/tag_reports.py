@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators.photos import malformed_tags, project_photo_geo as project_geo
 from geotally.operators.ranking import top_k, top_k_with_ties
-from geotally.plans.common import all_tags, desc_then, located_tags, photos
+from geotally.plans.common import LOCATED_TAGS_SQL, TYPED_PHOTOS_SQL, all_tags, desc_then, located_tags, photos
 
 
 def project_photo_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,36 +72,6 @@ def malformed_tag_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_tags(photos(spark, tables_dir))
 
 
-# DuckDB form of the located photo rows (``located``) and their decoded tag
-# occurrences (``tags``), shared by the SQL below.  ``rid`` numbers the rows
-# so that repeated rows stay apart.
-LOCATED_TAGS_SQL = r"""
-typed AS (
-  SELECT *, row_number() OVER () AS rid,
-         CASE WHEN regexp_full_match(regexp_replace(longitude, '^ +| +$', '', 'g'),
-                                     '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
-              THEN CAST(regexp_replace(longitude, '^ +| +$', '', 'g') AS DOUBLE) END AS lon,
-         CASE WHEN regexp_full_match(regexp_replace(latitude, '^ +| +$', '', 'g'),
-                                     '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
-              THEN CAST(regexp_replace(latitude, '^ +| +$', '', 'g') AS DOUBLE) END AS lat
-  FROM photos
-), located AS (
-  SELECT t.*, b.country, b.country_id
-  FROM typed t JOIN country_boxes b
-    ON t.lat BETWEEN b.min_lat AND b.max_lat AND t.lon BETWEEN b.min_lon AND b.max_lon
-  QUALIFY row_number() OVER (PARTITION BY t.rid ORDER BY
-    sqrt((b.centre_lat - t.lat) * (b.centre_lat - t.lat)
-       + (b.centre_lon - t.lon) * (b.centre_lon - t.lon)), b.country_id) = 1
-), pieces AS (
-  SELECT *, unnest(CASE WHEN user_tags IS NULL THEN []::VARCHAR[]
-                        WHEN user_tags <> '' AND rtrim(user_tags, ',') = '' THEN []::VARCHAR[]
-                        ELSE string_split(rtrim(user_tags, ','), ',') END) AS raw_tag
-  FROM located
-), tags AS (
-  SELECT *, url_decode(replace(raw_tag, '+', ' ')) AS tag FROM pieces
-  WHERE NOT regexp_matches(raw_tag, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
-)"""
-
 TAG_COUNTS_BY_COUNTRY_SQL = "WITH " + LOCATED_TAGS_SQL + """
 SELECT country, tag, count(*) AS n FROM tags GROUP BY country, tag
 """
@@ -155,3 +125,21 @@ SELECT tag, n, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (ORDER BY n DESC, tag) AS rank FROM counts
 ) WHERE rank <= 20
 """
+
+
+PROJECT_PHOTO_GEO_SQL = "WITH " + TYPED_PHOTOS_SQL + """
+SELECT photo_id, user_tags, lon AS longitude, lat AS latitude FROM typed
+"""
+
+MALFORMED_TAG_QUARANTINE_SQL = """
+WITH p AS (
+  SELECT photo_id, user_nsid,
+         CASE WHEN user_tags IS NULL THEN []::VARCHAR[]
+              WHEN user_tags <> '' AND rtrim(user_tags, ',') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(user_tags, ','), ',') END AS pieces
+  FROM photos
+), e AS (SELECT photo_id, user_nsid, unnest(pieces) AS raw_tag,
+                unnest(range(len(pieces))) AS position FROM p)
+SELECT photo_id, user_nsid, raw_tag, CAST(position AS INTEGER) AS position FROM e
+WHERE regexp_matches(raw_tag, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+"""

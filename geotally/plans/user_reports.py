@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from geotally.functions.parse import taken_time, upload_day, upload_seconds
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
-from geotally.operators.sequences import consecutive_pairs, session_numbers
-from geotally.plans.common import desc_then, located, photos, photos_with_country
+from geotally.operators.sequences import consecutive_pairs, session_starts
+from geotally.plans.common import (LOCATED_SQL, TYPED_PHOTOS_SQL, TYPED_TAGS_SQL, desc_then, located,
+                                   photos, photos_with_country)
 
 
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,12 +55,12 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800)
     """Sessions of each user's photo-taking: a new session starts after more
     than ``gap_seconds`` without a photo."""
     p = photos(spark, tables_dir).select("user_nsid", "photo_id", taken_time("date_taken").alias("t"))
-    items = p.where(F.col("t").isNotNull()).distinct() \
-        .withColumn("s", F.unix_micros("t") / F.lit(1_000_000.0))
-    numbered = session_numbers(items, "user_nsid", "s", gap_seconds)
-    return numbered.groupBy("user_nsid", "session_no").agg(
+    items = p.where(F.col("t").isNotNull()).withColumn("us", F.unix_micros("t"))
+    sessions = session_starts(items, "user_nsid", "us", gap_seconds * 1_000_000,
+                              bucket=86_400 * 1_000_000)
+    return sessions.groupBy("user_nsid", F.col("session_start").alias("_s")).agg(
         F.min("t").alias("session_start"), F.max("t").alias("session_end"),
-        F.countDistinct("photo_id").alias("n_photos")).drop("session_no")
+        F.countDistinct("photo_id").alias("n_photos")).drop("_s")
 
 
 def user_country_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +91,74 @@ def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(sizes, "cohort").select(
         "cohort", "month_offset", "n_active", "cohort_size",
         (F.col("n_active") / F.col("cohort_size")).alias("retention"))
+
+
+TOP_USERS_BY_COUNTRY_SQL = "WITH " + LOCATED_SQL + """,
+c AS (SELECT country, user_nsid, count(DISTINCT photo_id) AS n_photos FROM located GROUP BY ALL)
+SELECT country, user_nsid, n_photos, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY n_photos DESC, user_nsid) AS rank FROM c
+) WHERE rank <= 5
+"""
+
+USER_SESSIONS_SQL = "WITH " + TYPED_PHOTOS_SQL + """,
+items AS (SELECT DISTINCT user_nsid, photo_id, taken FROM typed WHERE taken IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(taken) OVER (PARTITION BY user_nsid ORDER BY taken) IS NULL
+                   OR epoch(taken) - epoch(lag(taken) OVER (PARTITION BY user_nsid ORDER BY taken)) > 1800
+                 THEN 1 ELSE 0 END AS starts
+  FROM items
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_nsid ORDER BY taken
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM marked
+)
+SELECT user_nsid, min(taken) AS session_start, max(taken) AS session_end,
+       count(DISTINCT photo_id) AS n_photos
+FROM numbered GROUP BY user_nsid, s
+"""
+
+USER_COUNTRY_TRANSITIONS_SQL = "WITH " + LOCATED_SQL + """,
+items AS (SELECT DISTINCT user_nsid, taken, photo_id, country FROM located WHERE taken IS NOT NULL),
+pairs AS (
+  SELECT user_nsid, lag(country) OVER (PARTITION BY user_nsid ORDER BY taken, photo_id, country) AS from_country,
+         country AS to_country FROM items
+)
+SELECT from_country, to_country, count(*) AS n, count(DISTINCT user_nsid) AS n_users
+FROM pairs WHERE from_country IS NOT NULL AND from_country <> to_country GROUP BY ALL
+"""
+
+USER_COHORT_RETENTION_SQL = "WITH " + TYPED_PHOTOS_SQL + """,
+active AS (SELECT DISTINCT user_nsid,
+                  CAST(date_trunc('month', make_timestamp(up_secs * 1000000)) AS DATE) AS month
+           FROM typed WHERE up_secs IS NOT NULL),
+cohorts AS (SELECT user_nsid, min(month) AS cohort FROM active GROUP BY ALL),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY ALL),
+c AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_offset,
+             count(*) AS n_active
+      FROM active JOIN cohorts USING (user_nsid) GROUP BY ALL)
+SELECT cohort, month_offset, n_active, cohort_size, n_active / cohort_size AS retention
+FROM c JOIN sizes USING (cohort)
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = "WITH " + TYPED_TAGS_SQL + r""",
+loc AS (
+  SELECT t.rid, b.country FROM typed t JOIN country_boxes b
+    ON t.lat BETWEEN b.min_lat AND b.max_lat AND t.lon BETWEEN b.min_lon AND b.max_lon
+  QUALIFY row_number() OVER (PARTITION BY t.rid ORDER BY
+    sqrt((b.centre_lat - t.lat) * (b.centre_lat - t.lat)
+       + (b.centre_lon - t.lon) * (b.centre_lon - t.lon)), b.country_id) = 1
+), rows_ AS (SELECT t.*, loc.country FROM typed t LEFT JOIN loc USING (rid)),
+base AS (
+  SELECT user_nsid, count(*) AS n_rows, count(DISTINCT photo_id) AS n_photos,
+         count(DISTINCT CASE WHEN country IS NOT NULL THEN photo_id END) AS n_located,
+         count(DISTINCT country) AS n_countries,
+         make_timestamp(min(up_secs) * 1000000) AS first_upload,
+         make_timestamp(max(up_secs) * 1000000) AS last_upload
+  FROM rows_ GROUP BY user_nsid
+), tg AS (SELECT user_nsid, count(DISTINCT tag) AS n_tags FROM typed_tags WHERE tag <> '' GROUP BY ALL),
+pc AS (SELECT user_nsid, country, count(DISTINCT photo_id) AS k FROM rows_ WHERE country IS NOT NULL GROUP BY ALL),
+top AS (SELECT user_nsid, country AS top_country FROM pc
+        QUALIFY row_number() OVER (PARTITION BY user_nsid ORDER BY k DESC, country) = 1)
+SELECT base.user_nsid, n_rows, n_photos, n_located, n_countries, coalesce(n_tags, 0) AS n_tags,
+       first_upload, last_upload, top_country
+FROM base LEFT JOIN tg USING (user_nsid) LEFT JOIN top USING (user_nsid)
+"""

@@ -20,7 +20,7 @@ from geotally.functions.parse import INTEGER_PATTERN
 from geotally.operators.geo import assign_country
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
-from geotally.operators.sequences import session_numbers
+from geotally.operators.sequences import session_starts
 from geotally.functions.parse import parse_decimal
 from geotally.sources.files import file_lines, split_fields
 from geotally.streaming.landing import file_stream, read_batches, run_available, write_batch
@@ -91,8 +91,8 @@ def upload_sessions(spark: SparkSession, out_dir: str, gap_seconds: int = 1800)
     """Sessions per user over the kept events: a gap of more than
     ``gap_seconds`` starts a new one."""
     events = read_batches(spark, f"{out_dir}/events", EVENTS_SCHEMA).select("user_nsid", "event")
-    numbered = session_numbers(events, "user_nsid", "event", gap_seconds)
-    return numbered.groupBy("user_nsid", "session_no").agg(
-        F.timestamp_seconds(F.min("event")).alias("session_start"),
-        F.timestamp_seconds(F.max("event")).alias("session_end"),
-        F.count(F.lit(1)).alias("n_lines")).drop("session_no")
+    sessions = session_starts(events, "user_nsid", "event", gap_seconds)
+    return sessions.groupBy("user_nsid", "session_start").agg(
+        F.max("event").alias("_end"), F.count(F.lit(1)).alias("n_lines")).select(
+        "user_nsid", F.timestamp_seconds("session_start").alias("session_start"),
+        F.timestamp_seconds("_end").alias("session_end"), "n_lines")
