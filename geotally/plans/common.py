@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators.photos import located_photos, tags_of, with_country
-from geotally.sources.tables import read_table
+from geotally.sources.tables import read_table, spread
 
 
 def photos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "photos")
+    return spread(read_table(spark, tables_dir, "photos"))
 
 
 def boxes(spark: SparkSession, tables_dir: str) -> DataFrame:

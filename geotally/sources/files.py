@@ -29,8 +29,15 @@ _TERMINATOR_AT_END = r"(\r\n|\r|\n)$"
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
-    """One row per delivered file: exact repeats of a row collapse."""
-    return files.select(*FILE_COLUMNS).dropDuplicates(FILE_COLUMNS)
+    """One row per delivered file: exact repeats of a row collapse.
+
+    The rows are hash-partitioned on all columns into one partition per
+    core (a fixed count that adaptive execution leaves as is), so the
+    duplicate removal needs no further shuffle and the files' lines are
+    split by all cores, however few large files there are."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return (files.select(*FILE_COLUMNS).repartition(cores, *FILE_COLUMNS)
+                 .dropDuplicates(FILE_COLUMNS))
 
 
 def _body(content: Column) -> tuple[Column, Column]:
