@@ -71,3 +71,39 @@ def malformed_tags(photos: DataFrame, col: str = "user_tags") -> DataFrame:
     return (explode_tags(photos.select("photo_id", "user_nsid", col), col, with_position=True)
             .where(has_malformed_escape("raw_tag"))
             .select("photo_id", "user_nsid", "raw_tag", F.col("position").cast("int")))
+
+
+def filter_located(df: DataFrame, country: str = "country") -> DataFrame:
+    """Keep the rows that got a country."""
+    return df.where(F.col(country).isNotNull())
+
+
+def tag_counts_by_country(tags: DataFrame, keys: tuple[str, ...] = ("country",)) -> DataFrame:
+    """(keys..., tag, n): occurrences, not distinct photos or users."""
+    return tags.groupBy(*keys, "tag").agg(F.count(F.lit(1)).alias("n"))
+
+
+def top_tags_by_country(tags: DataFrame, k: int) -> DataFrame:
+    """(country, tag, n, rank): the exact k most frequent tags per country,
+    n descending then tag ascending; ``min(k, distinct tags)`` rows each."""
+    from geotally.operators.ranking import top_k
+    counts = tag_counts_by_country(tags)
+    return top_k(counts, ["country"], [F.col("n").desc(), F.col("tag").asc()], k) \
+        .select("country", "tag", "n", "rank")
+
+
+def top_tags_per_shard(tags: DataFrame, shard: str, k: int) -> DataFrame:
+    """(shard, country, tag, n, rank): the top k within each slice of the
+    input, with no merge across slices.  With a single shard it equals
+    :func:`top_tags_by_country`."""
+    from geotally.operators.ranking import top_k
+    counts = tag_counts_by_country(tags, keys=(shard, "country"))
+    return top_k(counts, [shard, "country"], [F.col("n").desc(), F.col("tag").asc()], k) \
+        .select(shard, "country", "tag", "n", "rank")
+
+
+def sort_tags_by_country(counts: DataFrame) -> DataFrame:
+    """(country, n, tag) ordered by country, n descending, tag: the sorted
+    output of the two-stage design."""
+    return counts.select("country", "n", "tag").orderBy(
+        F.col("country"), F.col("n").desc(), F.col("tag"))

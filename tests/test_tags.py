@@ -92,3 +92,15 @@ def test_per_shard_is_not_global(spark):
     assert glob == [("b", 4)] and shard == [("a", 3), ("c", 3)]
     merged = sorted(tuple(r) for r in per.groupBy("tag").agg(F.sum("n")).collect())
     assert merged == [("a", 3), ("b", 4), ("c", 3)]
+
+
+def test_named_tag_operators(spark):
+    from geotally.operators.photos import (sort_tags_by_country, tag_counts_by_country,
+                                           top_tags_by_country, top_tags_per_shard)
+    rows = [(0, "X", t) for t in "aaabb"] + [(1, "X", t) for t in "cccbb"] + [(1, "Y", "z")]
+    df = spark.createDataFrame(rows, "shard int, country string, tag string")
+    one = df.withColumn("shard", F.lit(0))
+    assert sorted(tuple(r)[1:] for r in top_tags_per_shard(one, "shard", 2).collect()) == \
+        sorted(tuple(r) for r in top_tags_by_country(df, 2).collect())
+    ordered = [tuple(r) for r in sort_tags_by_country(tag_counts_by_country(df)).collect()]
+    assert ordered == [("X", 4, "b"), ("X", 3, "a"), ("X", 3, "c"), ("Y", 1, "z")]
