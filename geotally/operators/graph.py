@@ -25,42 +25,47 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 400) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 1000, check_every: int = 10) -> DataFrame:
     """PageRank over ``nodes`` (column ``node``) and weighted directed
     ``edges`` (src, dst, w > 0).  A node with no out-weight spreads its rank
-    evenly over all nodes.  Returns (node, pagerank) summing to 1; iterates
-    until the L1 change between two iterations is below ``tol``.
+    evenly over all nodes.  Returns (node, pagerank) summing to 1.
 
-    Since the ranks sum to 1, the rank spread by nodes without out-weight
-    plus the teleport share equals ``(1 - sum of link contributions) / N``;
-    that sum is a scalar subquery, so iterations need no driver round trip.
-    Each iteration's ranks are checkpointed, which cuts the lineage, and
-    convergence is checked every ``CHECKPOINT_EVERY`` iterations."""
+    The teleport share and the rank spread by nodes without out-weight are
+    the same for every node, so the ranks are proportional to the solution
+    of x = 1 + d P^T x, which needs no global sum per iteration: iterate
+    that, then divide by the total.  Every iteration is checkpointed, so
+    each reads only the materialised previous one; every ``check_every``
+    iterations the relative L1 change of the last iteration is compared
+    with ``tol``."""
     _ensure_checkpoint_dir(spark)
     nodes = nodes.select("node").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    n = nodes.count()
-    if n == 0:
+    if nodes.limit(1).count() == 0:
         return nodes.withColumn("pagerank", F.lit(0.0))
     edges = edges.where(F.col("w") > 0)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     links = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
                   .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    pr = nodes.select("node", F.lit(1.0 / n).alias("pr")).checkpoint()
-    for i in range(max_iter):
-        contrib = (links.join(pr.select(F.col("node").alias("src"), "pr"), "src")
+
+    def step(x: DataFrame) -> DataFrame:
+        contrib = (links.join(x.select(F.col("node").alias("src"), "x"), "src")
                         .groupBy(F.col("dst").alias("node"))
-                        .agg((F.lit(damping) * F.sum(F.col("p") * F.col("pr"))).alias("x")))
-        spread = contrib.agg(F.coalesce(F.sum("x"), F.lit(0.0)).alias("s")).scalar()
-        new = (pr.join(contrib, "node", "left")
-                 .select("node", (F.coalesce("x", F.lit(0.0)) + (F.lit(1.0) - spread) / F.lit(float(n)))
-                         .alias("pr"), F.col("pr").alias("old"))
-                 .checkpoint())
-        pr = new.drop("old")
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            delta = new.agg(F.sum(F.abs(F.col("pr") - F.col("old")))).first()[0]
-            if delta is not None and delta < tol:
+                        .agg(F.sum(F.col("p") * F.col("x")).alias("c")))
+        return nodes.join(contrib, "node", "left").select(
+            "node", (F.lit(1.0) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
+
+    x = nodes.select("node", F.lit(1.0).alias("x")).checkpoint()
+    for i in range(max_iter):
+        new = step(x).checkpoint()
+        if (i + 1) % check_every == 0:
+            change, total = (new.join(x.select("node", F.col("x").alias("old")), "node")
+                                .agg(F.sum(F.abs(F.col("x") - F.col("old"))), F.sum("x")).first())
+            x = new
+            if change / total < tol:
                 break
-    return pr.select("node", F.col("pr").alias("pagerank"))
+        else:
+            x = new
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
