@@ -64,3 +64,102 @@ def test_event_stream_restart_changes_nothing(spark):
     ev.run_event_stream(spark, f"{once}/landing/*/*.parquet", boxes, f"{once}/out")
     for reader in (ev.windowed_tag_counts, ev.trending_tags, ev.upload_sessions):
         assert rows_of(reader(spark, f"{base}/out")) == rows_of(reader(spark, f"{once}/out"))
+
+
+def _reference_event_stream(d):
+    """Arrival batches, the seven-day watermark, daily counts and sessions,
+    in plain Python."""
+    import datetime as dt
+    import re
+    from collections import Counter, defaultdict
+
+    from tests import reference_impl as ref
+
+    boxes = ref.table(d, "country_boxes")
+
+    def country(lat, lon):
+        best = None
+        for b in boxes:
+            if b["min_lat"] <= lat <= b["max_lat"] and b["min_lon"] <= lon <= b["max_lon"]:
+                dist = ((b["centre_lat"] - lat) ** 2 + (b["centre_lon"] - lon) ** 2) ** 0.5
+                if best is None or (dist, b["country_id"]) < best[:2]:
+                    best = (dist, b["country_id"], b["country"])
+        return best[2] if best else None
+
+    batches = defaultdict(set)
+    for r in ref.table(d, "photo_files"):
+        batches[r["arrived_at"]].add((r["file_name"], r["content"]))
+    counts, events, seen_max = Counter(), [], None
+    for t in sorted(batches):
+        lines = []
+        for _, content in batches[t]:
+            c = content[1:] if content.startswith("\ufeff") else content
+            parts = re.split(r"\r\n|\r|\n", c)
+            if parts and parts[-1] == "":
+                parts = parts[:-1]
+            lines.extend(p.split("\t") for p in parts)
+        evs = [(int(f[4]), f) for f in lines if len(f) >= 5 and re.fullmatch(r"[+-]?[0-9]+", f[4])]
+        wm = None if seen_max is None else seen_max - 7 * 86400
+        batch_max = max((e for e, _ in evs), default=None)
+        for e, f in evs:
+            if wm is not None and e < wm:
+                continue
+            events.append((f[1], e))
+            if len(f) < 12:
+                continue
+            lat, lon = ref.parse_decimal(f[11]), ref.parse_decimal(f[10])
+            if lat is None or lon is None:
+                continue
+            c = country(lat, lon)
+            if c is None:
+                continue
+            day = dt.datetime(1970, 1, 1) + dt.timedelta(days=e // 86400)
+            for p in ref.pieces(f[8]):
+                tag = ref.decode(p)
+                if tag is not None:
+                    counts[(day, c, tag)] += 1
+        if batch_max is not None:
+            seen_max = batch_max if seen_max is None else max(seen_max, batch_max)
+    sessions = []
+    per_user = defaultdict(list)
+    for u, e in events:
+        per_user[u].append(e)
+    for u, es in per_user.items():
+        es.sort()
+        start, last, n = es[0], es[0], 1
+        for e in es[1:]:
+            if e - last > 1800:
+                sessions.append((u, start, last, n))
+                start, n = e, 0
+            last, n = e, n + 1
+        sessions.append((u, start, last, n))
+    return counts, sessions
+
+
+def test_event_stream_matches_reference(spark):
+    import datetime as dt
+    from collections import Counter, defaultdict
+
+    d = data_dir("odd")
+    boxes = spark.read.parquet(f"{d}/country_boxes.parquet")
+    _, base, _ = _twice(spark, "photo_files", lambda g, o: ev.run_event_stream(spark, g, boxes, o))
+    counts, sessions = _reference_event_stream(d)
+    got = {(r.window_start, r.country, r.tag): r.n for r in ev.windowed_tag_counts(spark, f"{base}/out").collect()}
+    assert got == dict(counts)
+    epoch = dt.datetime(1970, 1, 1)
+    want_sessions = sorted((u, epoch + dt.timedelta(seconds=s), epoch + dt.timedelta(seconds=e), n)
+                           for u, s, e, n in sessions)
+    got_sessions = sorted(tuple(r) for r in ev.upload_sessions(spark, f"{base}/out").collect())
+    assert got_sessions == want_sessions
+    window = defaultdict(Counter)
+    for (day, c, tag), n in counts.items():
+        for k in range(7):
+            window[(day.date() + dt.timedelta(days=k), c)][tag] += n
+    want_trend = {}
+    for (end, c), tags in window.items():
+        ranked = sorted(tags.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:3]
+        for rank, (tag, n) in enumerate(ranked, 1):
+            want_trend[(end, c, rank)] = (tag, n)
+    got_trend = {(r.window_end, r.country, r.rank): (r.tag, r.n)
+                 for r in ev.trending_tags(spark, f"{base}/out").collect()}
+    assert got_trend == want_trend
