@@ -13,17 +13,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.session import scratch_dir
+from geotally.session import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 5
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(configured or scratch_dir(spark, "checkpoints"))
-
-
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
              tol: float = 1e-10, max_iter: int = 1000, check_every: int = 10) -> DataFrame:
     """PageRank over ``nodes`` (column ``node``) and weighted directed
@@ -37,7 +31,7 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     each reads only the materialised previous one; every ``check_every``
     iterations the relative L1 change of the last iteration is compared
     with ``tol``."""
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     nodes = nodes.select("node").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     if nodes.limit(1).count() == 0:
         return nodes.withColumn("pagerank", F.lit(0.0))
@@ -73,7 +67,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     """(node, component): the smallest node of each connected component of
     an undirected graph, by repeated min-label propagation over (a, b)
     edges.  Stops when no label changes."""
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
         .distinct().repartition("a").persist(StorageLevel.MEMORY_AND_DISK)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()

@@ -56,3 +56,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     path = os.path.join(base, f"{purpose}-{uuid.uuid4().hex}") if "://" not in base \
         else f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     return path
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoint folder at ``spark.checkpoint.dir`` (or a
+    scratch folder in local mode) if none is set yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        spark.sparkContext.setCheckpointDir(configured or scratch_dir(spark, "checkpoints"))
