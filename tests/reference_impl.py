@@ -4,7 +4,7 @@ tables.  They read the tables with pyarrow and follow the rules line by line."""
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+
 from urllib.parse import unquote_to_bytes
 
 import pyarrow.parquet as pq

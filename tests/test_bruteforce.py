@@ -4,7 +4,6 @@ import math
 import re
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from geotally.plans import corpus_reports as C, geo_reports as G, graph_reports as R
 from geotally.plans import jobs as J, photo_reports as P

@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from geotally.sources.files import file_lines, scan_photo_tsv, scan_text_lines
 from geotally.sources.sinks import write_kv_text, write_sharded_text

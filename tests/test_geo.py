@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from geotally.operators.geo import assign_country, check_boxes, lookup_country_codes, point_in_box_pairs
 from tests.conftest import data_dir

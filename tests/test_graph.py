@@ -1,7 +1,6 @@
 """PageRank and connected components against plain-Python computations."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from geotally.operators.graph import connected_components, pagerank
 

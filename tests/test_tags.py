@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from geotally.operators.geo import assign_country
+
 from geotally.operators.photos import located_photos, project_photo_geo, tags_of
 from geotally.operators.ranking import top_k
 from geotally.plans.common import desc_then

@@ -1,7 +1,5 @@
 """Word counts and counters on a two-line corpus, and partial-count merging."""
 
-from pyspark.sql import functions as F
-
 from geotally.operators.words import corpus_profile, explode_words, merge_counts, word_count
 
 LINES = ["a b c aa b c", "a bb cc a cc b"]
