@@ -79,7 +79,8 @@ def windowed_tag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def trending_tags(spark: SparkSession, out_dir: str, days: int = 7, k: int = 3) -> DataFrame:
     """For every day D, the k top tags per country over days D-6..D.  Each
     daily count is added to the seven windows that hold it."""
-    daily = windowed_tag_counts(spark, out_dir).withColumn("day", F.to_date("window_start"))
+    daily = windowed_tag_counts(spark, out_dir).withColumn(
+        "day", F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / DAY).cast("int")))
     spread = daily.select("country", "tag", "n", F.explode(
         F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("window_end"))
     sums = spread.groupBy("window_end", "country", "tag").agg(F.sum("n").cast("bigint").alias("n"))
