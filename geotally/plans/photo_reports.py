@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geotally.functions.parse import parse_int, taken_parts, upload_day, upload_seconds
 from geotally.functions.text import decode_form, split_tags, split_words
+from geotally.operators.quantiles import exact_quantiles
 from geotally.operators.ranking import top_k
 from geotally.operators.photos import tags_of
 from geotally.plans.common import LOCATED_SQL, TYPED_PHOTOS_SQL, TYPED_TAGS_SQL, desc_then, located, photos
@@ -82,15 +83,17 @@ def _delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_delay_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact minimum, median, 90th percentile and maximum upload delay per
-    country, percentiles interpolated at position (n - 1) * p.
-
-    ``percentile`` keeps a value -> count map per group and merges partial
-    maps, so memory follows the distinct delays of a country, not its rows."""
-    d = _delays(spark, tables_dir)
-    return d.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n_photos"), F.min("delay").alias("min_delay"),
-        F.percentile("delay", 0.5).alias("median_delay"),
-        F.percentile("delay", 0.9).alias("p90_delay"), F.max("delay").alias("max_delay"))
+    country, percentiles interpolated at position (n - 1) * p.  The
+    percentiles come from a distributed selection over range-partitioned
+    delays, so a country with most of the photos is still split across
+    tasks."""
+    d = _delays(spark, tables_dir).persist()
+    extremes = d.groupBy("country").agg(F.count(F.lit(1)).alias("n_photos"),
+                                        F.min("delay").alias("min_delay"),
+                                        F.max("delay").alias("max_delay"))
+    qs = exact_quantiles(d, "country", "delay", {"median_delay": 0.5, "p90_delay": 0.9})
+    return extremes.join(qs.drop("n"), "country").select(
+        "country", "n_photos", "min_delay", "median_delay", "p90_delay", "max_delay")
 
 
 def approx_upload_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
