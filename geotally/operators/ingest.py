@@ -9,6 +9,12 @@ from geotally.functions.parse import INTEGER_PATTERN, parse_decimal, parse_int,
 from geotally.sources.files import PHOTO_FIELDS, split_fields
 
 TYPED_PHOTO_COLUMNS = ["file_name", "line_offset"] + PHOTO_FIELDS
+_TYPES = {"photo_id": "bigint", "date_taken": "timestamp", "date_uploaded": "timestamp",
+          "longitude": "double", "latitude": "double", "accuracy": "int", "media_marker": "int",
+          "line_offset": "bigint"}
+# DDL of the typed photo table.
+TYPED_PHOTO_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in TYPED_PHOTO_COLUMNS)
+QUARANTINE_SCHEMA = "file_name string, line_offset bigint, line string, reason string"
 N_FIELDS = len(PHOTO_FIELDS)
 
 

@@ -1,17 +1,14 @@
 """Idempotent merging of landed count batches into totals.
 
 A batch may be landed more than once; a later landing replaces the earlier
-one.  The store keeps the contributing rows of each batch's latest landing,
-partitioned by batch id, and the totals are an aggregation of the store.
-Applying a landing overwrites only the partitions of its batches, and only
-when it is at least as recent as what is stored, so applying the same
-landing again, or landings in any order, gives the same totals.
+one.  The store keeps every landing, partitioned by batch id, and never
+rewrites a file; the totals aggregate each batch's latest landing only, so
+applying the same landing again, or landings in any order, gives the same
+totals.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,23 +28,16 @@ def totals(contributions: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def apply_landing(spark: SparkSession, store_dir: str, landing: DataFrame) -> None:
-    """Upsert one landing (rows with batch_id and landed_at) into the store
-    at ``store_dir``: batches newer than, or as new as, the stored landing
-    replace their partition; older re-landings are ignored."""
-    cols = landing.columns
-    if os.path.exists(store_dir) or "://" in store_dir:
-        try:
-            stored = spark.read.parquet(store_dir).groupBy("batch_id") \
-                .agg(F.max("landed_at").alias("_stored"))
-        except Exception:
-            stored = None
-    else:
+    """Add one landing (rows with ``batch_id`` and ``landed_at``) to the store
+    at ``store_dir``, partitioned by batch.  The store only grows: a
+    (batch_id, landed_at) already stored is skipped, so applying a landing
+    twice changes nothing, and :func:`latest_landings` over the store keeps
+    each batch's latest landing whatever order landings arrived in."""
+    try:
+        stored = spark.read.parquet(store_dir).select("batch_id", "landed_at").distinct()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
         stored = None
-    fresh = landing
-    if stored is not None:
-        fresh = (landing.join(stored, "batch_id", "left")
-                        .where(F.col("_stored").isNull() | (F.col("landed_at") >= F.col("_stored")))
-                        .select(*cols))
-    fresh = latest_landings(fresh)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("batch_id").parquet(store_dir))
+    fresh = landing if stored is None else landing.join(stored, ["batch_id", "landed_at"], "left_anti")
+    fresh.select(*landing.columns).write.mode("append").partitionBy("batch_id").parquet(store_dir)

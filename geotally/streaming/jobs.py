@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators.geo import assign_country
-from geotally.operators.ingest import classify_lines, job_fields, quarantined, typed_records
+from geotally.operators.ingest import (TYPED_PHOTO_SCHEMA, classify_lines, job_fields, quarantined,
+                                       typed_records)
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.operators.words import explode_words
@@ -16,8 +17,9 @@ from geotally.streaming.landing import file_stream, read_batches, run_available,
 
 def photo_ingest_stream(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame:
     """Ingest landed photo files into ``<out>/photos`` and
-    ``<out>/quarantine`` by the rules of the batch ingest job; returns the
-    typed table after everything landed so far."""
+    ``<out>/quarantine`` (read them with :func:`read_batches`) by the rules of
+    the batch ingest job; returns the typed table after everything landed
+    so far."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = file_lines(batch, with_offsets=True, dedupe=False)
         classified = classify_lines(lines).persist()
@@ -27,7 +29,7 @@ def photo_ingest_stream(spark: SparkSession, landing_glob: str, out_dir: str) ->
 
     run_available(file_stream(spark, landing_glob).writeStream.foreachBatch(sink),
                   f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/photos").drop("batch_id")
+    return read_batches(spark, f"{out_dir}/photos", TYPED_PHOTO_SCHEMA).drop("batch_id")
 
 
 def word_count_stream(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -27,20 +30,30 @@ def file_stream(spark: SparkSession, landing_glob: str, files_per_batch: int = 1
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of a table;
-    a replay of the same batch replaces it."""
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch's rows into a new attempt folder of partition
+    ``batch_id``.  Nothing is overwritten: a batch replayed after a failure
+    writes another attempt, and readers keep one committed attempt per
+    batch (files of an attempt that failed mid-write stay in Spark's hidden
+    temporary folder)."""
+    attempt = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(
+        f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All partitions written by :func:`write_batch`, with ``batch_id``;
-    an empty table when nothing was written yet."""
+    """The rows written by :func:`write_batch`, with ``batch_id``, taking the
+    first committed attempt of every batch; an empty table when nothing was
+    written yet."""
     try:
-        return spark.read.parquet(table_dir)
+        log = spark.read.option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch_id=*/attempt=*")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema + ", batch_id int")
         raise
+    log = log.withColumn("attempt", F.col("attempt").cast("string"))
+    first = log.groupBy("batch_id").agg(F.min("attempt").alias("_first"))
+    return (log.join(first, "batch_id").where(F.col("attempt") == F.col("_first"))
+               .drop("attempt", "_first"))
 
 
 def run_available(query_builder, checkpoint_dir: str) -> None:

@@ -27,5 +27,5 @@ def test_apply_landing_any_order(spark):
         store = os.path.join(tempfile.mkdtemp(prefix="geotally-store-"), "store")
         for i in list(order) + [order[0]]:          # the first landing applied twice
             apply_landing(spark, store, landings[i])
-        got = sorted(tuple(r) for r in totals(spark.read.parquet(store), ["country", "token"]).collect())
+        got = sorted(tuple(r) for r in totals(latest_landings(spark.read.parquet(store)), ["country", "token"]).collect())
         assert got == want, order
