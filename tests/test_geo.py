@@ -95,3 +95,17 @@ def test_lookup_codes(spark):
                                "id long, country_hint string")
     got = {r.id: r.country_id for r in lookup_country_codes(df, boxes).collect()}
     assert got == {1: 0, 2: None, 3: None, 4: None, 5: None}
+
+
+def test_boxes_from_csv_round_trip(spark, tmp_path):
+    from geotally.sources.boxes import read_boxes_csv
+
+    path = tmp_path / "boxes.csv"
+    lines = ["country_id,country,min_lon,min_lat,max_lon,max_lat,centre_lon,centre_lat"]
+    lines += [",".join(str(v) for v in b) for b in BOXES]
+    path.write_text("\n".join(lines) + "\n")
+    boxes = read_boxes_csv(spark, str(path))
+    assert [tuple(r) for r in boxes.orderBy("country_id").collect()] == [tuple(b) for b in BOXES]
+    pts = spark.createDataFrame(POINTS, "id long, latitude double, longitude double")
+    got = {r.id: r.country for r in assign_country(pts, boxes).collect()}
+    assert got == _brute(POINTS, BOXES)
