@@ -64,3 +64,31 @@ def within_radius(points: DataFrame, targets: DataFrame, radius_km: float,
     dist = haversine_km(F.col(lat), F.col(lon), F.col(t_lat), F.col(t_lon))
     return (joined.withColumn("distance_km", dist).where(F.col("distance_km") <= radius_km)
                   .select(*points.columns, t_id, "distance_km"))
+
+
+def nearest_within(points: DataFrame, targets: DataFrame, radius_km: float, keys: list[str],
+                   lat: str = "lat", lon: str = "lon", t_id: str = "landmark_id",
+                   t_lat: str = "t_lat", t_lon: str = "t_lon",
+                   first_fractions: tuple[float, ...] = (0.125,)) -> DataFrame:
+    """(keys..., t_id, distance_km): for each distinct point, the nearest
+    target within ``radius_km``, ties to the smaller id.
+
+    The search widens in steps: a point with a target inside the first,
+    smaller radius has its nearest target there, since any nearer one is
+    inside that radius too; only the rest go on to the next radius.  Where
+    points and targets crowd together most points settle in the first step,
+    which compares them with targets in a cube 1/8 as wide."""
+    remaining = points.select(*keys, lat, lon)
+    found = []
+    for frac in (*first_fractions, 1.0):
+        near = within_radius(remaining, targets, radius_km * frac, lat=lat, lon=lon, t_id=t_id,
+                             t_lat=t_lat, t_lon=t_lon)
+        best = near.groupBy(*keys).agg(F.min(F.struct("distance_km", t_id)).alias("_b")) \
+            .select(*keys, F.col(f"_b.{t_id}").alias(t_id), F.col("_b.distance_km").alias("distance_km"))
+        found.append(best)
+        if frac < 1.0:
+            remaining = remaining.join(best.select(*keys), keys, "left_anti")
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geotally.functions.parse import parse_decimal, valid_point
 from geotally.operators.geo import assign_country, check_boxes, lookup_country_codes as lookup
 from geotally.operators.geo import point_in_box_pairs as box_pairs
-from geotally.operators.nearby import within_radius
+from geotally.operators.nearby import nearest_within, within_radius
 from geotally.operators.photos import tags_of, with_point
 from geotally.operators.ranking import top_k
 from geotally.plans.common import LOCATED_SQL, TYPED_PHOTOS_SQL, boxes, desc_then, photos
@@ -106,11 +106,9 @@ def nearest_landmark(spark: SparkSession, tables_dir: str, radius_km: float = 1.
         "photo_id", parse_decimal("latitude").alias("latitude"),
         parse_decimal("longitude").alias("longitude"))
     items = p.where(valid_point("latitude", "longitude")).distinct()
-    near = within_radius(items, _valid_landmarks(spark, tables_dir), radius_km,
-                         lat="latitude", lon="longitude")
-    best = near.groupBy("photo_id", "latitude", "longitude").agg(
-        F.min(F.struct("distance_km", "landmark_id")).alias("_b"))
-    return best.select("photo_id", "latitude", "longitude", "_b.landmark_id", "_b.distance_km")
+    best = nearest_within(items, _valid_landmarks(spark, tables_dir), radius_km,
+                          keys=["photo_id", "latitude", "longitude"], lat="latitude", lon="longitude")
+    return best.select("photo_id", "latitude", "longitude", "landmark_id", "distance_km")
 
 
 def landmark_top_tags(spark: SparkSession, tables_dir: str, radius_km: float = 1.0,

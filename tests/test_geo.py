@@ -109,3 +109,34 @@ def test_boxes_from_csv_round_trip(spark, tmp_path):
     pts = spark.createDataFrame(POINTS, "id long, latitude double, longitude double")
     got = {r.id: r.country for r in assign_country(pts, boxes).collect()}
     assert got == _brute(POINTS, BOXES)
+
+
+def test_nearest_within_matches_brute_force(spark):
+    import random
+
+    from geotally.operators.nearby import nearest_within
+
+    rng = random.Random(11)
+    targets = [(i, 48.0 + rng.uniform(-0.01, 0.01), 2.0 + rng.uniform(-0.01, 0.01)) for i in range(60)]
+    targets += [(100, 48.5, 2.5), (101, 48.5, 2.5)]          # an exact tie: the smaller id wins
+    points = [(i, 48.0 + rng.uniform(-0.02, 0.02), 2.0 + rng.uniform(-0.02, 0.02)) for i in range(200)]
+    points += [(500, 48.5, 2.5 + 0.005), (501, 10.0, 10.0)]  # resolved by the wider step / none
+
+    def hav(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        h = (math.sin((p2 - p1) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2)
+        return 2 * 6371.0088 * math.asin(math.sqrt(min(1.0, h)))
+
+    want = {}
+    for pid, la, lo in points:
+        cands = [(hav(la, lo, tl, tn), tid) for tid, tl, tn in targets]
+        cands = [c for c in cands if c[0] <= 1.0]
+        if cands:
+            want[pid] = min(cands)[1]
+    pts = spark.createDataFrame(points, "pid long, lat double, lon double")
+    tgs = spark.createDataFrame(targets, "landmark_id long, t_lat double, t_lon double")
+    got = {r.pid: r.landmark_id for r in nearest_within(pts, tgs, 1.0, keys=["pid"]).collect()}
+    assert got == want
+    assert got[500] == 100 and 501 not in got
+
