@@ -7,5 +7,7 @@ from geotally.sources.files import (
 )
 from geotally.sources.sinks import write_kv_text, write_sharded_text
 
-__all__ = ["BOX_SCHEMA", "read_boxes_csv", "read_table", "spread", "distinct_files", "file_lines", "scan_text_lines",
-           "scan_photo_tsv", "PHOTO_FIELDS", "write_kv_text", "write_sharded_text"]
+__all__ = [
+    "BOX_SCHEMA", "read_boxes_csv", "read_table", "spread", "distinct_files", "file_lines",
+    "scan_text_lines", "scan_photo_tsv", "PHOTO_FIELDS", "write_kv_text", "write_sharded_text",
+]
