@@ -29,7 +29,7 @@ def session_starts(items: DataFrame, key: str, time: str, gap: int,
 
     Every step treats items at equal times as peers (RANGE frames over the
     time), so ties never split or merge a session, whatever their order."""
-    b = items.withColumn("_bucket", F.floor(F.col(time) / F.lit(bucket)).cast("bigint"))
+    b = items.withColumn("_bucket", _bucket(F.col(time), bucket))
     w_in = Window.partitionBy(key, "_bucket").orderBy(time)
     b = b.withColumn("_prev", F.max(time).over(w_in.rangeBetween(Window.unboundedPreceding, -1)))
     gap_start = F.col("_prev").isNotNull() & (F.col(time) - F.col("_prev") > gap)
