@@ -33,7 +33,7 @@ def tag_lift_by_country(spark: SparkSession, tables_dir: str, k: int = 10,
     per_tag = counts.groupBy("tag").agg(F.sum("n").alias("Nt"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     lifted = (counts.where(F.col("n") >= min_count)
-                    .join(F.broadcast(per_country), "country").join(per_tag, "tag")
+                    .join(per_country, "country").join(per_tag, "tag")
                     .withColumn("lift", (F.col("n") / F.col("Nc")) / (F.col("Nt") / F.lit(float(total)))))
     return top_k(lifted, ["country"], desc_then("lift", "tag"), k) \
         .select("country", "tag", "n", "lift", "rank")
@@ -47,6 +47,7 @@ def country_tag_similarity(spark: SparkSession, tables_dir: str, k: int = 3) ->
     index = countries.select("country", (F.row_number().over(Window.orderBy("country")) - 1)
                              .alias("idx"))
     dots = pairwise_dot(counts, "tag", "country", index)
+    # One norm per country: at most the dimension count that pairwise_dot checks.
     norms = dots.where(F.col("country_a") == F.col("country_b")) \
         .select(F.col("country_a").alias("c"), F.sqrt("dot").alias("norm"))
     sims = (dots.where((F.col("country_a") != F.col("country_b")) & (F.col("dot") > 0))
