@@ -65,24 +65,31 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
                          max_iter: int = 1000) -> DataFrame:
     """(node, component): the smallest node of each connected component of
-    an undirected graph, by repeated min-label propagation over (a, b)
-    edges.  Stops when no label changes."""
+    an undirected graph given as (a, b) edges.
+
+    Each round every node takes the smallest label among itself and its
+    neighbours, then jumps to the label of its label (shortcutting), which
+    shortens long chains geometrically.  Labels only decrease and always
+    name a node of the same component; at the fixed point neighbours agree,
+    so every component carries its smallest node.  Stops when no label
+    changes."""
     ensure_checkpoint_dir(spark)
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
         .distinct().repartition("a").persist(StorageLevel.MEMORY_AND_DISK)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    held = None
-    for i in range(max_iter):
+    for _ in range(max_iter):
         offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
                        .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offered, "node", "left")
-                     .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
-        if held is not None:
-            held.unpersist()
-        held = labels = new
+        hooked = (labels.join(offered, "node", "left")
+                        .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+        hooked = hooked.checkpoint()
+        jumped = (hooked.join(hooked.select(F.col("node").alias("label"), F.col("label").alias("l2")),
+                              "label", "left")
+                        .select("node", F.least("label", F.coalesce("l2", "label")).alias("label"))
+                        .checkpoint())
+        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
+                         .where(F.col("label") != F.col("old")).limit(1).count())
+        labels = jumped
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
