@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from geotally.plans import corpus_reports as C, geo_reports as G, graph_reports as R
 from geotally.plans import jobs as J, photo_reports as P
-from tests import reference_impl as ref
+from tests import plain_python as ref
 from tests.conftest import data_dir
 
 DIRS = ["sf0.01", "odd"]

@@ -16,7 +16,7 @@ def _files(spark, rows):
     return spark.createDataFrame(rows, "file_name string, arrived_at timestamp, content string")
 
 
-def _reference_lines(content: str):
+def _python_lines(content: str):
     """Plain-Python line split with UTF-8 offsets."""
     base = 0
     if content.startswith("\ufeff"):
@@ -48,7 +48,7 @@ CONTENTS = {
 def test_scan_text_lines_offsets(spark):
     df = _files(spark, [(k, T0, v) for k, v in CONTENTS.items()] + [("lf.txt", T0, CONTENTS["lf.txt"])])
     got = sorted(tuple(r) for r in scan_text_lines(df).collect())
-    want = sorted((k, o, line) for k, v in CONTENTS.items() for o, line in _reference_lines(v))
+    want = sorted((k, o, line) for k, v in CONTENTS.items() for o, line in _python_lines(v))
     assert got == want
 
 

@@ -66,14 +66,14 @@ def test_event_stream_restart_changes_nothing(spark):
         assert rows_of(reader(spark, f"{base}/out")) == rows_of(reader(spark, f"{once}/out"))
 
 
-def _reference_event_stream(d):
+def _python_event_stream(d):
     """Arrival batches, the seven-day watermark, daily counts and sessions,
     in plain Python."""
     import datetime as dt
     import re
     from collections import Counter, defaultdict
 
-    from tests import reference_impl as ref
+    from tests import plain_python as ref
 
     boxes = ref.table(d, "country_boxes")
 
@@ -136,14 +136,14 @@ def _reference_event_stream(d):
     return counts, sessions
 
 
-def test_event_stream_matches_reference(spark):
+def test_event_stream_matches_python_model(spark):
     import datetime as dt
     from collections import Counter, defaultdict
 
     d = data_dir("odd")
     boxes = spark.read.parquet(f"{d}/country_boxes.parquet")
     _, base, _ = _twice(spark, "photo_files", lambda g, o: ev.run_event_stream(spark, g, boxes, o))
-    counts, sessions = _reference_event_stream(d)
+    counts, sessions = _python_event_stream(d)
     got = {(r.window_start, r.country, r.tag): r.n for r in ev.windowed_tag_counts(spark, f"{base}/out").collect()}
     assert got == dict(counts)
     epoch = dt.datetime(1970, 1, 1)
