@@ -311,3 +311,37 @@ SELECT year, tag, n, n_prev, growth, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY year ORDER BY growth DESC, tag) AS rank FROM g
 ) WHERE rank <= 10
 """
+
+CAPTURE_DEVICE_RANKING_SQL = "WITH " + TYPED_PHOTOS_SQL + """,
+d AS (
+  SELECT CAST(year(make_timestamp(up_secs * 1000000)) AS INTEGER) AS year,
+         url_decode(replace(capture_device, '+', ' ')) AS device, photo_id
+  FROM typed
+  WHERE up_secs IS NOT NULL AND capture_device IS NOT NULL AND capture_device <> ''
+    AND NOT regexp_matches(capture_device, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+), c AS (SELECT year, device, count(DISTINCT photo_id) AS n_photos FROM d GROUP BY ALL)
+SELECT year, device, n_photos, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY n_photos DESC, device) AS rank FROM c
+) WHERE rank <= 10
+"""
+
+MACHINE_TAG_NAMESPACES_SQL = r"""
+WITH pieces AS (
+  SELECT photo_id,
+         unnest(CASE WHEN machine_tags IS NULL THEN []::VARCHAR[]
+                     WHEN machine_tags <> '' AND rtrim(machine_tags, ',') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(machine_tags, ','), ',') END) AS raw_tag
+  FROM photos
+), tags AS (
+  SELECT photo_id, url_decode(replace(raw_tag, '+', ' ')) AS tag FROM pieces
+  WHERE NOT regexp_matches(raw_tag, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+), parsed AS (
+  SELECT photo_id, regexp_extract(tag, '^([^:]*):([^=]*)=(.*)$', 1) AS namespace,
+         regexp_extract(tag, '^([^:]*):([^=]*)=(.*)$', 2) AS predicate,
+         regexp_extract(tag, '(?s)^([^:]*):([^=]*)=(.*)$', 3) AS value
+  FROM tags WHERE regexp_matches(tag, '(?s)^([^:]*):([^=]*)=(.*)$')
+)
+SELECT namespace, predicate, count(*) AS n, count(DISTINCT value) AS n_values,
+       count(DISTINCT photo_id) AS n_photos
+FROM parsed WHERE namespace <> '' AND predicate <> '' GROUP BY ALL
+"""
