@@ -345,3 +345,16 @@ SELECT namespace, predicate, count(*) AS n, count(DISTINCT value) AS n_values,
        count(DISTINCT photo_id) AS n_photos
 FROM parsed WHERE namespace <> '' AND predicate <> '' GROUP BY ALL
 """
+
+TITLE_WORD_COUNT_SQL = r"""
+WITH f AS (
+  SELECT 'title' AS field, title AS raw FROM photos
+  UNION ALL
+  SELECT 'description' AS field, description AS raw FROM photos
+), d AS (
+  SELECT field, url_decode(replace(raw, '+', ' ')) AS text FROM f
+  WHERE raw IS NOT NULL
+    AND NOT regexp_matches(raw, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+), w AS (SELECT field, unnest(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+')) AS word FROM d)
+SELECT field, word, count(*) AS n FROM w WHERE word <> '' GROUP BY ALL
+"""
