@@ -211,3 +211,29 @@ SELECT photo_id, lat AS latitude, lon AS longitude, landmark_id, distance_km FRO
 WHERE distance_km <= 1.0
 QUALIFY row_number() OVER (PARTITION BY photo_id, lat, lon ORDER BY distance_km, landmark_id) = 1
 """
+
+LANDMARK_TOP_TAGS_SQL = "WITH " + TYPED_PHOTOS_SQL + r""",
+rows_ AS (SELECT DISTINCT photo_id, user_tags, lat, lon FROM typed
+          WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+lm AS (SELECT * FROM landmarks WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+       AND NOT isnan(latitude) AND NOT isnan(longitude)),
+near AS (
+  SELECT lm.landmark_id, r.photo_id, r.user_tags FROM rows_ r, lm
+  WHERE 2 * 6371.0088 * asin(sqrt(least(1.0,
+          pow(sin(radians(lm.latitude - r.lat) / 2), 2)
+          + cos(radians(r.lat)) * cos(radians(lm.latitude))
+            * pow(sin(radians(lm.longitude - r.lon) / 2), 2)))) <= 1.0
+), pieces AS (
+  SELECT landmark_id, photo_id,
+         unnest(CASE WHEN user_tags IS NULL THEN []::VARCHAR[]
+                     WHEN user_tags <> '' AND rtrim(user_tags, ',') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(user_tags, ','), ',') END) AS raw_tag
+  FROM near
+), tags AS (
+  SELECT landmark_id, photo_id, url_decode(replace(raw_tag, '+', ' ')) AS tag FROM pieces
+  WHERE NOT regexp_matches(raw_tag, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+), c AS (SELECT landmark_id, tag, count(DISTINCT photo_id) AS n_photos FROM tags WHERE tag <> '' GROUP BY ALL)
+SELECT landmark_id, tag, n_photos, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY landmark_id ORDER BY n_photos DESC, tag) AS rank FROM c
+) WHERE rank <= 5
+"""
