@@ -11,6 +11,7 @@ Words are runs of characters other than space and U+0009 to U+000D.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from functools import reduce
 from typing import NamedTuple
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotally.llm.common import free_name
 from geotally.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -100,9 +102,7 @@ def measures(text: Column) -> Column:
 def fail_bits(rules: tuple[Rule, ...] = RULES, of: str = "") -> Column:
     """The rules' bits; ``of`` names the struct holding the measurements, if not columns."""
     def bit(i: int, rule: Rule) -> Column:
-        condition = rule.fails
-        for name in MEASURES if of else ():
-            condition = condition.replace(name, f"`{of}`.{name}")
+        condition = re.sub(rf"\b({'|'.join(MEASURES)})\b", rf"`{of}`.\1", rule.fails) if of else rule.fails
         return F.when(F.expr(condition), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
 
     return reduce(lambda a, b: a.bitwiseOR(b), (bit(i, r) for i, r in enumerate(rules)))
@@ -130,8 +130,6 @@ def passes(policy: Policy, bits: Column, rules: tuple[Rule, ...] = RULES) -> Col
 
 def accepted(docs: DataFrame, policy: Policy = STANDARD_POLICY, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the policy accepts, with their own columns."""
-    from geotally.llm.common import free_name
-
     name = free_name(docs, "measured")
     return (docs.withColumn(name, measures(F.col(text)))
                 .where(passes(policy, fail_bits(of=name))).drop(name))

@@ -7,11 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import decontaminate, near_duplicates, packing, quality_rules, secret_scan, sharding
+from geotally.llm import (decontaminate, language_id, main_text, near_duplicates, packing, quality_rules,
+                          secret_scan, sharding, url_filter)
 from geotally.sources.tables import read_table
 
 SHARDS = 40
 
+URL_RULES = [
+    url_filter.UrlRule("block", "net", "/"),
+    url_filter.UrlRule("allow", "example.net", "/en/"),
+    url_filter.UrlRule("block", "example.com", "/de/"),
+    url_filter.UrlRule("allow", "org", "/fr/"),
+]
+
 
 def tokenizer_json(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """The contents of a tokenizer file in ``folder``, by default TOKENIZER_DIR."""
@@ -60,3 +68,28 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash and its group of near duplicates."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages")
+    text = main_text.extracted(F.col("html"), main_text.trait_odds(pages))
+    return (pages.select("page_id", "url", text.alias("text"))
+                 .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, predicted by trees trained on three
+    quarters of them; ``held_out`` marks the other quarter."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    trees = language_id.train(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"),
+                       language_id.language(F.col("text"), trees).alias("found")) \
+               .select("doc_id", "held_out", "found.*")
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judged(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
