@@ -25,7 +25,7 @@ from geotally.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lower-cases A-Z and turns every byte that is in no word into a space.
 _BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                for c in range(256))
@@ -161,14 +161,16 @@ def automata(items: DataFrame, item_key: str, text: str, window: int,
     yield ItemAutomaton(block, window)
 
 
-def _with_matches(docs: DataFrame, text: str, column: str, found: list[ItemAutomaton]) -> DataFrame:
-    """``docs`` with the struct ``column``: n_words, spans and items."""
+def _with_matches(docs: DataFrame, text: str, column: str, found: list[ItemAutomaton],
+                  cut: bool = False) -> DataFrame:
+    """``docs`` with the struct ``column``: n_words, spans, items and, if
+    ``cut``, the text ``left`` without the spans, null where there are none."""
     spans = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
     kind = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spans", spans),
-                         T.StructField("items", T.ArrayType(T.StringType()))])
+                         T.StructField("items", T.ArrayType(T.StringType())), T.StructField("left", T.StringType())])
     arrow = pa.struct([("n_words", pa.int64()),
                        ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                       ("items", pa.list_(pa.string()))])
+                       ("items", pa.list_(pa.string())), ("left", pa.string())])
 
     @F.arrow_udf(kind)
     def matched(texts: pa.Array) -> pa.Array:
@@ -181,7 +183,7 @@ def _with_matches(docs: DataFrame, text: str, column: str, found: list[ItemAutom
                 spans += more
                 items |= {automaton.names[i] for i in ids if automaton.names[i] is not None}
             rows.append({"n_words": len(words), "spans": [{"start": a, "end": b} for a, b in spans],
-                         "items": sorted(items)})
+                         "items": sorted(items), "left": cut_words(value.as_py(), spans) if cut and spans else None})
         return pa.array(rows, arrow)
 
     return docs.withColumn(column, matched.asNondeterministic()(F.col(text)))
@@ -234,14 +236,7 @@ def decontaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_k
     its words inside items is left out, from the others the marked words are cut."""
     found = list(automata(items, item_key, item_text, window))
     name = free_name(docs, "match")
-    matched = _with_matches(docs, text, name, found)
+    matched = _with_matches(docs, text, name, found, cut=True)
     hits = covered(F.col(f"{name}.spans"))
     kept = matched.where((hits == 0) | (hits < F.lit(max_share) * F.col(f"{name}.n_words")))
-
-    @F.udf("string")
-    def cut(content: str, spans: list) -> str:
-        return cut_words(content, [(s["start"], s["end"]) for s in spans])
-
-    # Only the few documents with marked words go through the row-wise function.
-    clean = F.when(F.size(f"{name}.spans") > 0, cut(F.col(text), F.col(f"{name}.spans"))).otherwise(F.col(text))
-    return kept.withColumn(text, clean).select(docs.columns)
+    return kept.withColumn(text, F.coalesce(f"{name}.left", text)).select(docs.columns)

@@ -105,8 +105,8 @@ class ContextTrees:
     def _stretch(self, text: np.ndarray) -> np.ndarray:
         """``text`` starts with ORDER bytes that are only context."""
         nodes = [np.ones(len(text), np.int32)]
-        for _ in range(ORDER + 1):  # the strings one byte longer, by their last byte
-            nodes.append(self.child[np.concatenate(([0], nodes[-1][:-1])), text])
+        for size in range(ORDER + 1):  # the strings one byte longer, by their last byte
+            nodes.append(self.child[np.concatenate(([size == 0], nodes[-1][:-1])), text])
         total = np.zeros(len(self.languages))
         left = np.arange(ORDER, len(text))
         for size in range(ORDER + 1, -1, -1):

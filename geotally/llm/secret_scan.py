@@ -92,20 +92,25 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def labelled_by_context(seen: DataFrame) -> DataFrame:
-    """``seen`` (described findings) with ``is_secret``: true for a quoted
-    literal with letters and digits that is assigned to a credential name."""
-    clear = (F.col("credential_name") + F.col("assigned") + F.col("quoted") == 3) & (F.col("digits") > 0)
-    return seen.withColumn("is_secret", clear & (F.col("digits") < 1))
+    """``seen`` (described findings) with ``is_secret`` for the clear cases:
+    true for a quoted literal of letters and digits assigned to a credential
+    name, false for a named digest and for letters or digits alone, else null."""
+    named = F.col("credential_name") + F.col("assigned") + F.col("quoted") == 3
+    mixed = (F.col("digits") > 0) & (F.col("digits") < 1)
+    return seen.withColumn("is_secret", F.when(mixed & named, True).when(~mixed | (F.col("digest_name") == 1), False))
 
 
 def train(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -> PipelineModel | None:
-    """A forest from described findings with a boolean ``is_secret``.
-
-    At most :data:`TRAINING_FINDINGS` of them are used, chosen by hash.
-    None if they aren't of both kinds."""
-    some = (labelled.orderBy(F.xxhash64("candidate", "key", "position"), "key", "position").limit(TRAINING_FINDINGS)
+    """A forest from described findings with a boolean ``is_secret``; those
+    where it is null are not used.
+
+    At most :data:`TRAINING_FINDINGS` of them are used, chosen by hash.  Named
+    digests look like secrets without their names and are learned only with
+    them.  None if the findings aren't of both kinds."""
+    some = (labelled.where("is_secret IS NOT NULL")
+                    .orderBy(F.xxhash64("candidate", "key", "position"), "key", "position").limit(TRAINING_FINDINGS)
                     .select(F.col("is_secret").cast("double").alias("label"), *FEATURES))
-    alone = some.withColumns({name: F.lit(0.0) for name in AROUND})
+    alone = some.where("digest_name = 0").withColumns({name: F.lit(0.0) for name in AROUND})
     rows = settled(some.union(alone))
     if rows.select("label").distinct().count() < 2:
         return None
@@ -127,7 +132,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id"
     seen = settled(described(findings(docs, key, text, path), dictionary))
     model = train(labelled_by_context(seen) if labelled is None else described(labelled, dictionary))
     if model is None:
-        scored = labelled_by_context(seen).withColumn("score", F.col("is_secret").cast("double"))
+        scored = labelled_by_context(seen).withColumn("score", F.coalesce("is_secret", F.lit(False)).cast("double"))
     else:
         scored = model.transform(seen).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
     return scored.select(F.col("key").alias(key), F.col("path"), "position", "candidate", "before", "after", "score",
