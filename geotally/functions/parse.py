@@ -2,6 +2,8 @@
 
 All time arithmetic is done on epoch seconds or on the written wall-clock
 fields, so results do not depend on the session time zone.
+
+Patterns end in ``\\z``: ``$`` would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -10,10 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional point and fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # 'YYYY-MM-DD HH:MM:SS', optionally followed by '.' and digits.
-TAKEN_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)$"
+TAKEN_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)\z"
+
+
+# 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _trim_spaces(c: Column) -> Column:
-    return F.regexp_replace(c, r"^ +| +$", "")
+    return F.regexp_replace(c, r"^ +| +\z", "")
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -55,7 +61,7 @@ def _taken_from_parts(c: Column, parts: dict[str, Column]) -> Column:
     return F.when(ok, F.try_make_timestamp(
         parts["year"].cast("int"), parts["month"].cast("int"), parts["day"].cast("int"),
         parts["hour"].cast("int"), parts["minute"].cast("int"),
-        sec.cast("decimal(16,6)"), F.lit("UTC")))
+        F.substring(sec, 1, len("SS.ffffff")).cast("decimal(16,6)"), F.lit("UTC")))
 
 
 def taken_time(c: Column | str) -> Column:
@@ -68,9 +74,11 @@ def taken_time(c: Column | str) -> Column:
 
 
 def upload_seconds(c: Column | str) -> Column:
-    """BIGINT Unix seconds from text; NULL when not a whole number."""
+    """BIGINT Unix seconds from text; NULL when not a whole number or outside
+    the years 1 to 9999, which timestamps and dates can hold."""
     c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
+    seconds = F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
 
 
 def upload_time(c: Column | str) -> Column:

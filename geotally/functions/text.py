@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 def _split_dropping_trailing(c: Column, sep_run: str, sep_class: str) -> Column:
     """Split ``c`` on ``sep_run``; trailing empty pieces are dropped, '' gives [''],
     separators only give [] and null gives []."""
-    trimmed = F.regexp_replace(c, f"{sep_class}+$", "")
+    trimmed = F.regexp_replace(c, f"{sep_class}+\\z", "")
     return (F.when(c.isNull(), F.array().cast("array<string>"))
              .when((c != F.lit("")) & (trimmed == F.lit("")), F.array().cast("array<string>"))
              .otherwise(F.split(trimmed, sep_run)))

@@ -29,13 +29,12 @@ def merge_counts(partials: DataFrame, keys: list[str], n: str = "n") -> DataFram
 
 def corpus_profile(lines: DataFrame, shard: str = "file_name", col: str = "line") -> DataFrame:
     """One row of counters: lines, tokens, distinct tokens and distinct
-    (shard, token) pairs, the records a per-shard combiner emits; also the
-    number of distinct shards."""
-    line_stats = lines.agg(F.countDistinct(shard).alias("n_files"), F.count(F.lit(1)).alias("n_lines"))
+    (shard, token) pairs, the records a per-shard combiner emits."""
+    line_stats = lines.agg(F.count(F.lit(1)).alias("n_lines"))
     partials = word_count(explode_words(lines, col).select(shard, "word"), keys=(shard,))
     per_word = partials.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"))
     word_stats = per_word.agg(F.sum("n").alias("n_tokens"), F.count(F.lit(1)).alias("n_distinct"),
                               F.sum("k").alias("n_partials"))
-    cols = ["n_files", "n_lines", "n_tokens", "n_distinct", "n_partials"]
+    cols = ["n_lines", "n_tokens", "n_distinct", "n_partials"]
     both = line_stats.unionByName(word_stats, allowMissingColumns=True)
     return both.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in cols])

@@ -21,7 +21,7 @@ from geotally.operators.words import explode_words, word_count
 from geotally.plans.common import desc_then
 from geotally.session import scratch_dir
 from geotally.sources.files import file_lines
-from geotally.sources.sinks import write_kv_text, write_sharded_text
+from geotally.sources.sinks import write_kv_text, write_ranged_text, write_sharded_text
 from geotally.sources.tables import read_table
 
 
@@ -99,14 +99,14 @@ def sorted_tag_counts_job(spark: SparkSession, input_dir: str, output_dir: str |
                           ) -> DataFrame:
     """Two stages: write every (country, tag) count as Parquet, then read it
     back and write ``country<TAB>n<TAB>tag`` lines ordered by country,
-    n descending, tag.  The first output is the restart point of the second."""
+    n descending, tag, in files of disjoint countries.  The first output is the restart point of the second."""
     out = _out(spark, output_dir, "sorted_tag_counts_job")
     counts = photo_file_tags(spark, input_dir).groupBy("country", "tag") \
         .agg(F.count(F.lit(1)).alias("n"))
     counts.write.mode("errorifexists").parquet(f"{out}/pair_counts")
     stored = spark.read.parquet(f"{out}/pair_counts")
-    write_kv_text(stored, ["country", "n", "tag"], f"{out}/sorted",
-                  order_by=[F.col("country"), F.col("n").desc(), F.col("tag")])
+    write_ranged_text(stored, ["country", "n", "tag"], f"{out}/sorted", key="country",
+                      order_by=[F.col("country"), F.col("n").desc(), F.col("tag")])
     return stored.select("country", "n", "tag")
 
 

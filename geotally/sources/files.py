@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotally.session import ensure_checkpoint_dir
+from geotally.sources.tables import spread
+
 # The 23 fields of a photo record, in dump order.
 PHOTO_FIELDS = [
     "photo_id", "user_nsid", "user_nickname", "date_taken", "date_uploaded",
@@ -21,23 +24,33 @@ PHOTO_FIELDS = [
 ]
 
 FILE_COLUMNS = ["file_name", "arrived_at", "content"]
+# Digests of repeated files, about 100 MB at most, that are sent to every task.
+BROADCAST_REPEATS = 1_000_000
 
 # Zero-width split points right after each line terminator (LF, CR LF or a
 # lone CR), so that every piece keeps its own terminator.
 _AFTER_TERMINATOR = r"(?<=\n)|(?<=\r)(?!\n)"
-_TERMINATOR_AT_END = r"(\r\n|\r|\n)$"
+_TERMINATOR_AT_END = r"(\r\n|\r|\n)\z"
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
     """One row per delivered file: exact repeats of a row collapse.
 
-    The rows are hash-partitioned on all columns into one partition per
-    core (a fixed count that adaptive execution leaves as is), so the
-    duplicate removal needs no further shuffle and the files' lines are
-    split by all cores, however few large files there are."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return (files.select(*FILE_COLUMNS).repartition(cores, *FILE_COLUMNS)
-                 .dropDuplicates(FILE_COLUMNS))
+    Repeats are found by a digest, so only the few files that were delivered
+    again are moved; all others stay in the task that read them.  The digests
+    of repeated files are broadcast, 64 bytes each, up to
+    :data:`BROADCAST_REPEATS` of them."""
+    digest = F.sha2(F.to_json(F.struct(*FILE_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    ensure_checkpoint_dir(files.sparkSession)
+    keyed = spread(files.select(*FILE_COLUMNS)).withColumn("_digest", digest)
+    repeated = keyed.groupBy("_digest").count().where("count > 1").select("_digest").checkpoint()
+    n = repeated.count()
+    if n == 0:
+        return keyed.drop("_digest")
+    known = F.broadcast(repeated) if n <= BROADCAST_REPEATS else repeated
+    return (keyed.join(known, "_digest", "left_anti")
+                 .unionByName(keyed.join(known, "_digest", "left_semi").dropDuplicates(["_digest"]))
+                 .drop("_digest"))
 
 
 def _body(content: Column) -> tuple[Column, Column]:

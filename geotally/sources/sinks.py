@@ -21,10 +21,19 @@ def write_kv_text(df: DataFrame, columns: list[str], path: str,
     """Write one text file of tab-joined ``columns``, globally ordered by
     ``order_by``.  Fails if ``path`` exists.
 
-    The rows are range-partitioned and sorted in parallel; only the final
-    concatenation into a single file runs in one task."""
-    ordered = df.orderBy(*(order_by or [F.col(columns[0])]))
-    ordered.select(_line(columns)).coalesce(1).write.mode("errorifexists").text(path)
+    One file has one writer, so its task sorts all rows, on disk if need be.
+    Use :func:`write_ranged_text` for results that outgrow one task."""
+    (df.repartition(1).sortWithinPartitions(*(order_by or [F.col(columns[0])]))
+       .select(_line(columns)).write.mode("errorifexists").text(path))
+
+
+def write_ranged_text(df: DataFrame, columns: list[str], path: str, key: str,
+                      order_by: list[Column]) -> None:
+    """Write several text files that hold disjoint, ascending ranges of
+    ``key`` and are each ordered by ``order_by``, which starts with the key.
+    Fails if ``path`` exists."""
+    (df.repartitionByRange(F.col(key)).sortWithinPartitions(*order_by)
+       .select(_line(columns)).write.mode("errorifexists").text(path))
 
 
 def write_sharded_text(df: DataFrame, columns: list[str], path: str, key: str,

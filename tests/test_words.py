@@ -14,7 +14,7 @@ def test_word_count_two_lines(spark):
 def test_corpus_profile_each_line_a_shard(spark):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(LINES)], "shard int, line string")
     r = corpus_profile(df, shard="shard").first()
-    assert (r.n_files, r.n_lines, r.n_tokens, r.n_distinct, r.n_partials) == (2, 2, 12, 6, 8)
+    assert (r.n_lines, r.n_tokens, r.n_distinct, r.n_partials) == (2, 12, 6, 8)
 
 
 def test_merged_partials_equal_direct_counts(spark):
