@@ -1,10 +1,9 @@
 """Idempotent merging of landed count batches into totals.
 
 A batch may be landed more than once; a later landing replaces the earlier
-one.  The store keeps every landing, partitioned by batch id, and never
-rewrites a file; the totals aggregate each batch's latest landing only, so
-applying the same landing again, or landings in any order, gives the same
-totals.
+one.  A totals table is kept next to the rows that count in it, and each
+landing changes only the totals of its own keys.  Applying the same landing
+again, or landings in any order, gives the same totals.
 """
 
 from __future__ import annotations
@@ -27,17 +26,38 @@ def totals(contributions: DataFrame, keys: list[str]) -> DataFrame:
                                             F.countDistinct("batch_id").alias("n_batches"))
 
 
-def apply_landing(spark: SparkSession, store_dir: str, landing: DataFrame) -> None:
-    """Add one landing (rows with ``batch_id`` and ``landed_at``) to the store
-    at ``store_dir``, partitioned by batch.  The store only grows: a
-    (batch_id, landed_at) already stored is skipped, so applying a landing
-    twice changes nothing, and :func:`latest_landings` over the store keeps
-    each batch's latest landing whatever order landings arrived in."""
-    try:
-        stored = spark.read.parquet(store_dir).select("batch_id", "landed_at").distinct()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        stored = None
-    fresh = landing if stored is None else landing.join(stored, ["batch_id", "landed_at"], "left_anti")
-    fresh.select(*landing.columns).write.mode("append").partitionBy("batch_id").parquet(store_dir)
+def upserted(totals_before: DataFrame | None, stored: DataFrame | None, landings: DataFrame,
+             keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The totals table and the stored contributions after ``landings``.
+
+    ``stored`` holds each batch's rows of the landing that counts.  A landing
+    later than the stored one replaces it: its rows are added to the totals and
+    the earlier ones taken off, for the keys that they touch.  A landing that is
+    already stored, or older, changes nothing, so landings can be applied in any
+    order and more than once."""
+    new = latest_landings(landings).select("batch_id", "landed_at", *keys, "n")
+    if stored is None or totals_before is None:
+        return totals(new, keys), new
+    known = stored.groupBy("batch_id").agg(F.max("landed_at").alias("_known"))
+    fresh = new.join(known, "batch_id", "left").where("_known IS NULL OR landed_at > _known").drop("_known")
+    replaced = stored.join(fresh.select("batch_id").distinct(), "batch_id", "left_semi")
+    change = totals(fresh, keys).unionByName(totals(replaced, keys).select(
+        *keys, (-F.col("n_total")).alias("n_total"), (-F.col("n_batches")).alias("n_batches")))
+    after = (totals_before.unionByName(change).groupBy(*keys)
+                          .agg(F.sum("n_total").cast("bigint").alias("n_total"),
+                               F.sum("n_batches").cast("bigint").alias("n_batches")).where("n_batches > 0"))
+    kept = stored.join(fresh.select("batch_id").distinct(), "batch_id", "left_anti")
+    return after, kept.unionByName(fresh)
+
+
+def apply_landings(spark: SparkSession, store_dir: str, deliveries: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Apply deliveries of landings one after the other to a totals table under
+    the new folder ``store_dir`` and return the last version.  Each version is
+    written beside the one before it, so a failed run leaves that one whole."""
+    table = contributions = None
+    for version, landings in enumerate(deliveries):
+        after = upserted(table, contributions, landings, keys)
+        for name, df in zip(("totals", "contributions"), after):
+            df.write.parquet(f"{store_dir}/{version}/{name}")
+        table, contributions = (spark.read.parquet(f"{store_dir}/{version}/{name}") for name in ("totals", "contributions"))
+    return table

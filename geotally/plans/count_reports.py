@@ -7,24 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators.ranking import top_k
-from geotally.operators.upsert import latest_landings, totals
+from geotally.operators.upsert import apply_landings
 from geotally.plans.common import desc_then, located
 from geotally.plans.tag_reports import tag_counts_by_country
+from geotally.session import scratch_dir
 from geotally.sources.tables import read_table
 
 
+def _totals_upsert(spark: SparkSession, tables_dir: str, kind: str, keys: list[str]) -> DataFrame:
+    """The landings of one kind, applied in two deliveries: those up to the
+    middle of the landing times, then the later ones."""
+    batches = read_table(spark, tables_dir, "count_batches").where(F.col("kind") == kind)
+    first, last = batches.agg(F.min("landed_at"), F.max("landed_at")).first()
+    middle = F.lit(first + (last - first) / 2 if first else None)
+    deliveries = [batches.where(F.col("landed_at") <= middle), batches.where(F.col("landed_at") > middle)]
+    return apply_landings(spark, scratch_dir(spark, f"{kind}-totals"), deliveries, keys)
+
+
 def tag_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals per (country, token) of the tag batches, each batch counted
-    with its latest landing only."""
-    b = read_table(spark, tables_dir, "count_batches").where(F.col("kind") == "tag")
-    return totals(latest_landings(b), ["country", "token"])
+    """The totals table per (country, token) after all tag batches."""
+    return _totals_upsert(spark, tables_dir, "tag", ["country", "token"])
 
 
 def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals per token of the word batches, each batch counted with its
-    latest landing only."""
-    b = read_table(spark, tables_dir, "count_batches").where(F.col("kind") == "word")
-    return totals(latest_landings(b), ["token"])
+    """The totals table per token after all word batches."""
+    return _totals_upsert(spark, tables_dir, "word", ["token"])
 
 
 def approx_distinct_users_by_country(spark: SparkSession, tables_dir: str,
@@ -58,14 +65,14 @@ def stratified_photo_sample(spark: SparkSession, tables_dir: str, fraction: floa
 
 
 TAG_TOTALS_UPSERT_SQL = """
-WITH latest AS (SELECT batch_id, max(landed_at) AS m FROM count_batches GROUP BY batch_id)
+WITH latest AS (SELECT batch_id, max(landed_at) AS m FROM count_batches WHERE kind = 'tag' GROUP BY batch_id)
 SELECT country, token, sum(n) AS n_total, count(DISTINCT batch_id) AS n_batches
 FROM count_batches JOIN latest USING (batch_id)
 WHERE landed_at = m AND kind = 'tag' GROUP BY country, token
 """
 
 WORD_TOTALS_UPSERT_SQL = """
-WITH latest AS (SELECT batch_id, max(landed_at) AS m FROM count_batches GROUP BY batch_id)
+WITH latest AS (SELECT batch_id, max(landed_at) AS m FROM count_batches WHERE kind = 'word' GROUP BY batch_id)
 SELECT token, sum(n) AS n_total, count(DISTINCT batch_id) AS n_batches
 FROM count_batches JOIN latest USING (batch_id)
 WHERE landed_at = m AND kind = 'word' GROUP BY token

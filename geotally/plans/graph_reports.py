@@ -3,7 +3,7 @@ graph's PageRank and connected components, and photo hotspots."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.functions.parse import valid_point
@@ -11,7 +11,7 @@ from geotally.operators.cooccurrence import pairwise_dot, tag_pairs, tag_sets
 from geotally.operators.graph import connected_components, pagerank
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
-from geotally.plans.common import LOCATED_TAGS_SQL, boxes, desc_then, located, located_tags, photos
+from geotally.plans.common import LOCATED_TAGS_SQL, desc_then, located, located_tags, photos
 from geotally.plans.tag_reports import tag_counts_by_country
 
 
@@ -43,17 +43,13 @@ def country_tag_similarity(spark: SparkSession, tables_dir: str, k: int = 3) ->
     """For each country the k countries with the most similar tag-count
     vectors (cosine), among those sharing at least one tag."""
     counts = tag_counts_by_country(spark, tables_dir)
-    countries = boxes(spark, tables_dir).select("country").distinct()
-    index = countries.select("country", (F.row_number().over(Window.orderBy("country")) - 1)
-                             .alias("idx"))
-    dots = pairwise_dot(counts, "tag", "country", index)
-    # One norm per country: at most the dimension count that pairwise_dot checks.
+    dots = pairwise_dot(counts, "tag", "country")
     norms = dots.where(F.col("country_a") == F.col("country_b")) \
         .select(F.col("country_a").alias("c"), F.sqrt("dot").alias("norm"))
     sims = (dots.where((F.col("country_a") != F.col("country_b")) & (F.col("dot") > 0))
-                .join(F.broadcast(norms.withColumnRenamed("c", "country_a").withColumnRenamed("norm", "na")),
+                .join(norms.withColumnsRenamed({"c": "country_a", "norm": "na"}),
                       "country_a")
-                .join(F.broadcast(norms.withColumnRenamed("c", "country_b").withColumnRenamed("norm", "nb")),
+                .join(norms.withColumnsRenamed({"c": "country_b", "norm": "nb"}),
                       "country_b")
                 .select(F.col("country_a").alias("country"), F.col("country_b").alias("other"),
                         (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.functions.parse import taken_parts
 from geotally.operators.photos import malformed_tags, project_photo_geo as project_geo
 from geotally.operators.ranking import top_k, top_k_with_ties
 from geotally.plans.common import LOCATED_TAGS_SQL, TYPED_PHOTOS_SQL, all_tags, desc_then, located_tags, photos
@@ -143,3 +144,31 @@ WITH p AS (
 SELECT photo_id, user_nsid, raw_tag, CAST(position AS INTEGER) AS position FROM e
 WHERE regexp_matches(raw_tag, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
 """
+
+
+def tag_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(tag, preferred, n) for tags that differ from another only in case or
+    spaces: ``preferred`` is the most used spelling, ties to the smallest."""
+    counts = all_tags(spark, tables_dir).where("tag != ''").groupBy("tag").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("folded", F.replace(F.lower("tag"), F.lit(" "), F.lit("")))
+    best = counts.groupBy("folded").agg(F.min(F.struct(-F.col("n"), "tag")).alias("best"), F.count(F.lit(1)).alias("k"))
+    return counts.join(best.where("k > 1"), "folded").select("tag", F.col("best.tag").alias("preferred"), "n")
+
+
+def country_top_tag_churn(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """(country, year, tag, change, rank): tags that entered or left a
+    country's k most frequent tags compared with the calendar year before."""
+    taken = taken_parts("date_taken")
+    tags = located_tags(spark, tables_dir, "date_taken").where(taken["valid"]).select("country", taken["year"].alias("year"), "tag")
+    counts = tags.groupBy("country", "year", "tag").agg(F.count(F.lit(1)).alias("n"))
+    top = top_k(counts, ["country", "year"], desc_then("n", "tag"), k).select("country", "year", "tag", "rank")
+    # Each top list stands for its own year and is the one to beat in the next.
+    both = top.select("country", "tag", F.inline(F.array(
+        F.struct("year", F.col("rank").alias("now"), F.lit(None).cast("int").alias("before")),
+        F.struct((F.col("year") + 1).alias("year"), F.lit(None).cast("int").alias("now"), F.col("rank").alias("before")))))
+    merged = both.groupBy("country", "year", "tag").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    compared = (merged.groupBy("country", "year").agg(F.count("now").alias("a"), F.count("before").alias("b"))
+                      .where("a > 0 AND b > 0").select("country", "year"))
+    return (merged.where("now IS NULL OR before IS NULL").join(compared, ["country", "year"])
+                  .select("country", "year", "tag", F.when(F.col("now").isNotNull(), "entered").otherwise("left").alias("change"),
+                          F.coalesce("now", "before").cast("int").alias("rank")))

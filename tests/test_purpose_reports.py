@@ -56,7 +56,7 @@ def test_tag_embeddings(spark, tables):
 
 
 def test_tag_recommendation_suggests_unused_tags(spark, tables):
-    recs = learned_reports.tag_recommendation(spark, tables, k=3, rank=4).collect()
+    recs = learned_reports.tag_recommendation(spark, tables, k=3).collect()
     photos = spark.read.parquet(f"{tables}/photos.parquet").collect()
     used = {(r.user_nsid, t) for r in photos for t in r.user_tags.split(",")}
     assert recs

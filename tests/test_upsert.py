@@ -5,7 +5,7 @@ import itertools
 import os
 import tempfile
 
-from geotally.operators.upsert import apply_landing, latest_landings, totals
+from geotally.operators.upsert import apply_landings, latest_landings, totals
 
 T = dt.datetime(2014, 1, 1)
 SCHEMA = "batch_id long, kind string, country string, token string, n long, landed_at timestamp"
@@ -25,7 +25,6 @@ def test_apply_landing_any_order(spark):
     assert want == [("AA", "x", 4, 1), ("AA", "y", 7, 1), ("BB", "", 5, 1)]
     for order in itertools.permutations(range(3)):
         store = os.path.join(tempfile.mkdtemp(prefix="geotally-store-"), "store")
-        for i in list(order) + [order[0]]:          # the first landing applied twice
-            apply_landing(spark, store, landings[i])
-        got = sorted(tuple(r) for r in totals(latest_landings(spark.read.parquet(store)), ["country", "token"]).collect())
+        deliveries = [landings[i] for i in [*order, order[0]]]          # the first landing applied twice
+        got = sorted(tuple(r) for r in apply_landings(spark, store, deliveries, ["country", "token"]).collect())
         assert got == want, order
