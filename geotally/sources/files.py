@@ -40,7 +40,9 @@ def distinct_files(files: DataFrame) -> DataFrame:
     again are moved; all others stay in the task that read them.  The digests
     of repeated files are broadcast, 64 bytes each, up to
     :data:`BROADCAST_REPEATS` of them."""
-    digest = F.sha2(F.to_json(F.struct(*FILE_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    # A null is told from any text by a lone U+0001.
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0001")) for c in FILE_COLUMNS]
+    digest = F.sha2(F.concat_ws("\u0000", *parts), 256)
     ensure_checkpoint_dir(files.sparkSession)
     keyed = spread(files.select(*FILE_COLUMNS)).withColumn("_digest", digest)
     repeated = keyed.groupBy("_digest").count().where("count > 1").select("_digest").checkpoint()
