@@ -42,17 +42,18 @@ def _cube(lat: Column, lon: Column, side: float) -> list[Column]:
 
 def within_radius(points: DataFrame, targets: DataFrame, radius_km: float,
                   lat: str = "lat", lon: str = "lon", t_id: str = "landmark_id",
-                  t_lat: str = "t_lat", t_lon: str = "t_lon") -> DataFrame:
-    """Every (point row, target) at great-circle distance <= ``radius_km``:
-    the point's columns plus ``t_id`` and ``distance_km``.  Both sides must
-    hold valid points only."""
+                  t_lat: str = "t_lat", t_lon: str = "t_lon", same: tuple[str, ...] = ()) -> DataFrame:
+    """Every (point row, target) at great-circle distance <= ``radius_km``
+    that agrees in the columns ``same``: the point's columns plus ``t_id`` and
+    ``distance_km``.  Both sides must hold valid points only."""
     side = _cube_side(radius_km)
     cx, cy, cz = _cube(F.col(t_lat), F.col(t_lon), side)
     shifts = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                        for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
-    copies = (targets.select(t_id, t_lat, t_lon, cx.alias("_x"), cy.alias("_y"), cz.alias("_z"))
-                     .select(t_id, t_lat, t_lon, F.explode(shifts).alias("_s"), "_x", "_y", "_z")
-                     .select(t_id, t_lat, t_lon, (F.col("_x") + F.col("_s.a")).alias("_cx"),
+    own = [*same, t_id, t_lat, t_lon]
+    copies = (targets.select(*own, cx.alias("_x"), cy.alias("_y"), cz.alias("_z"))
+                     .select(*own, F.explode(shifts).alias("_s"), "_x", "_y", "_z")
+                     .select(*own, (F.col("_x") + F.col("_s.a")).alias("_cx"),
                              (F.col("_y") + F.col("_s.b")).alias("_cy"),
                              (F.col("_z") + F.col("_s.c")).alias("_cz")))
     n = targets.count() * 27
@@ -60,7 +61,7 @@ def within_radius(points: DataFrame, targets: DataFrame, radius_km: float,
         copies = F.broadcast(copies)
     px, py, pz = _cube(F.col(lat), F.col(lon), side)
     keyed = points.withColumns({"_cx": px, "_cy": py, "_cz": pz})
-    joined = keyed.join(copies, ["_cx", "_cy", "_cz"])
+    joined = keyed.join(copies, [*same, "_cx", "_cy", "_cz"])
     dist = haversine_km(F.col(lat), F.col(lon), F.col(t_lat), F.col(t_lon))
     return (joined.withColumn("distance_km", dist).where(F.col("distance_km") <= radius_km)
                   .select(*points.columns, t_id, "distance_km"))

@@ -111,6 +111,24 @@ def nearest_landmark(spark: SparkSession, tables_dir: str, radius_km: float = 1.
     return best.select("photo_id", "latitude", "longitude", "landmark_id", "distance_km")
 
 
+def landmark_name_duplicates(spark: SparkSession, tables_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """Landmarks entered more than once: the same name, whatever its case and
+    outer spaces, within ``radius_km``.  Each comes with the number of its
+    duplicates and the smallest landmark_id among itself and them."""
+    entries = read_table(spark, tables_dir, "landmark_candidates").select(
+        "landmark_id", "name", F.lower(F.trim("name")).alias("same_name"), F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon")).where(valid_point("lat", "lon"))
+    # Entries at one point count together, so a place entered very often is compared once.
+    places = entries.groupBy("same_name", "lat", "lon").agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.min("landmark_id").alias("first_id")).alias("entered"))
+    near = within_radius(places.drop("entered"), places.withColumnsRenamed({"lat": "t_lat", "lon": "t_lon"}),
+                         radius_km, t_id="entered", same=("same_name",))
+    around = near.groupBy("same_name", "lat", "lon").agg(
+        (F.sum("entered.n") - 1).alias("n_duplicates"), F.min("entered.first_id").alias("first_id"))
+    return (entries.join(around.where("n_duplicates > 0"), ["same_name", "lat", "lon"])
+                   .select("landmark_id", "name", "n_duplicates", "first_id"))
+
+
 def landmark_top_tags(spark: SparkSession, tables_dir: str, radius_km: float = 1.0,
                       k: int = 5) -> DataFrame:
     """The k tags carried by the most distinct photos near each landmark."""
@@ -212,6 +230,19 @@ WHERE distance_km <= 1.0
 QUALIFY row_number() OVER (PARTITION BY photo_id, lat, lon ORDER BY distance_km, landmark_id) = 1
 """
 
+LANDMARK_NAME_DUPLICATES_SQL = """
+WITH lm AS (SELECT *, lower(trim(name, ' ')) AS same_name FROM landmark_candidates
+            WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+              AND NOT isnan(latitude) AND NOT isnan(longitude))
+SELECT a.landmark_id, a.name, count(*) AS n_duplicates, least(a.landmark_id, min(b.landmark_id)) AS first_id
+FROM lm a JOIN lm b ON a.same_name = b.same_name AND a.landmark_id <> b.landmark_id
+WHERE 2 * 6371.0088 * asin(sqrt(least(1.0,
+        pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+        + cos(radians(a.latitude)) * cos(radians(b.latitude))
+          * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 1.0
+GROUP BY a.landmark_id, a.name
+"""
+
 LANDMARK_TOP_TAGS_SQL = "WITH " + TYPED_PHOTOS_SQL + r""",
 rows_ AS (SELECT DISTINCT photo_id, user_tags, lat, lon FROM typed
           WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),

@@ -2,8 +2,8 @@
 
 Each job takes the folder of landed tables, an output folder that must not
 exist yet (the write fails otherwise), and its parameters.  It writes its
-text output and returns the exact result as a DataFrame, persisted so that
-the write and the caller share one computation.  Without an output folder a
+text output and returns the exact result as a DataFrame, stored so that the
+write and the caller share one computation.  Without an output folder a
 fresh one is made under the session's checkpoint folder.
 """
 
@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.functions.parse import parse_decimal
 from geotally.operators.geo import assign_country
 from geotally.operators.ingest import classify_lines, job_fields, quarantined, typed_records
 from geotally.operators.photos import tags_of
@@ -20,8 +21,9 @@ from geotally.operators.ranking import top_k
 from geotally.operators.words import explode_words, word_count
 from geotally.plans.common import desc_then
 from geotally.session import scratch_dir
-from geotally.sources.files import file_lines
-from geotally.sources.sinks import write_kv_text, write_ranged_text, write_sharded_text
+from geotally.sources.files import file_lines, split_fields
+from geotally.sources.sinks import (stored, write_kv_text, write_ranged_text, write_sharded_text,
+                                    write_split_text)
 from geotally.sources.tables import read_table
 
 
@@ -37,7 +39,7 @@ def _word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count every token of the corpus files; write one file of
     ``word<TAB>n`` lines ordered by word (UTF-8 byte order)."""
-    counts = _word_counts(spark, input_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = stored(_word_counts(spark, input_dir), "word_counts")
     write_kv_text(counts, ["word", "n"], _out(spark, output_dir, "word_count_job"),
                   order_by=[F.col("word")])
     return counts
@@ -50,8 +52,7 @@ def word_count_sharded_job(spark: SparkSession, input_dir: str, output_dir: str
     counting directly."""
     lines = file_lines(read_table(spark, input_dir, "corpus_files"))
     partials = word_count(explode_words(lines).select("file_name", "word"), keys=("file_name",))
-    counts = partials.groupBy("word").agg(F.sum("n").cast("bigint").alias("n")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    counts = stored(partials.groupBy("word").agg(F.sum("n").cast("bigint").alias("n")), "word_counts")
     write_sharded_text(counts, ["word", "n"], _out(spark, output_dir, "word_count_sharded_job"),
                        key="word", n=n_files)
     return counts
@@ -73,8 +74,8 @@ def top_tags_by_country_job(spark: SparkSession, input_dir: str, output_dir: str
     writes ``country<TAB>tag`` lines ordered by country and rank."""
     counts = photo_file_tags(spark, input_dir).groupBy("country", "tag") \
         .agg(F.count(F.lit(1)).alias("n"))
-    top = top_k(counts, ["country"], desc_then("n", "tag"), k) \
-        .select("country", "tag", "n", "rank").persist(StorageLevel.MEMORY_AND_DISK)
+    top = stored(top_k(counts, ["country"], desc_then("n", "tag"), k)
+                 .select("country", "tag", "n", "rank"), "top_tags")
     write_kv_text(top, ["country", "tag"], _out(spark, output_dir, "top_tags_by_country_job"),
                   order_by=[F.col("country"), F.col("rank")])
     return top
@@ -87,8 +88,8 @@ def top_tags_per_shard_job(spark: SparkSession, input_dir: str, output_dir: str
     lines, each country in one file, each file ordered by country."""
     counts = (photo_file_tags(spark, input_dir).withColumnRenamed("file_name", "shard")
               .groupBy("shard", "country", "tag").agg(F.count(F.lit(1)).alias("n")))
-    top = top_k(counts, ["shard", "country"], desc_then("n", "tag"), k) \
-        .select("shard", "country", "tag", "n", "rank").persist(StorageLevel.MEMORY_AND_DISK)
+    top = stored(top_k(counts, ["shard", "country"], desc_then("n", "tag"), k)
+                 .select("shard", "country", "tag", "n", "rank"), "top_tags")
     write_sharded_text(top, ["country", "tag"], _out(spark, output_dir, "top_tags_per_shard_job"),
                        key="country", n=n_files,
                        order_by=[F.col("country"), F.col("shard"), F.col("rank")])
@@ -110,6 +111,33 @@ def sorted_tag_counts_job(spark: SparkSession, input_dir: str, output_dir: str |
     return stored.select("country", "n", "tag")
 
 
+def photo_country_split_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every non-empty raw photo line, unchanged, into the folder of its
+    country, so that later jobs read only the countries they need.  Lines
+    without a usable point in a country box have a folder of their own.
+    Returns (file_name, line_offset, country, line)."""
+    lines = file_lines(read_table(spark, input_dir, "photo_files"), with_offsets=True).where("line != ''")
+    fields = split_fields("line")
+    placed = assign_country(lines.withColumns({"lon": parse_decimal(F.get(fields, F.lit(10))),
+                                               "lat": parse_decimal(F.get(fields, F.lit(11)))}),
+                            read_table(spark, input_dir, "country_boxes"), lat="lat", lon="lon")
+    split = stored(placed.select("file_name", "line_offset", "country", "line"), "located_lines")
+    write_split_text(split, "line", "country", _out(spark, output_dir, "photo_country_split_job"))
+    return split
+
+
+def corpus_inverted_index_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A search index of the corpus: how often each word occurs in the line at
+    each byte offset of each file.  Writes ``word<TAB>file_name<TAB>line_offset<TAB>n``
+    lines in sorted files of disjoint words."""
+    lines = file_lines(read_table(spark, input_dir, "corpus_files"), with_offsets=True)
+    places = word_count(explode_words(lines, keep_empty=False), keys=("file_name", "line_offset"))
+    index = stored(places.select("word", "file_name", "line_offset", "n"), "inverted_index")
+    write_ranged_text(index, index.columns, _out(spark, output_dir, "corpus_inverted_index_job"), key="word",
+                      order_by=[F.col("word"), F.col("file_name"), F.col("line_offset")])
+    return index
+
+
 def photo_ingest_job(spark: SparkSession, input_dir: str, output_dir: str | None = None
                      ) -> DataFrame:
     """Load the raw photo files into a typed photo table

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.functions.parse import taken_time, upload_day, upload_seconds
+from geotally.functions.parse import taken_parts, taken_time, upload_day, upload_seconds
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.operators.sequences import consecutive_pairs, session_starts
@@ -13,6 +13,16 @@ from geotally.plans.common import (LOCATED_SQL, TYPED_PHOTOS_SQL, TYPED_TAGS_SQL
                                    photos, photos_with_country)
 
 
+def top_countries(located_rows: DataFrame) -> DataFrame:
+    """(user_nsid, top_country): where the user has the most distinct photos,
+    ties to the smaller code."""
+    per_country = (located_rows.select("user_nsid", "country", "photo_id").distinct()
+                               .groupBy("user_nsid", "country").agg(F.count(F.lit(1)).alias("k")))
+    return per_country.groupBy("user_nsid").agg(
+        F.min(F.struct((-F.col("k")).alias("neg"), F.col("country").alias("c"))).alias("_t")) \
+        .select("user_nsid", F.col("_t.c").alias("top_country"))
+
+
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per user over all photo rows."""
     rows = photos_with_country(spark, tables_dir, "user_nsid", "photo_id", "date_uploaded")
@@ -27,12 +37,7 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("country").alias("n_countries"),
         F.timestamp_seconds(F.min("first")).alias("first_upload"),
         F.timestamp_seconds(F.max("last")).alias("last_upload"))
-    per_country = (pre.where(F.col("country").isNotNull())
-                      .select("user_nsid", "country", "photo_id").distinct()
-                      .groupBy("user_nsid", "country").agg(F.count(F.lit(1)).alias("k")))
-    top = per_country.groupBy("user_nsid").agg(
-        F.min(F.struct((-F.col("k")).alias("neg"), F.col("country").alias("c"))).alias("_t")) \
-        .select("user_nsid", F.col("_t.c").alias("top_country"))
+    top = top_countries(pre.where(F.col("country").isNotNull()))
     tags = (tags_of(photos(spark, tables_dir).select("user_nsid", "user_tags"))
             .where(F.col("tag") != "").select("user_nsid", "tag").distinct()
             .groupBy("user_nsid").agg(F.count(F.lit(1)).alias("n_tags")))
@@ -78,6 +83,19 @@ def user_country_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.countDistinct("user_nsid").alias("n_users"))
 
 
+def visitor_days_by_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users from each home country photographing in each country, and the
+    days on which they did.  Home is a user's most photographed country."""
+    loc = located(spark, tables_dir, "user_nsid", "photo_id", "date_taken")
+    taken = taken_parts("date_taken")
+    day = F.when(taken["valid"], F.make_date(taken["year"], taken["month"], taken["day"]))
+    stays = (loc.select("user_nsid", "country", day.alias("day")).where(F.col("day").isNotNull()).distinct()
+                .groupBy("user_nsid", "country").agg(F.count(F.lit(1)).alias("days")))
+    homes = top_countries(loc).withColumnRenamed("top_country", "home_country")
+    return stays.join(homes, "user_nsid").groupBy("country", "home_country").agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("days").alias("n_user_days"))
+
+
 def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users of each first-upload month still uploading N months later."""
     p = photos(spark, tables_dir).select("user_nsid", upload_day("date_uploaded").alias("day"))
@@ -162,3 +180,12 @@ SELECT base.user_nsid, n_rows, n_photos, n_located, n_countries, coalesce(n_tags
        first_upload, last_upload, top_country
 FROM base LEFT JOIN tg USING (user_nsid) LEFT JOIN top USING (user_nsid)
 """
+
+VISITOR_DAYS_BY_HOME_COUNTRY_SQL = "WITH " + LOCATED_SQL + """,
+k AS (SELECT user_nsid, country, count(DISTINCT photo_id) AS n FROM located GROUP BY ALL),
+home AS (SELECT user_nsid, country AS home_country FROM k
+         QUALIFY row_number() OVER (PARTITION BY user_nsid ORDER BY n DESC, country) = 1)
+SELECT country, home_country, count(DISTINCT user_nsid) AS n_users,
+       count(DISTINCT (user_nsid, CAST(taken AS DATE))) AS n_user_days
+FROM located JOIN home USING (user_nsid) WHERE taken IS NOT NULL GROUP BY ALL
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotally.session import scratch_dir
+
 
 def _line(columns: list[str]) -> Column:
     return F.concat_ws("\t", *[F.col(c).cast("string") for c in columns]).alias("value")
@@ -48,3 +50,23 @@ def write_sharded_text(df: DataFrame, columns: list[str], path: str, key: str,
        .sortWithinPartitions(*order)
        .select(_line(columns))
        .write.mode("errorifexists").text(path))
+
+
+def write_split_text(df: DataFrame, column: str, by: str, path: str) -> None:
+    """Write the texts of ``column``, one a line, into a folder ``<by>=<value>``
+    for each value of ``by``; null has a folder of its own.  Fails if ``path``
+    exists.
+
+    Rows are gathered by value so that folders hold few files, and a value with
+    very many rows is spread over several tasks."""
+    (df.select(F.col(column).alias("value"), by).hint("rebalance", by)
+       .write.mode("errorifexists").partitionBy(by).text(path))
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written as Parquet under the shared scratch folder
+    and read back, so that several outputs share one computation and nothing
+    stays in the executors' memory."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,7 +22,7 @@ from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.operators.sequences import session_starts
 from geotally.functions.parse import parse_decimal
-from geotally.sources.files import file_lines, split_fields
+from geotally.sources.files import distinct_files, file_lines, split_fields
 from geotally.streaming.landing import file_stream, read_batches, run_available, write_batch
 
 DAY = 86400
@@ -45,6 +45,15 @@ def _events(batch: DataFrame) -> DataFrame:
                  .where(F.col("event").isNotNull()))
 
 
+def daily_tag_counts(events: DataFrame, boxes: DataFrame) -> DataFrame:
+    """(window_start, country, tag, n) over the events' tags in a country."""
+    located = assign_country(events.where(F.col("user_tags").isNotNull()), boxes,
+                             lat="lat", lon="lon").where(F.col("country").isNotNull())
+    day = F.timestamp_seconds(F.floor(F.col("event") / DAY) * DAY).alias("window_start")
+    return (tags_of(located.select(day, "country", "user_tags"))
+            .groupBy("window_start", "country", "tag").agg(F.count(F.lit(1)).alias("n")))
+
+
 def run_event_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame, out_dir: str,
                      delay_days: int = 7) -> None:
     """Process every landed file group not processed yet, one per batch."""
@@ -58,12 +67,7 @@ def run_event_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame, o
         kept = events if seen is None else events.where(F.col("event") >= F.lit(seen - delay))
         write_batch(events.agg(F.max("event").alias("max_event")), f"{out_dir}/progress", batch_id)
         write_batch(kept.select("user_nsid", "event"), f"{out_dir}/events", batch_id)
-        located = assign_country(kept.where(F.col("user_tags").isNotNull()), boxes,
-                                 lat="lat", lon="lon").where(F.col("country").isNotNull())
-        day = F.timestamp_seconds(F.floor(F.col("event") / DAY) * DAY).alias("window_start")
-        counts = (tags_of(located.select(day, "country", "user_tags"))
-                  .groupBy("window_start", "country", "tag").agg(F.count(F.lit(1)).alias("n")))
-        write_batch(counts, f"{out_dir}/counts", batch_id)
+        write_batch(daily_tag_counts(kept, boxes), f"{out_dir}/counts", batch_id)
         events.unpersist()
 
     run_available(file_stream(spark, landing_glob).writeStream.foreachBatch(sink),
@@ -76,6 +80,19 @@ def windowed_tag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return log.groupBy("window_start", "country", "tag").agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def backfill_late_counts(files: DataFrame, boxes: DataFrame, streamed: DataFrame, table_dir: str) -> DataFrame:
+    """Correct the ``streamed`` daily counts, which miss the lines that arrived
+    behind the watermark: recount all delivered ``files``, write the complete
+    counts to the new folder ``table_dir``, and return the rows that changed as
+    (window_start, country, tag, n_stream, n_full)."""
+    keys = ["window_start", "country", "tag"]
+    daily_tag_counts(_events(distinct_files(files)), boxes).write.parquet(table_dir)
+    full = files.sparkSession.read.parquet(table_dir).withColumnRenamed("n", "n_full")
+    return (full.join(streamed.withColumnRenamed("n", "n_stream"), keys, "left")
+                .select(*keys, F.coalesce("n_stream", F.lit(0)).cast("bigint").alias("n_stream"), "n_full")
+                .where("n_full > n_stream"))
+
+
 def trending_tags(spark: SparkSession, out_dir: str, days: int = 7, k: int = 3) -> DataFrame:
     """For every day D, the k top tags per country over days D-6..D.  Each
     daily count is added to the seven windows that hold it."""

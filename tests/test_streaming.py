@@ -163,3 +163,25 @@ def test_event_stream_matches_python_model(spark):
     got_trend = {(r.window_end, r.country, r.rank): (r.tag, r.n)
                  for r in ev.trending_tags(spark, f"{base}/out").collect()}
     assert got_trend == want_trend
+
+
+def test_backfill_adds_the_late_lines(spark):
+    d = data_dir("odd")
+    boxes = spark.read.parquet(f"{d}/country_boxes.parquet")
+    files = spark.read.parquet(f"{d}/photo_files.parquet")
+    # Made up for the test: a file that arrives last with a photo from long before.
+    line = files.where("content LIKE '%\t%'").first().content.lstrip("\ufeff").splitlines()[0].split("\t")
+    box = boxes.where("country IS NOT NULL").orderBy("country_id").first()
+    line[4], line[8], line[10], line[11] = "86400", "late,late", str(box.centre_lon), str(box.centre_lat)
+    last = files.agg(F.max("arrived_at") + F.expr("INTERVAL 1 DAY")).first()[0]
+    late = spark.createDataFrame([("late.tsv", last, "\t".join(line))], files.schema)
+    base = tempfile.mkdtemp(prefix="geotally-stream-")
+    _land(spark, files.unionByName(late), f"{base}/landing", 0, 10**6)
+    ev.run_event_stream(spark, f"{base}/landing/*/*.parquet", boxes, f"{base}/out")
+    streamed = ev.windowed_tag_counts(spark, f"{base}/out")
+
+    changed = ev.backfill_late_counts(files.unionByName(late), boxes, streamed, f"{base}/full").collect()
+    assert [(r.n_stream, r.n_full) for r in changed if r.tag == "late"] == [(0, 2)]
+    corrected = {(r.window_start, r.country, r.tag): r.n for r in streamed.collect()}
+    corrected |= {(r.window_start, r.country, r.tag): r.n_full for r in changed}
+    assert corrected == {(r.window_start, r.country, r.tag): r.n for r in spark.read.parquet(f"{base}/full").collect()}
