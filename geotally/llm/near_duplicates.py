@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.common import settled
+from geotally.llm.common import free_name, settled
 from geotally.operators.graph import connected_components
 from geotally.tasks import ship_by_value
 
@@ -200,6 +200,17 @@ def close_links(fps: DataFrame, max_bits: int) -> DataFrame:
     return pairs.union(star_links(in_crowds, max_bits)).distinct()
 
 
+def _components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, component) for every distinct ``fp``, where a component is named by
+    one of its fingerprints."""
+    nodes = settled(prints.select("fp").distinct())  # copies are folded before anything is compared
+    links = settled(close_links(nodes, max_bits))
+    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    labels = connected_components(prints.sparkSession, ends, links)
+    return (nodes.join(labels.withColumnRenamed("node", "fp"), "fp", "left")
+                 .select("fp", F.coalesce("component", "fp").alias("component")))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """(key, fingerprint, component_id) for every row of ``docs``.
@@ -209,13 +220,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     component; texts without words are linked like any others.  Rows with a
     null key are kept; a component whose keys are all null has a null id."""
     prints = settled(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("fp")))
-    # Copies are folded before anything is compared.
-    nodes = settled(prints.groupBy("fp").agg(F.min("key").alias("first_key")))
-    links = settled(close_links(nodes.select("fp"), max_bits))
-    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    labels = connected_components(docs.sparkSession, ends, links)
-    grouped = (nodes.join(labels.withColumnRenamed("node", "fp"), "fp", "left")
-                    .withColumn("component", F.coalesce("component", "fp")))
+    first = prints.groupBy("fp").agg(F.min("key").alias("first_key"))
+    grouped = settled(_components(prints, max_bits).join(first, "fp"))
     named = grouped.groupBy("component").agg(F.min("first_key").alias("component_id"))
     by_print = grouped.join(named, "component").select("fp", "component_id")
     return prints.join(by_print, "fp").select(
@@ -224,10 +230,24 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                             shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose key names their component: one document of
-    each group, the one with the smallest key.
-
-    Rows with a null key cannot be told apart and are all kept."""
-    groups = near_duplicate_groups(docs, key, text, shingle_words, max_bits)
-    extra = groups.where(F.col(key) != F.col("component_id")).select(F.col(key)).distinct()
-    return docs.join(extra, key, "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near duplicates: that with the
+    smallest key, null keys last, and among rows of that key with the smallest
+    text hash.  Of rows equal in key and text, one stays.
+
+    So a key that different texts share loses none of them to another's group."""
+    row, stays = free_name(docs, "row"), free_name(docs, "stays")
+    # Inside a struct a null key equals itself.
+    told = docs.withColumn(row, F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"),
+                                         F.xxhash64(text).alias("hash")))
+    prints = settled(told.select(F.col(row).alias("row"), fingerprint(F.col(text), shingle_words).alias("fp")))
+    first = prints.groupBy("fp").agg(F.min("row").alias("row"))
+    kept = _components(prints, max_bits).join(first, "fp").groupBy("component").agg(F.min("row").alias("row"))
+    copies = prints.groupBy("row").agg(F.count(F.lit(1)).alias("n"))
+    rows = settled(kept.join(copies, "row").select(F.col("row").alias(stays), (F.col("n") > 1).alias("repeated")))
+
+    def matching(repeated: bool) -> DataFrame:
+        wanted = rows.where(F.col("repeated") == repeated)
+        return told.join(wanted, F.col(row) == F.col(stays), "left_semi")
+
+    # Only rows that repeat are gathered by their key.
+    return matching(False).unionByName(matching(True).dropDuplicates([row])).select(docs.columns)

@@ -120,6 +120,17 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicate_groups(keyless).where("component_id IS NULL").count() == docs.count()
 
 
+def test_one_row_stays_of_each_group(spark):
+    a, b, c, d = (" ".join(words(300, seed)) for seed in (21, 22, 23, 24))
+    # Repeated rows, a key shared by different texts, and null keys.
+    rows = [(1, a), (1, a), (5, a), (5, b), (5, c), (6, c), (None, c), (None, d), (None, d), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS `row`", "2 AS stays")
+    left = near_duplicates.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == sorted([(1, a), (5, b), (5, c), (0, d), (7, "")])
+    assert near_duplicates.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_automaton_against_all_windows():
     rng = random.Random(5)
     for _ in range(500):
