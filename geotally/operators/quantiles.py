@@ -1,61 +1,47 @@
 """Exact per-group quantiles without gathering a group in one task.
 
-Values are range-partitioned on (group, value), so a large group is split
-by value across many tasks, then sorted within each partition.  A small
-table of per-partition counts gives each partition's first rank within
-every group; the rows at the wanted ranks are picked from the sorted data
-by joining on (partition, local position) keys.  Memory per task
-follows the partition size, never the size of a group.
+Equal values of a group are first counted, so a value that very many rows share
+is one row.  The counted values are range-partitioned on (group, value), which
+splits a large group over many tasks, and each gets the ranks it covers: the
+rows before it in its partition plus those of earlier partitions.  Memory per
+task follows the partition size, never the size of a group.
 """
 
 from __future__ import annotations
 
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id: partition id above bit 33
+from geotally.session import ensure_checkpoint_dir
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, float],
                     partitions: int | None = None) -> DataFrame:
     """(group, n, <name> for each prob): the value at 0-based position
     (n - 1) * p of the group's ascending values, interpolated linearly
-    between the two neighbouring ranks."""
-    spark = df.sparkSession
-    parts = partitions or max(1, spark.sparkContext.defaultParallelism * 2)
-    ordered = (df.select(group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-                 .repartitionByRange(parts, group, "_v").sortWithinPartitions(group, "_v")
-                 .withColumn("_id", F.monotonically_increasing_id())
-                 .withColumn("_pid", F.shiftrightunsigned("_id", _LOCAL_BITS))
-                 .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-                 .drop("_id").persist(StorageLevel.MEMORY_AND_DISK))
-    segments = ordered.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_k"),
-                                                  F.min("_pos").alias("_first"))
-    w = Window.partitionBy(group).orderBy("_pid")
-    segments = (segments.withColumn("_start", F.sum("_k").over(w) - F.col("_k"))
-                        .withColumn("_n", F.sum("_k").over(Window.partitionBy(group))))
-    wanted_ranks = []
-    for name, p in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(p)
-        wanted_ranks += [F.struct(F.lit(name).alias("q"), F.floor(pos).alias("r"), pos.alias("pos")),
-                         F.struct(F.lit(name).alias("q"), F.ceil(pos).alias("r"), pos.alias("pos"))]
-    totals = segments.select(group, "_n").distinct()
-    targets = totals.select(group, "_n", F.explode(F.array(*wanted_ranks)).alias("t")) \
-        .select(group, "_n", "t.q", "t.r", "t.pos").distinct()
-    located = (targets.join(segments.drop("_n"), group)
-                      .where((F.col("r") >= F.col("_start")) & (F.col("r") < F.col("_start") + F.col("_k")))
-                      .select(group, "_n", "q", "r", "pos", "_pid",
-                              (F.col("_first") + F.col("r") - F.col("_start")).alias("_pos")))
-    # A few keys per group: adaptive execution sees their measured size and
-    # broadcasts them when small, without a separate counting job.
-    picked = ordered.select("_pid", "_pos", "_v").join(located, ["_pid", "_pos"])
-    per_q = picked.groupBy(group, "_n", "q").agg(
-        F.min_by("_v", "r").alias("lo"), F.max_by("_v", "r").alias("hi"), F.first("pos").alias("pos"))
-    per_q = per_q.withColumn("val", F.col("lo") + (F.col("hi") - F.col("lo"))
-                             * (F.col("pos") - F.floor("pos")))
-    out = per_q.groupBy(group, F.col("_n").alias("n")).pivot("q", list(probs)).agg(F.first("val"))
-    return out.select(group, "n", *[F.col(name).cast("double").alias(name) for name in probs])
-
-
+    between the two neighbouring ranks.  Null values are left out."""
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = (df.select(group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+                 .groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_k")))
+    # Kept, so that every use sees the same partitions.
+    ordered = (counted.repartitionByRange(*([partitions] if partitions else []), group, "_v")
+                      .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    by_pid = Window.partitionBy(group).orderBy("_pid")
+    segments = (ordered.groupBy(group, "_pid").agg(F.sum("_k").alias("_s"))
+                       .select(group, "_pid", (F.sum("_s").over(by_pid) - F.col("_s")).alias("_before"),
+                               F.sum("_s").over(Window.partitionBy(group)).alias("n")))
+    inside = F.sum("_k").over(Window.partitionBy(group, "_pid").orderBy("_v"))
+    ranked = ordered.withColumn("_end", inside).join(segments, [group, "_pid"]) \
+        .withColumn("_end", F.col("_before") + F.col("_end"))
+
+    def at(rank):
+        covered = (rank >= F.col("_end") - F.col("_k")) & (rank < F.col("_end"))
+        return F.max(F.when(covered, F.col("_v")))
+
+    place = {name: (F.col("n") - 1) * F.lit(p) for name, p in probs.items()}
+    found = ranked.groupBy(group, "n").agg(
+        *[at(F.floor(pos)).alias(f"_lo_{name}") for name, pos in place.items()],
+        *[at(F.ceil(pos)).alias(f"_hi_{name}") for name, pos in place.items()])
+    return found.select(group, "n", *[
+        (F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * (pos - F.floor(pos)))
+        .cast("double").alias(name) for name, pos in place.items()])

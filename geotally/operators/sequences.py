@@ -2,10 +2,9 @@
 whole key's rows in one task.
 
 A window partitioned by user alone sends every row of a bulk uploader to one
-task.  Here each key's timeline is cut into fixed buckets of event time
-(default one day).  The per-row work runs in windows partitioned by
-(key, bucket); only a one-row-per-bucket summary is then ordered per key to
-stitch the buckets together.  Rows with equal times share a bucket.
+task.  Here each key's timeline is cut into pieces.  The per-row work runs in
+windows partitioned by (key, piece); only a one-row-per-piece summary is then
+ordered per key to stitch the pieces together.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotally.session import ensure_checkpoint_dir
+
 DAY_SECONDS = 86400
 
 
@@ -27,9 +28,12 @@ def session_starts(items: DataFrame, key: str, time: str, gap: int,
     (seconds, microseconds).  A session starts with a key's first item and
     with every item more than ``gap`` after the previous item.
 
-    Every step treats items at equal times as peers (RANGE frames over the
-    time), so ties never split or merge a session, whatever their order."""
-    b = items.withColumn("_bucket", _bucket(F.col(time), bucket))
+    The work is done on the distinct times of each key, so that neither ties
+    nor a moment with very many items (a camera's default date) matter; the
+    items then look up the session of their time."""
+    ensure_checkpoint_dir(items.sparkSession)
+    times = items.select(key, time).distinct().checkpoint()
+    b = times.withColumn("_bucket", _bucket(F.col(time), bucket))
     w_in = Window.partitionBy(key, "_bucket").orderBy(time)
     b = b.withColumn("_prev", F.max(time).over(w_in.rangeBetween(Window.unboundedPreceding, -1)))
     gap_start = F.col("_prev").isNotNull() & (F.col(time) - F.col("_prev") > gap)
@@ -48,24 +52,26 @@ def session_starts(items: DataFrame, key: str, time: str, gap: int,
     starts = F.when(F.col("_prev").isNull(), F.col("_opens")).otherwise(gap_start)
     latest = F.max(F.when(starts, F.col(time))).over(
         w_in.rangeBetween(Window.unboundedPreceding, 0))
-    return (joined.withColumn("session_start", F.coalesce(latest, F.col("_carry")))
-                  .drop("_bucket", "_prev", "_opens", "_carry"))
+    sessions = joined.select(key, time, F.coalesce(latest, F.col("_carry")).alias("session_start"))
+    return items.join(sessions, [key, time]).select(*items.columns, "session_start")
 
 
-def consecutive_pairs(items: DataFrame, key: str, seconds: str, order: list[str],
-                      payload: list[str], bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def consecutive_pairs(items: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
     """(key, prev_<p>..., <p>...) for every two consecutive items of a key,
-    ordered by ``seconds`` and then ``order``."""
-    b = items.withColumn("_bucket", _bucket(F.col(seconds), bucket_seconds))
-    sort_cols = [seconds, *order]
-    w_in = Window.partitionBy(key, "_bucket").orderBy(*sort_cols)
+    ordered by ``order``.
+
+    The items are range-partitioned by key and order, so that even one moment
+    of one key can be spread over tasks.  Pairs are made inside each partition,
+    and the last item of a partition meets the first of the key's next one."""
+    ensure_checkpoint_dir(items.sparkSession)
+    b = items.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    w_in = Window.partitionBy(key, "_part").orderBy(*order)
     inner = b.select(key, *[F.lag(p).over(w_in).alias("prev_" + p) for p in payload],
                      *payload, F.row_number().over(w_in).alias("_rn"))
     inner = inner.where(F.col("_rn") > 1).drop("_rn")
-    ordered = F.struct(*[F.col(c) for c in sort_cols], *[F.col(p).alias("_p_" + p) for p in payload])
-    summary = b.groupBy(key, "_bucket").agg(F.min(ordered).alias("_first"),
-                                            F.max(ordered).alias("_last"))
-    w_key = Window.partitionBy(key).orderBy("_bucket")
+    ordered = F.struct(*[F.col(c) for c in order], *[F.col(p).alias("_p_" + p) for p in payload])
+    summary = b.groupBy(key, "_part").agg(F.min(ordered).alias("_first"), F.max(ordered).alias("_last"))
+    w_key = Window.partitionBy(key).orderBy("_part")
     edges = summary.select(key, F.lag("_last").over(w_key).alias("_prev_last"), "_first") \
         .where(F.col("_prev_last").isNotNull())
     across = edges.select(key, *[F.col("_prev_last._p_" + p).alias("prev_" + p) for p in payload],

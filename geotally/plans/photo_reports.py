@@ -87,13 +87,10 @@ def upload_delay_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     percentiles come from a distributed selection over range-partitioned
     delays, so a country with most of the photos is still split across
     tasks."""
-    d = _delays(spark, tables_dir).persist()
-    extremes = d.groupBy("country").agg(F.count(F.lit(1)).alias("n_photos"),
-                                        F.min("delay").alias("min_delay"),
-                                        F.max("delay").alias("max_delay"))
-    qs = exact_quantiles(d, "country", "delay", {"median_delay": 0.5, "p90_delay": 0.9})
-    return extremes.join(qs.drop("n"), "country").select(
-        "country", "n_photos", "min_delay", "median_delay", "p90_delay", "max_delay")
+    found = exact_quantiles(_delays(spark, tables_dir), "country", "delay",
+                            {"min_delay": 0.0, "median_delay": 0.5, "p90_delay": 0.9, "max_delay": 1.0})
+    return found.select("country", F.col("n").alias("n_photos"), F.col("min_delay").cast("bigint"), "median_delay",
+                        "p90_delay", F.col("max_delay").cast("bigint"))
 
 
 def approx_upload_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,10 +73,8 @@ def user_country_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     countries, ordered by taken time, photo_id, country."""
     loc = located(spark, tables_dir, "user_nsid", "photo_id", "date_taken")
     items = (loc.select("user_nsid", taken_time("date_taken").alias("t"), "photo_id", "country")
-                .where(F.col("t").isNotNull()).distinct()
-                .withColumn("s", F.unix_micros("t")))
-    pairs = consecutive_pairs(items, "user_nsid", "s", ["photo_id", "country"], ["country"],
-                              bucket_seconds=86400 * 1_000_000)
+                .where(F.col("t").isNotNull()).distinct())
+    pairs = consecutive_pairs(items, "user_nsid", ["t", "photo_id", "country"], ["country"])
     moves = pairs.where(F.col("prev_country") != F.col("country"))
     return moves.groupBy(F.col("prev_country").alias("from_country"),
                          F.col("country").alias("to_country")).agg(

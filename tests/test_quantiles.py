@@ -11,6 +11,7 @@ def test_exact_quantiles_match_numpy(spark):
     rng = random.Random(7)
     rows = [("hot", rng.randint(-50, 5000)) for _ in range(3000)]          # one dominant group
     rows += [(f"g{i}", rng.randint(0, 100)) for i in range(40) for _ in range(rng.randint(1, 30))]
+    rows += [("hot", 77)] * 4000                                           # one dominant value
     rows += [("single", 42), ("ties", 5), ("ties", 5), ("ties", 5), ("ties", 9)]
     df = spark.createDataFrame(rows, "g string, v long")
     probs = {"p50": 0.5, "p90": 0.9, "p0": 0.0, "p100": 1.0, "p33": 0.33}
