@@ -13,6 +13,7 @@ from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.plans.common import LOCATED_TAGS_SQL, desc_then, located, located_tags, photos
 from geotally.plans.tag_reports import tag_counts_by_country
+from geotally.sources.sinks import stored
 
 
 def tag_pairs_by_country(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -28,7 +29,7 @@ def tag_lift_by_country(spark: SparkSession, tables_dir: str, k: int = 10,
                         min_count: int = 20) -> DataFrame:
     """Tags over-represented in a country: lift = (n(c,t)/N(c)) / (N(t)/N),
     for pairs with n(c,t) >= ``min_count``; the k highest per country."""
-    counts = tag_counts_by_country(spark, tables_dir).persist()
+    counts = stored(tag_counts_by_country(spark, tables_dir), "tag_counts")
     per_country = counts.groupBy("country").agg(F.sum("n").alias("Nc"))
     per_tag = counts.groupBy("tag").agg(F.sum("n").alias("Nt"))
     total = counts.agg(F.sum("n")).first()[0] or 0
