@@ -6,14 +6,18 @@ Before each micro-batch the watermark is the largest event time of all
 earlier batches minus the allowed delay; lines of the batch older than it
 are late and dropped.  This is a per-line rule, stricter than Spark's
 built-in watermark (which drops by window end), so the job keeps the
-largest event time of every batch in a small progress table and applies
-the rule itself.  Each batch writes its progress row, its daily counts and
-its kept events under its batch id, so replays and restarts change nothing.
+largest event time so far in a small progress table and applies the rule
+itself.
+
+Each batch writes the days and sessions it leaves, under its batch id, so
+replays and restarts change nothing.  What lies behind the watermark is final:
+a batch reads back only the days and sessions that the one before left open,
+and never those of the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotally.functions.parse import INTEGER_PATTERN
@@ -23,12 +27,15 @@ from geotally.operators.ranking import top_k
 from geotally.operators.sequences import session_starts
 from geotally.functions.parse import parse_decimal
 from geotally.sources.files import distinct_files, file_lines, split_fields
-from geotally.streaming.landing import file_stream, read_batches, run_available, write_batch
+from geotally.streaming.landing import (current_rows, file_stream, open_rows, read_batches, run_available,
+                                        write_batch, write_state)
 
 DAY = 86400
 PROGRESS_SCHEMA = "max_event bigint"
 COUNTS_SCHEMA = "window_start timestamp, country string, tag string, n bigint"
-EVENTS_SCHEMA = "user_nsid string, event bigint"
+SESSIONS_SCHEMA = "user_nsid string, first bigint, last bigint, n_lines bigint"
+#: A gap of more seconds than this between a user's uploads starts a new session.
+SESSION_GAP = 1800
 
 
 def _events(batch: DataFrame) -> DataFrame:
@@ -54,20 +61,52 @@ def daily_tag_counts(events: DataFrame, boxes: DataFrame) -> DataFrame:
             .groupBy("window_start", "country", "tag").agg(F.count(F.lit(1)).alias("n")))
 
 
+def sessions_of(events: DataFrame) -> DataFrame:
+    """(user_nsid, first, last, n_lines): the sessions of a batch's events."""
+    return (session_starts(events.select("user_nsid", "event"), "user_nsid", "event", SESSION_GAP)
+            .groupBy("user_nsid", F.col("session_start").alias("first"))
+            .agg(F.max("event").alias("last"), F.count(F.lit(1)).alias("n_lines")))
+
+
+def joined_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions of one user that overlap or lie within the gap made into one.
+    A user has at most one session per gap and batch here, however many
+    uploads, so a user's rows stay few."""
+    timeline = Window.partitionBy("user_nsid").orderBy("first", "last")
+    reached = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached.isNull() | (F.col("first") - reached > SESSION_GAP), F.col("first"))
+    return (sessions.withColumn("opens", opens).withColumn("session", F.max("opens").over(timeline))
+                    .groupBy("user_nsid", "session")
+                    .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                         F.sum("n_lines").cast("bigint").alias("n_lines")).drop("session"))
+
+
 def run_event_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame, out_dir: str,
                      delay_days: int = 7) -> None:
     """Process every landed file group not processed yet, one per batch."""
     delay = delay_days * DAY
+    days = ["window_start", "country", "tag"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         events = _events(batch).persist()
-        progress = read_batches(spark_, f"{out_dir}/progress", PROGRESS_SCHEMA)
-        seen = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+        earlier = read_batches(spark_, f"{out_dir}/progress", PROGRESS_SCHEMA, [batch_id - 1]).first()
+        seen = earlier and earlier["max_event"]
         kept = events if seen is None else events.where(F.col("event") >= F.lit(seen - delay))
-        write_batch(events.agg(F.max("event").alias("max_event")), f"{out_dir}/progress", batch_id)
-        write_batch(kept.select("user_nsid", "event"), f"{out_dir}/events", batch_id)
-        write_batch(daily_tag_counts(kept, boxes), f"{out_dir}/counts", batch_id)
+        progress = events.agg(F.greatest(F.max("event"), F.lit(seen).cast("bigint")).alias("max_event"))
+        newest = progress.first()["max_event"]
+        # Later events are not before this; null while there was no event.
+        watermark = F.lit(None if newest is None else newest - delay).cast("bigint")
+
+        counts = daily_tag_counts(kept, boxes).unionByName(
+            open_rows(spark_, f"{out_dir}/counts", COUNTS_SCHEMA, batch_id - 1))
+        write_state(counts.groupBy(*days).agg(F.sum("n").cast("bigint").alias("n")), f"{out_dir}/counts", batch_id,
+                    F.unix_seconds("window_start") + DAY > watermark)
+        sessions = sessions_of(kept).unionByName(
+            open_rows(spark_, f"{out_dir}/sessions", SESSIONS_SCHEMA, batch_id - 1))
+        write_state(joined_sessions(sessions), f"{out_dir}/sessions", batch_id,
+                    F.col("last") + SESSION_GAP >= watermark)
+        write_batch(progress, f"{out_dir}/progress", batch_id)
         events.unpersist()
 
     run_available(file_stream(spark, landing_glob).writeStream.foreachBatch(sink),
@@ -76,8 +115,7 @@ def run_event_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame, o
 
 def windowed_tag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """(window_start, country, tag, n): daily counts of all batches so far."""
-    log = read_batches(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
-    return log.groupBy("window_start", "country", "tag").agg(F.sum("n").cast("bigint").alias("n"))
+    return current_rows(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
 
 
 def backfill_late_counts(files: DataFrame, boxes: DataFrame, streamed: DataFrame, table_dir: str) -> DataFrame:
@@ -105,12 +143,8 @@ def trending_tags(spark: SparkSession, out_dir: str, days: int = 7, k: int = 3)
         .select("window_end", "country", "tag", "n", "rank")
 
 
-def upload_sessions(spark: SparkSession, out_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    """Sessions per user over the kept events: a gap of more than
-    ``gap_seconds`` starts a new one."""
-    events = read_batches(spark, f"{out_dir}/events", EVENTS_SCHEMA).select("user_nsid", "event")
-    sessions = session_starts(events, "user_nsid", "event", gap_seconds)
-    return sessions.groupBy("user_nsid", "session_start").agg(
-        F.max("event").alias("_end"), F.count(F.lit(1)).alias("n_lines")).select(
-        "user_nsid", F.timestamp_seconds("session_start").alias("session_start"),
-        F.timestamp_seconds("_end").alias("session_end"), "n_lines")
+def upload_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(user_nsid, session_start, session_end, n_lines) of all batches so far."""
+    return current_rows(spark, f"{out_dir}/sessions", SESSIONS_SCHEMA).select(
+        "user_nsid", F.timestamp_seconds("first").alias("session_start"),
+        F.timestamp_seconds("last").alias("session_end"), "n_lines")

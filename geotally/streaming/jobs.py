@@ -12,7 +12,10 @@ from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.operators.words import explode_words
 from geotally.sources.files import file_lines
-from geotally.streaming.landing import file_stream, read_batches, run_available, write_batch
+from geotally.streaming.landing import (committed, file_stream, read_batches, read_latest, run_available,
+                                        write_batch, write_changes)
+
+TOP_SCHEMA = "country string, tag string, n bigint, rank int"
 
 
 def photo_ingest_stream(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame:
@@ -34,25 +37,18 @@ def photo_ingest_stream(spark: SparkSession, landing_glob: str, out_dir: str) ->
 
 def word_count_stream(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame:
     """Running word counts over landed corpus files.  Spark's state store
-    keeps the totals; each batch appends the words whose totals changed,
+    keeps the totals; each batch writes the words whose totals changed,
     and the current table is the latest total of every word."""
     files = file_stream(spark, landing_glob)
     words = explode_words(file_lines(files, dedupe=False).select("line")).select("word")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/updates", batch_id)
+        write_changes(batch, f"{out_dir}/totals", batch_id, ["word"])
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink),
                   f"{out_dir}/_checkpoint")
-    return latest_values(spark, f"{out_dir}/updates", ["word"], "n", "word string, n bigint")
-
-
-def latest_values(spark: SparkSession, table_dir: str, keys: list[str], value: str,
-                  schema: str) -> DataFrame:
-    """Per key, the value written by the latest batch."""
-    log = read_batches(spark, table_dir, schema)
-    return log.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+    return read_latest(spark, f"{out_dir}/totals", "word string, n bigint", ["word"])
 
 
 def top_tags_by_country_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame,
@@ -71,20 +67,13 @@ def top_tags_by_country_stream(spark: SparkSession, landing_glob: str, boxes: Da
     top_dir = f"{out_dir}/top"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        prev = read_batches(spark_, top_dir, "country string, tag string, n bigint, rank int")
-        if "batch_id" in prev.columns and prev.limit(1).count():
-            last = prev.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            prev = prev.where(F.col("batch_id") == F.lit(last)) if last is not None else prev.limit(0)
-        merged = (prev.select("country", "tag", "n").unionByName(batch.select("country", "tag", "n"))
-                      .groupBy("country", "tag").agg(F.max("n").alias("n")))
+        before = read_batches(batch.sparkSession, top_dir, TOP_SCHEMA, [batch_id - 1])
+        merged = (before.select("country", "tag", "n").unionByName(batch.select("country", "tag", "n"))
+                        .groupBy("country", "tag").agg(F.max("n").alias("n")))
         ranked = top_k(merged, ["country"], [F.col("n").desc(), F.col("tag").asc()], k)
         write_batch(ranked.select("country", "tag", "n", "rank"), top_dir, batch_id)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink),
                   f"{out_dir}/_checkpoint")
-    top = read_batches(spark, top_dir, "country string, tag string, n bigint, rank int")
-    last = top.agg(F.max("batch_id")).first()[0]
-    return top.where(F.col("batch_id") == F.lit(last)).select("country", "tag", "n", "rank")
-
-
+    last = max(committed(spark, top_dir), default=-1)
+    return read_batches(spark, top_dir, TOP_SCHEMA, [last]).drop("batch_id")

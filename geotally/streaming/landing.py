@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+#: Batches whose changes are kept singly before they are folded into one table.
+FOLD_EVERY = 16
+
 FILE_SCHEMA = StructType([
     StructField("file_name", StringType()),
     StructField("arrived_at", TimestampType()),
@@ -29,31 +33,97 @@ def file_stream(spark: SparkSession, landing_glob: str, files_per_batch: int = 1
     return keyed.dropDuplicates(["file_name", "arrived_at", "_digest"]).drop("_digest")
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+def replay(files: DataFrame, landing_dir: str, since: object = None, until: object = None) -> None:
+    """Land stored delivered-file rows again for :func:`file_stream`: one
+    Parquet file for each arrival time after ``since`` up to ``until``, written
+    one after the other, so that their modification times are in arrival order."""
+    wanted = files
+    if since is not None:
+        wanted = wanted.where(F.col("arrived_at") > F.lit(since))
+    if until is not None:
+        wanted = wanted.where(F.col("arrived_at") <= F.lit(until))
+    times = wanted.select("arrived_at").distinct().orderBy("arrived_at")
+    for arrived_at, in times.toLocalIterator():
+        (files.where(F.col("arrived_at") == F.lit(arrived_at)).coalesce(1)
+              .write.parquet(f"{landing_dir}/{arrived_at:%Y%m%dT%H%M%S.%f}"))
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows into a new attempt folder of partition
     ``batch_id``.  Nothing is overwritten: a batch replayed after a failure
-    writes another attempt, and readers keep one committed attempt per
-    batch (files of an attempt that failed mid-write stay in Spark's hidden
-    temporary folder)."""
+    writes another attempt, and readers keep the first one that was committed."""
     attempt = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(
         f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The rows written by :func:`write_batch`, with ``batch_id``, taking the
-    first committed attempt of every batch; an empty table when nothing was
-    written yet."""
-    try:
-        log = spark.read.option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch_id=*/attempt=*")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema + ", batch_id int")
-        raise
-    log = log.withColumn("attempt", F.col("attempt").cast("string"))
-    first = log.groupBy("batch_id").agg(F.min("attempt").alias("_first"))
-    return (log.join(first, "batch_id").where(F.col("attempt") == F.col("_first"))
-               .drop("attempt", "_first"))
+def committed(spark: SparkSession, table_dir: str, batches: Iterable[int] | None = None) -> dict[int, str]:
+    """The folder of the first committed attempt of each batch, or of each of
+    ``batches``.  Only names are listed: a committed write has a ``_SUCCESS`` file."""
+    which = "*" if batches is None else "{" + ",".join(map(str, batches)) + "}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{table_dir.rstrip('/')}/batch_id={which}/attempt=*/_SUCCESS")
+    marks = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    folders = sorted((str(m.getPath().getParent().toString()) for m in marks or []), reverse=True)
+    return {int(f.rsplit("/", 2)[1].removeprefix("batch_id=")): f for f in folders}
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: str, batches: Iterable[int] | None = None) -> DataFrame:
+    """The rows written by :func:`write_batch`, with ``batch_id``: of all
+    batches, or only of ``batches``, whose folders alone are then read.  An
+    empty table where nothing was written yet."""
+    folders = committed(spark, table_dir, batches)
+    schema = f"{schema}, batch_id int"
+    if not folders:
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).option("basePath", table_dir).parquet(*folders.values())
+    return log.drop("attempt")
+
+
+def write_state(rows: DataFrame, table_dir: str, batch_id: int, is_open: Column) -> None:
+    """Write the state after a batch: rows that later batches may still change
+    (``is_open``) and rows that are final.  The next batch carries on from the
+    open rows alone."""
+    write_batch(rows.withColumn("is_open", F.coalesce(is_open, F.lit(True)).cast("int")), table_dir, batch_id, ("is_open",))
+
+
+def open_rows(spark: SparkSession, table_dir: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that batch ``batch_id`` left open."""
+    state = read_batches(spark, table_dir, f"{schema}, is_open int", [batch_id])
+    return state.where("is_open = 1").drop("batch_id", "is_open")
+
+
+def current_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The whole table after the last batch: every final row, and the rows that
+    the last batch left open."""
+    last = max(committed(spark, table_dir), default=-1)
+    state = read_batches(spark, table_dir, f"{schema}, is_open int")
+    return state.where((F.col("is_open") == 0) | (F.col("batch_id") == last)).drop("batch_id", "is_open")
+
+
+def write_changes(changes: DataFrame, table_dir: str, batch_id: int, keys: list[str]) -> None:
+    """Write the rows whose values a batch changed.  Every :data:`FOLD_EVERY`
+    batches the changes since the last time are folded into one table of the
+    latest row of each of ``keys``, so reading never goes further back."""
+    write_batch(changes, f"{table_dir}/changes", batch_id)
+    if (batch_id + 1) % FOLD_EVERY == 0:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in changes.schema)
+        write_batch(_latest(changes.sparkSession, table_dir, schema, keys, batch_id - FOLD_EVERY),
+                    f"{table_dir}/folded", batch_id)
+
+
+def read_latest(spark: SparkSession, table_dir: str, schema: str, keys: list[str]) -> DataFrame:
+    """The latest row of each of ``keys`` written by :func:`write_changes`."""
+    return _latest(spark, table_dir, schema, keys, max(committed(spark, f"{table_dir}/folded"), default=-1))
+
+
+def _latest(spark: SparkSession, table_dir: str, schema: str, keys: list[str], folded: int) -> DataFrame:
+    """The table folded at batch ``folded`` (-1: none) with the changes of the
+    batches after it, of which there are at most :data:`FOLD_EVERY`."""
+    rows = read_batches(spark, f"{table_dir}/folded", schema, [folded]).unionByName(
+        read_batches(spark, f"{table_dir}/changes", schema, range(folded + 1, folded + 1 + FOLD_EVERY)))
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("last")).select(*keys, "last.*")
 
 
 def run_available(query_builder, checkpoint_dir: str) -> None:

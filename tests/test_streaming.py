@@ -1,7 +1,5 @@
 """Streams over landed files end equal to the batch jobs, across a restart."""
 
-import glob
-import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,26 +8,19 @@ from geotally.plans import jobs
 from geotally.plans.corpus_reports import word_counts
 from geotally.streaming import events as ev
 from geotally.streaming import jobs as sj
+from geotally.streaming import landing
+from geotally.streaming.landing import replay
 from tests.conftest import data_dir, rows_of
 
 
-def _land(spark, files, landing, lo, hi):
-    times = [r[0] for r in files.select("arrived_at").distinct().orderBy("arrived_at").collect()]
-    for i in range(lo, min(hi, len(times))):
-        out = f"{landing}/{i:06d}"
-        files.where(F.col("arrived_at") == F.lit(times[i])).coalesce(1).write.parquet(out)
-        for f in glob.glob(f"{out}/*.parquet"):
-            os.utime(f, (1_000_000_000 + i, 1_000_000_000 + i))
-    return len(times)
-
-
 def _twice(spark, table, run):
     d = data_dir("odd")
     base = tempfile.mkdtemp(prefix="geotally-stream-")
     files = spark.read.parquet(f"{d}/{table}.parquet")
-    n = _land(spark, files, f"{base}/landing", 0, 1)
-    result = run(f"{base}/landing/*/*.parquet", f"{base}/out")
-    _land(spark, files, f"{base}/landing", 1, n)
+    first = files.agg(F.min("arrived_at")).first()[0]
+    replay(files, f"{base}/landing", until=first)
+    run(f"{base}/landing/*/*.parquet", f"{base}/out")
+    replay(files, f"{base}/landing", since=first)
     result = run(f"{base}/landing/*/*.parquet", f"{base}/out")
     return d, base, result
 
@@ -60,7 +51,7 @@ def test_event_stream_restart_changes_nothing(spark):
     _, base, _ = _twice(spark, "photo_files", lambda g, o: ev.run_event_stream(spark, g, boxes, o))
     once = tempfile.mkdtemp(prefix="geotally-stream-")
     files = spark.read.parquet(f"{d}/photo_files.parquet")
-    _land(spark, files, f"{once}/landing", 0, 10**6)
+    replay(files, f"{once}/landing")
     ev.run_event_stream(spark, f"{once}/landing/*/*.parquet", boxes, f"{once}/out")
     for reader in (ev.windowed_tag_counts, ev.trending_tags, ev.upload_sessions):
         assert rows_of(reader(spark, f"{base}/out")) == rows_of(reader(spark, f"{once}/out"))
@@ -176,7 +167,7 @@ def test_backfill_adds_the_late_lines(spark):
     last = files.agg(F.max("arrived_at") + F.expr("INTERVAL 1 DAY")).first()[0]
     late = spark.createDataFrame([("late.tsv", last, "\t".join(line))], files.schema)
     base = tempfile.mkdtemp(prefix="geotally-stream-")
-    _land(spark, files.unionByName(late), f"{base}/landing", 0, 10**6)
+    replay(files.unionByName(late), f"{base}/landing")
     ev.run_event_stream(spark, f"{base}/landing/*/*.parquet", boxes, f"{base}/out")
     streamed = ev.windowed_tag_counts(spark, f"{base}/out")
 
@@ -185,3 +176,26 @@ def test_backfill_adds_the_late_lines(spark):
     corrected = {(r.window_start, r.country, r.tag): r.n for r in streamed.collect()}
     corrected |= {(r.window_start, r.country, r.tag): r.n_full for r in changed}
     assert corrected == {(r.window_start, r.country, r.tag): r.n for r in spark.read.parquet(f"{base}/full").collect()}
+
+
+def test_changes_are_folded_and_replayed_batches_count_once(spark, tmp_path):
+    table, schema = str(tmp_path / "totals"), "word string, n bigint"
+    want = {}
+    for batch_id in range(2 * landing.FOLD_EVERY + 3):
+        changed = [("all", batch_id), (f"w{batch_id}", 1)]
+        want.update(changed)
+        landing.write_changes(spark.createDataFrame(changed, schema), table, batch_id, ["word"])
+    # Made up for the test: the last batch runs again after a failure.
+    landing.write_changes(spark.createDataFrame([("all", -1)], schema), table, batch_id, ["word"])
+    assert {r.word: r.n for r in landing.read_latest(spark, table, schema, ["word"]).collect()} == want
+    assert max(landing.committed(spark, f"{table}/folded")) == 2 * landing.FOLD_EVERY - 1
+
+
+def test_a_batch_carries_on_from_open_rows_only(spark, tmp_path):
+    table, schema = str(tmp_path / "days"), "day int, n int"
+    for batch_id, rows in enumerate([[(1, 5), (2, 1)], [(2, 4), (3, 1)], [(3, 2)]]):
+        landing.write_state(spark.createDataFrame(rows, schema), table, batch_id, F.col("day") > batch_id + 1)
+    assert rows_of(landing.current_rows(spark, table, schema)) == [(1, 5), (2, 4), (3, 2)]
+    assert rows_of(landing.open_rows(spark, table, schema, 1)) == [(3, 1)]
+    assert rows_of(landing.open_rows(spark, table, schema, 2)) == []
+    assert rows_of(landing.open_rows(spark, table, schema, -1)) == []
