@@ -11,6 +11,7 @@ special case and never compares points far apart.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0088
 # Targets are broadcast only up to this many rows (after the 27-fold copy).
 BROADCAST_ROW_LIMIT = 2_000_000
+CUBE = ["_cx", "_cy", "_cz"]
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -40,6 +42,15 @@ def _cube(lat: Column, lon: Column, side: float) -> list[Column]:
     return [F.floor(c / F.lit(side)).cast("long") for c in xyz]
 
 
+def _copied(targets: DataFrame, side: float, t_lat: str, t_lon: str) -> DataFrame:
+    """``targets`` once for its own cube and each of the 26 around it: ``_cx``, ``_cy``, ``_cz``."""
+    near = [F.explode(F.array(*[cube + shift for shift in (-1, 0, 1)])).alias(name)
+            for cube, name in zip(_cube(F.col(t_lat), F.col(t_lon), side), CUBE)]
+    for column in near:  # one generator in each projection
+        targets = targets.select("*", column)
+    return targets
+
+
 def within_radius(points: DataFrame, targets: DataFrame, radius_km: float,
                   lat: str = "lat", lon: str = "lon", t_id: str = "landmark_id",
                   t_lat: str = "t_lat", t_lon: str = "t_lon", same: tuple[str, ...] = ()) -> DataFrame:
@@ -47,21 +58,11 @@ def within_radius(points: DataFrame, targets: DataFrame, radius_km: float,
     that agrees in the columns ``same``: the point's columns plus ``t_id`` and
     ``distance_km``.  Both sides must hold valid points only."""
     side = _cube_side(radius_km)
-    cx, cy, cz = _cube(F.col(t_lat), F.col(t_lon), side)
-    shifts = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                       for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
-    own = [*same, t_id, t_lat, t_lon]
-    copies = (targets.select(*own, cx.alias("_x"), cy.alias("_y"), cz.alias("_z"))
-                     .select(*own, F.explode(shifts).alias("_s"), "_x", "_y", "_z")
-                     .select(*own, (F.col("_x") + F.col("_s.a")).alias("_cx"),
-                             (F.col("_y") + F.col("_s.b")).alias("_cy"),
-                             (F.col("_z") + F.col("_s.c")).alias("_cz")))
-    n = targets.count() * 27
-    if n <= BROADCAST_ROW_LIMIT:
+    copies = _copied(targets.select(*same, t_id, t_lat, t_lon), side, t_lat, t_lon)
+    if targets.count() * 27 <= BROADCAST_ROW_LIMIT:
         copies = F.broadcast(copies)
-    px, py, pz = _cube(F.col(lat), F.col(lon), side)
-    keyed = points.withColumns({"_cx": px, "_cy": py, "_cz": pz})
-    joined = keyed.join(copies, [*same, "_cx", "_cy", "_cz"])
+    keyed = points.withColumns(dict(zip(CUBE, _cube(F.col(lat), F.col(lon), side))))
+    joined = keyed.join(copies, [*same, *CUBE])
     dist = haversine_km(F.col(lat), F.col(lon), F.col(t_lat), F.col(t_lon))
     return (joined.withColumn("distance_km", dist).where(F.col("distance_km") <= radius_km)
                   .select(*points.columns, t_id, "distance_km"))
@@ -78,18 +79,42 @@ def nearest_within(points: DataFrame, targets: DataFrame, radius_km: float, keys
     smaller radius has its nearest target there, since any nearer one is
     inside that radius too; only the rest go on to the next radius.  Where
     points and targets crowd together most points settle in the first step,
-    which compares them with targets in a cube 1/8 as wide."""
-    remaining = points.select(*keys, lat, lon)
+    which compares them with targets in a cube 1/8 as wide.
+
+    Targets that fit a broadcast are looked up where the points are; otherwise
+    the points are joined and grouped again for each radius."""
+    steps = [radius_km * fraction for fraction in (*first_fractions, 1.0)]
+    if targets.count() * 27 <= BROADCAST_ROW_LIMIT:
+        return _nearest_in_place(points.select(*keys, *{lat, lon} - set(keys)), targets, steps, lat, lon,
+                                 t_id, t_lat, t_lon).select(*keys, t_id, "distance_km")
+    remaining = points.select(*keys, *{lat, lon} - set(keys))
     found = []
-    for frac in (*first_fractions, 1.0):
-        near = within_radius(remaining, targets, radius_km * frac, lat=lat, lon=lon, t_id=t_id,
-                             t_lat=t_lat, t_lon=t_lon)
+    for radius in steps:
+        near = within_radius(remaining, targets, radius, lat=lat, lon=lon, t_id=t_id, t_lat=t_lat, t_lon=t_lon)
         best = near.groupBy(*keys).agg(F.min(F.struct("distance_km", t_id)).alias("_b")) \
             .select(*keys, F.col(f"_b.{t_id}").alias(t_id), F.col("_b.distance_km").alias("distance_km"))
         found.append(best)
-        if frac < 1.0:
+        if radius < radius_km:
             remaining = remaining.join(best.select(*keys), keys, "left_anti")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_in_place(points: DataFrame, targets: DataFrame, steps: list[float], lat: str, lon: str,
+                      t_id: str, t_lat: str, t_lon: str) -> DataFrame:
+    """``points`` with their nearest target, by lookups in one broadcast table of cubes for each radius."""
+    found = points.withColumn("_best", F.lit(None).cast("struct<distance_km:double,id:bigint>"))
+    for radius in steps:
+        side = _cube_side(radius)
+        cubes = (_copied(targets.select(t_id, t_lat, t_lon), side, t_lat, t_lon).groupBy(*CUBE)
+                 .agg(F.collect_list(F.struct(F.col(t_id).alias("id"), F.col(t_lat).alias("lat"),
+                                              F.col(t_lon).alias("lon"))).alias("_near")))
+        # A point that has its target looks nothing up: its cube is null.
+        own = {name: F.when(F.col("_best").isNull(), cube)
+               for name, cube in zip(CUBE, _cube(F.col(lat), F.col(lon), side))}
+        nearest = F.array_min(F.transform("_near", lambda t: F.struct(
+            haversine_km(F.col(lat), F.col(lon), t["lat"], t["lon"]).alias("distance_km"), t["id"].alias("id"))))
+        found = (found.withColumns(own).join(F.broadcast(cubes), CUBE, "left").withColumn("_new", nearest)
+                      .withColumn("_best", F.coalesce("_best", F.when(F.col("_new.distance_km") <= radius, F.col("_new"))))
+                      .drop(*CUBE, "_near", "_new"))
+    return found.where("_best IS NOT NULL").select(
+        *points.columns, F.col("_best.id").alias(t_id), F.col("_best.distance_km").alias("distance_km"))

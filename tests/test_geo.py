@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 
 from geotally.operators.geo import assign_country, check_boxes, lookup_country_codes, point_in_box_pairs
 from tests.conftest import data_dir
@@ -111,11 +113,15 @@ def test_boxes_from_csv_round_trip(spark, tmp_path):
     assert got == _brute(POINTS, BOXES)
 
 
-def test_nearest_within_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
+def test_nearest_within_matches_brute_force(spark, monkeypatch, broadcast_rows):
     import random
 
+    from geotally.operators import nearby
     from geotally.operators.nearby import nearest_within
 
+    monkeypatch.setattr(nearby, "BROADCAST_ROW_LIMIT", broadcast_rows)
+
     rng = random.Random(11)
     targets = [(i, 48.0 + rng.uniform(-0.01, 0.01), 2.0 + rng.uniform(-0.01, 0.01)) for i in range(60)]
     targets += [(100, 48.5, 2.5), (101, 48.5, 2.5)]          # an exact tie: the smaller id wins
