@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.session import ensure_checkpoint_dir
+from geotally.sources.sinks import stored
 
 
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -30,22 +31,23 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     has real eigenvalues within [-d, d], for which Chebyshev steps converge in
     about a third of the plain iterations."""
     ensure_checkpoint_dir(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
+    nodes = stored(nodes.select("node").distinct(), "ranks")
     if nodes.limit(1).count() == 0:
         return nodes.withColumn("pagerank", F.lit(0.0))
     edges = edges.where(F.col("w") > 0)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
+    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
+    links = stored(links, "ranks")
 
-    x = nodes.select("node", F.lit(1.0).alias("x"), F.lit(0.0).alias("prev"), F.lit(0.0).alias("gap")).checkpoint()
+    x = nodes.select("node", F.lit(1.0).alias("x"), F.lit(0.0).alias("prev"), F.lit(0.0).alias("gap"))
     weight = 1.0
     for i in range(max_iter):
         offered = (links.join(x.select(F.col("node").alias("src"), "x"), "src")
                         .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("x")).alias("c")))
         plain = F.lit(1.0) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
-        x = (x.join(offered, "node", "left")
-              .select("node", (F.lit(weight) * (plain - F.col("prev")) + F.col("prev")).alias("x"),
-                      F.col("x").alias("prev"), F.abs(plain - F.col("x")).alias("gap")).checkpoint())
+        x = stored(x.join(offered, "node", "left")
+                    .select("node", (F.lit(weight) * (plain - F.col("prev")) + F.col("prev")).alias("x"),
+                            F.col("x").alias("prev"), F.abs(plain - F.col("x")).alias("gap")), "ranks")
         weight = 2 / (2 - damping ** 2) if i == 0 else 1 / (1 - damping ** 2 * weight / 4)
         if (i + 1) % check_every == 0:
             gap, total = x.agg(F.sum("gap"), F.sum("x")).first()
