@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geotally.llm.common import free_name
+from geotally.llm.common import free_name, written
 from geotally.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -30,7 +30,7 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                for c in range(256))
 #: Item words in one automaton, about 100 MB in a task.  More items make more
-#: automata, and each passes over all documents.
+#: automata, and all documents pass one after the other.
 BLOCK_WORDS = 200_000
 
 
@@ -161,10 +161,22 @@ def automata(items: DataFrame, item_key: str, text: str, window: int,
     yield ItemAutomaton(block, window)
 
 
-def _with_matches(docs: DataFrame, text: str, column: str, found: list[ItemAutomaton],
+def _with_matches(docs: DataFrame, text: str, column: str, found: Iterator[ItemAutomaton],
                   cut: bool = False) -> DataFrame:
     """``docs`` with the struct ``column``: n_words, spans, items and, if
-    ``cut``, the text ``left`` without the spans, null where there are none."""
+    ``cut``, the text ``left`` without the spans, null where there are none.
+
+    No task or driver holds more than two automata: where the items make
+    several, the documents are stored after each and read again for the next."""
+    automaton = next(found)
+    while (following := next(found, None)) is not None:
+        docs = written(_matched(docs, text, column, automaton, False), "benchmark-matches")
+        automaton = following
+    return _matched(docs, text, column, automaton, cut)
+
+
+def _matched(docs: DataFrame, text: str, column: str, automaton: ItemAutomaton, cut: bool) -> DataFrame:
+    """``docs`` with the matches of one automaton added to those already in ``column``."""
     spans = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
     kind = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spans", spans),
                          T.StructField("items", T.ArrayType(T.StringType())), T.StructField("left", T.StringType())])
@@ -173,20 +185,19 @@ def _with_matches(docs: DataFrame, text: str, column: str, found: list[ItemAutom
                        ("items", pa.list_(pa.string())), ("left", pa.string())])
 
     @F.arrow_udf(kind)
-    def matched(texts: pa.Array) -> pa.Array:
+    def matched(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         rows = []
-        for value in texts:
-            words = words_of(value.as_py())
-            spans, items = [], set()
-            for automaton in found:
-                more, ids = automaton.scan(words)
-                spans += more
-                items |= {automaton.names[i] for i in ids if automaton.names[i] is not None}
+        for value, known in zip(texts, earlier):
+            words, before = words_of(value.as_py()), known.as_py() or {"spans": [], "items": []}
+            found, ids = automaton.scan(words)
+            spans = [(s["start"], s["end"]) for s in before["spans"]] + found
+            items = {automaton.names[i] for i in ids if automaton.names[i] is not None}.union(before["items"])
             rows.append({"n_words": len(words), "spans": [{"start": a, "end": b} for a, b in spans],
                          "items": sorted(items), "left": cut_words(value.as_py(), spans) if cut and spans else None})
         return pa.array(rows, arrow)
 
-    return docs.withColumn(column, matched.asNondeterministic()(F.col(text)))
+    earlier = F.col(column) if column in docs.columns else F.lit(None).cast(kind)
+    return docs.withColumn(column, matched.asNondeterministic()(F.col(text), earlier))
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
@@ -198,7 +209,7 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     strings, of the items found.  A null or empty text has no words and no
     hits; so has every text if there are no items.  An item without an id
     marks words but is not named."""
-    found = list(automata(items, item_key, item_text, window))
+    found = automata(items, item_key, item_text, window)
     name = free_name(docs, "match")
     matched = _with_matches(docs.select(key, text), text, name, found)
     return matched.select(key, f"{name}.n_words", f"{name}.spans",
@@ -234,7 +245,7 @@ def decontaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_k
                    item_text: str = "text", window: int = 13, max_share: float = 0.05) -> DataFrame:
     """``docs`` without test items: a document with at least ``max_share`` of
     its words inside items is left out, from the others the marked words are cut."""
-    found = list(automata(items, item_key, item_text, window))
+    found = automata(items, item_key, item_text, window)
     name = free_name(docs, "match")
     matched = _with_matches(docs, text, name, found, cut=True)
     hits = covered(F.col(f"{name}.spans"))
