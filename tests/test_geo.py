@@ -4,7 +4,6 @@ import math
 
 import pytest
 
-
 from geotally.operators.geo import assign_country, check_boxes, lookup_country_codes, point_in_box_pairs
 from tests.conftest import data_dir
 
