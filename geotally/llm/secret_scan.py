@@ -104,12 +104,16 @@ def train(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -
     """A forest from described findings with a boolean ``is_secret``; those
     where it is null are not used.
 
-    At most :data:`TRAINING_FINDINGS` of them are used, chosen by hash.  Named
-    digests look like secrets without their names and are learned only with
-    them.  None if the findings aren't of both kinds."""
-    some = (labelled.where("is_secret IS NOT NULL")
-                    .orderBy(F.xxhash64("candidate", "key", "position"), "key", "position").limit(TRAINING_FINDINGS)
-                    .select(F.col("is_secret").cast("double").alias("label"), *FEATURES))
+    At most half of :data:`TRAINING_FINDINGS` are used of each kind, chosen by
+    hash, so that rare secrets are learned however many other findings there
+    are.  Named digests look like secrets without their names and are learned
+    only with them.  None if the findings aren't of both kinds."""
+    secrets, others = (labelled.where(kind)
+                               .orderBy(F.xxhash64("candidate", "key", "position"), "key", "position")
+                               .limit(TRAINING_FINDINGS // 2)
+                               .select(F.col("is_secret").cast("double").alias("label"), *FEATURES)
+                       for kind in ("is_secret", "NOT is_secret"))
+    some = secrets.union(others)
     alone = some.where("digest_name = 0").withColumns({name: F.lit(0.0) for name in AROUND})
     rows = settled(some.union(alone))
     if rows.select("label").distinct().count() < 2:

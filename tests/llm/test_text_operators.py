@@ -190,6 +190,16 @@ def test_secret_scan(spark):
     assert [texts[i] for i in range(62, 65)] == ODD[:3]
 
 
+def test_rare_secrets_are_learned_among_many_other_findings(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "TRAINING_FINDINGS", 200)
+    rng = random.Random(6)
+    keys = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(6)]  # made up
+    plain = [" ".join("".join(rng.choices("abcdefghijklmnop", k=24)) for _ in range(100)) for _ in range(200)]
+    docs = table(spark, *[f'token = "{k}"' for k in keys[:5]], f"it was {keys[5]} then", *plain)
+    found = secret_scan.scan(docs)
+    assert {r.candidate for r in found.where("is_secret").collect()} == set(keys)
+
+
 def test_secret_scan_without_examples(spark):
     docs = table(spark, None, "nothing here")
     assert secret_scan.scan(docs).count() == 0 and secret_scan.redacted(docs).count() == 2
