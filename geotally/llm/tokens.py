@@ -52,9 +52,11 @@ class TextIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(self.json)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        split = json.loads(self.json)["pre_tokenizer"]["pretokenizers"][0]
+        parts = json.loads(self.json)
+        # Texts with an id of their own, which the tokenizer finds before it looks at runs.
+        self.added = [token["content"] for token in parts["added_tokens"]]
+        split = parts["pre_tokenizer"]["pretokenizers"][0]
         self.pieces = regex.compile(split["pattern"]["Regex"]).findall
         self.table = _byte_letters()
         self.runs = _Runs(self._run)
@@ -74,6 +76,9 @@ class TextIds:
         text = text or ""
         if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # white space to Python only
             return self._encode(text)
+        if any(token in text for token in self.added):
+            return b"".join(self._encode(run) if any(token in run for token in self.added) else self.runs[run]
+                            for run in text.split())
         return b"".join(map(self.runs.__getitem__, text.split()))
 
 

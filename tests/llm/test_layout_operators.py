@@ -74,8 +74,7 @@ def test_cached_ids_are_those_of_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 
     plain, cached = Tokenizer.from_str(tokenizer), TextIds(tokenizer)
-    plain.encode_special_tokens = True
-    for text in TEXTS:
+    for text in [*TEXTS, "a doc <|endoftext|> next", "one<|endoftext|>two <|startoftext|><|ENDOFTEXT|> <|endoftext|"]:
         want = plain.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(cached(text), "<u4").tolist() == want, text
 
