@@ -1,14 +1,15 @@
 """Scan for credentials, with a random forest that removes false positives.
 
 A broad pattern finds candidates: long runs of the characters that keys and
-tokens are made of.  Most such runs elsewhere are long words, digests or
-paths.  The forest tells them apart by their length, their character
+tokens are made of, and values of any length and characters that are assigned to
+a credential name or are the password of a URL.  Most long runs elsewhere are
+long words, digests or paths.  The forest tells them apart by their length, their character
 transitions, how much of them dictionary words cover, the path of the text and
 the words around them.  It is trained on labelled findings.
 
 Where nobody has labelled findings yet, :func:`labelled_by_context` makes
-labels from the clearest cases: a quoted literal of letters and digits assigned
-to a credential name is a secret.  Training also sees each finding without its
+labels from the clearest cases: a quoted literal with letters and digits assigned
+to a credential name is a secret, and so is such a password of a URL.  Training also sees each finding without its
 surroundings, so that a secret is recognised where it stands alone.
 
 All steps are DataFrame expressions and MLlib.
@@ -25,11 +26,26 @@ from pyspark.sql import functions as F
 
 from geotally.llm.common import free_name, settled
 
-CANDIDATE = r"[A-Za-z0-9_+/=-]{20,}+"
 CREDENTIAL_NAMES = "token|secret|passw|pwd|api_?key|access_?key|private|credential|auth|bearer"
 DIGEST_NAMES = "sha\\d*|md5|commit|revision|checksum|digest|hash|uuid|etag|integrity"
 SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/"
 
+_NAME = rf"(?i:{CREDENTIAL_NAMES})\w{{0,32}}"
+_ASSIGNED = rf"{_NAME}[\"'`]?[ \t]{{0,3}}[:=]{{1,2}}>?[ \t]{{0,3}}"
+_LONG = "[A-Za-z0-9_+/=-]"
+#: The short look-behinds come first: they spare most places the long ones.
+CANDIDATE = "|".join((
+    # A quoted value of a credential name, up to the same quote.
+    rf"(?<=[\"'`])(?<={_ASSIGNED}[\"'`])(?:" + "|".join(
+        rf"(?<={quote})(?!{quote})[^\r\n]+?(?=(?<!\\){quote})" for quote in "\"'`") + ")",
+    # One without quotes, less the punctuation after it.
+    rf"(?<=[:=>][ \t]{{0,3}})(?![:=>])(?<={_ASSIGNED})[^\s\"'`]*[^\s\"'`.,;:!?)\]}}>]",
+    # The password of a URL.
+    r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/\"'`<>]+(?=@)",
+    # A long run, which ends where a value of a credential name begins.
+    rf"(?<!{_LONG})(?={_LONG}{{20}})(?:[A-Za-z0-9_+/-]++|=(?![A-Za-z0-9_+/-])|(?<!{_NAME})=)++(?<={_LONG}{{20}})",
+))
+
 #: Findings the forest is trained on at most.
 TRAINING_FINDINGS = 20_000
 #: Most frequent words used as the dictionary.
@@ -57,7 +73,8 @@ def findings(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str
     each = F.flatten(F.transform(matches, lambda m: F.transform(
         m["found"], lambda candidate, i: F.struct(
             i.alias("position"), candidate.alias("candidate"),
-            F.right(F.get(m["between"], i), F.lit(48)).alias("before"),
+            F.right(F.concat(F.coalesce(F.get(m["found"], i - 1), F.lit("")), F.get(m["between"], i)),
+                    F.lit(48)).alias("before"),
             F.left(F.get(m["between"], i + 1), F.lit(48)).alias("after")))))
     return (docs.select(F.col(key).alias("key"), F.col(path).cast("string").alias("path"), text)
                 .where(F.col(text).rlike(CANDIDATE))
@@ -73,12 +90,13 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
     words = "|".join(sorted(dictionary, key=lambda w: (-len(w), w)))
     left = F.regexp_replace(F.lower("candidate"), words, "") if words else F.lower("candidate")
     before, path = F.lower("before"), F.lower(F.coalesce("path", F.lit("")))
+    in_url = before.rlike("://[^\\s/:@]*:$") & F.col("after").startswith("@")
     flag = {
         "sample_path": path.rlike(SAMPLE_PATHS),
-        "credential_name": before.rlike(f"({CREDENTIAL_NAMES})\\w*\\W*$"),
+        "credential_name": before.rlike(f"({CREDENTIAL_NAMES})\\w*\\W*$") | in_url,
         "digest_name": before.rlike(f"({DIGEST_NAMES})\\W*$"),
         "assigned": before.rlike("[=:]\\s*[\"'`]?$"),
-        "quoted": before.rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]"),
+        "quoted": before.rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]") | in_url,
     }
     return found.withColumns({
         "length": F.length("candidate").cast("double"),
@@ -93,11 +111,13 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 def labelled_by_context(seen: DataFrame) -> DataFrame:
     """``seen`` (described findings) with ``is_secret`` for the clear cases:
-    true for a quoted literal of letters and digits assigned to a credential
-    name, false for a named digest and for letters or digits alone, else null."""
+    true for a quoted literal with letters and digits assigned to a credential
+    name and for such a password of a URL, false for a named digest and for
+    letters or digits alone that are neither, else null."""
     named = F.col("credential_name") + F.col("assigned") + F.col("quoted") == 3
     mixed = (F.col("digits") > 0) & (F.col("digits") < 1)
-    return seen.withColumn("is_secret", F.when(mixed & named, True).when(~mixed | (F.col("digest_name") == 1), False))
+    return seen.withColumn("is_secret", F.when(mixed & named, True)
+                                         .when((~mixed & ~named) | (F.col("digest_name") == 1), False))
 
 
 def train(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -> PipelineModel | None:

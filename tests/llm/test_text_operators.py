@@ -200,6 +200,23 @@ def test_rare_secrets_are_learned_among_many_other_findings(spark, monkeypatch):
     assert {r.candidate for r in found.where("is_secret").collect()} == set(keys)
 
 
+def test_short_and_punctuated_secrets(spark):
+    texts = {  # all made up
+        'password = "Tr0ub4dor&3x9" # x': 'password = "[secret]" # x',
+        'db_passwd: "kF93hsLq02mzPw"': 'db_passwd: "[secret]"',
+        "postgres://app:9fK2mQ7xL0@db/x": "postgres://app:[secret]@db/x",
+        "{'pwd': 'it\"s 1 long pass, yes', 'n': ''}": "{'pwd': '[secret]', 'n': ''}",
+        "spring_datasource_password='aB3$x'": "spring_datasource_password='[secret]'",
+        "export main_db_password=Tr0ub4dor1xyz&3x9.": "export main_db_password=[secret].",
+        'password = "", user = "me"': 'password = "", user = "me"',
+        "The token: nothing to see": "The token: nothing to see",
+    }
+    noise = ["donaudampfschifffahrtsgesellschaft word", "=" * 70_000, "a=" * 40_000] * 3
+    docs = table(spark, *texts, *noise)
+    got = {r.doc_id: r.text for r in secret_scan.redacted(docs).collect()}
+    assert [got[i] for i in range(len(got))] == [*texts.values(), *noise]
+
+
 def test_secret_scan_without_examples(spark):
     docs = table(spark, None, "nothing here")
     assert secret_scan.scan(docs).count() == 0 and secret_scan.redacted(docs).count() == 2
