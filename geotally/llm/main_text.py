@@ -40,11 +40,23 @@ CLOSES = {"p": "p", "li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td",
 
 CONTENT_ELEMENTS = frozenset(("article", "main"))
 BOILERPLATE_ELEMENTS = frozenset(("head", "nav", "header", "footer", "aside", "form", "menu", "button", "dialog"))
-#: Words in class, id and role attributes that name boilerplate.
-BOILERPLATE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|copyright|disclaimer|disqus|"
-    r"foot(er)?|head(er)?|login|masthead|menu|modal|nav(bar|igation)?|newsletter|notices?|pagination|popup|promo\w*|"
-    r"related|replies|search|share|sharing|side(bar)?|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])")
+#: Boilerplate in class, id and role attributes whose entries are often marked up as articles themselves.
+_ENTRIES = r"ads?|advert[a-z0-9]*|comments?|disqus|promo[a-z0-9]*|related|replies|sponsor[a-z0-9]*"
+#: Boilerplate that an article is no part of: around one, such a name speaks of the page's layout.
+_LAYOUT = (r"banner|breadcrumbs?|consent|contentinfo|cookies?|copyright|disclaimer|foot(?:er)?|head(?:er)?|login|masthead|"
+           r"menu|modal|nav(?:bar|igation)?|newsletter|notices?|pagination|popup|search|share|sharing|side(?:bar)?|signup|"
+           r"skip|social|subscribe|toolbar|widget")
+_BEFORE = "article|blog|bottom|entry|global|google|left|main|mobile|page|post|posts|primary|right|secondary|site|top|user"
+_AFTER = "area|bar|block|body|box|container|content|form|inner|item|items|links?|list|section|text|title|wrap|wrapper"
+
+
+def _whole(names: str) -> re.Pattern[str]:
+    """Whole names, also with known words before and after: ``site-header``, but not ``has-header``."""
+    known = f"{_ENTRIES}|{_LAYOUT}"
+    return re.compile(rf"(?<!\S)(?:(?:{_BEFORE}|{known})[-_]+)*(?:{names})(?:[-_]+(?:{_AFTER}|{known}|\d+))*(?!\S)")
+
+
+ENTRY_NAMES, LAYOUT_NAMES = _whole(_ENTRIES), _whole(_LAYOUT)
 
 #: Fixed costs, as log-odds: for content elements, and against boilerplate.
 CONTENT, BOILERPLATE = 6.0, 12.0
@@ -73,8 +85,8 @@ def blocks_of(page: str | None) -> list[Block]:
     """The text blocks of a page in order.  White space within a block is one
     space, character references are decoded, blocks without text are left out."""
     blocks: list[Block] = []
-    # Open elements: (name, number, in a content element, in a boilerplate element).
-    root = ("", 0, False, False)
+    # Open elements: (name, number, in a content element, in boilerplate, in boilerplate by a layout name).
+    root = ("", 0, False, False, False)
     open_elements = [root]
     depth: Counter[str] = Counter()
     parts: list[str] = []
@@ -85,9 +97,9 @@ def blocks_of(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, parent, content, boilerplate = next(
+            _, parent, content, boilerplate, layout = next(
                 (e for e in reversed(open_elements) if e[0] not in INLINE), root)
-            blocks.append(Block(text, min(linked, len(text)), parent, content, boilerplate))
+            blocks.append(Block(text, min(linked, len(text)), parent, content, boilerplate or layout))
         parts.clear()
         linked = 0
 
@@ -119,11 +131,13 @@ def blocks_of(page: str | None) -> list[Block]:
             if depth[CLOSES.get(name, "")]:
                 close(CLOSES[name])
             elements += 1
-            _, _, content, boilerplate = open_elements[-1]
+            _, _, content, boilerplate, layout = open_elements[-1]
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
-            inside = content or name in CONTENT_ELEMENTS
-            apart = name in BOILERPLATE_ELEMENTS or bool(names and name != "body" and BOILERPLATE_NAMES.search(names))
-            open_elements.append((name, elements, inside, boilerplate or apart))
+            if name == "body":
+                names = ""
+            boilerplate = boilerplate or name in BOILERPLATE_ELEMENTS or bool(names and ENTRY_NAMES.search(names))
+            layout = name not in CONTENT_ELEMENTS and (layout or bool(names and LAYOUT_NAMES.search(names)))
+            open_elements.append((name, elements, content or name in CONTENT_ELEMENTS, boilerplate, layout))
             depth[name] += 1
     add(page[at:])
     end_block()

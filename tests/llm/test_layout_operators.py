@@ -204,6 +204,20 @@ def test_main_text(spark):
     assert main_text.trait_odds(pages.limit(0), "text") == {}
 
 
+def test_names_of_the_layout_do_not_hide_the_article():
+    text = "This is the article, and it has a sentence."
+    for page in (f'<div class="layout has-sidebar"><article><p>{text}</p></article></div>',
+                 f'<div class="site no-sidebar"><main><p>{text}</p></main></div>',
+                 f'<article class="hentry tag-social"><p>{text}</p></article>',
+                 f'<div class="sidebar"><article class="widget"><p>{text}</p><p class="share">Share</p></article></div>'):
+        assert main_text.main_text(page, {}) == text
+    for name in ("ad", "site-header", "comments-list", "menu_2", "x post-comments"):
+        page = f'<article><p>{text}</p><div class="{name}"><p>Other words.</p></div></article>'
+        assert main_text.main_text(page, {}) == text
+    page = f'<article><p>{text}</p></article><div id="comments"><article><p>I agree.</p></article></div>'
+    assert main_text.main_text(page, {}) == text
+
+
 def test_main_text_without_an_article():
     text = " ".join(["A sentence of the story goes on for a while, as they do."] * 4)
     odds = {"length 8": 2.0, "length 3": -1.0, "links 4": -3.0, "links 0": 1.0}
