@@ -6,7 +6,9 @@ all the rules it fails, together with the numbers behind them.  A policy is a
 versioned choice of rules: applying one, comparing two, or asking what
 leaving a rule out would change reads only the ledger, never the texts.
 
-Words are runs of characters other than space and U+0009 to U+000D.
+Words are runs of characters other than space and U+0009 to U+000D.  Capitals and
+small letters are A-Z and a-z; letters beyond them are counted apart, as capitals
+or as others, which are small or of a script without capitals.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ ship_by_value(__name__)
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]+")
 
 
 class Rule(NamedTuple):
@@ -51,14 +54,14 @@ RULES = (
     Rule("word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
     Rule("many_symbols", "10 * n_symbols > n_words"),
     Rule("repeated_lines", "2 * n_dup_lines > n_lines"),
-    Rule("mostly_capitals", "n_capitals > n_small_letters"),
+    Rule("mostly_capitals", "n_capitals + n_other_capitals > n_small_letters + n_other_letters"),
 )
 
 BASE_POLICY = Policy("base", ("few_words", "repeated_words"))
 STANDARD_POLICY = Policy("standard", tuple(r.name for r in RULES))
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-            "n_capitals", "n_small_letters")
+            "n_capitals", "n_small_letters", "n_other_capitals", "n_other_letters")
 
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -75,6 +78,15 @@ def repeated_words(words: list[bytes], window: int = 3) -> int:
     return covered
 
 
+def other_letters(text: str) -> tuple[int, int]:
+    """Capitals, and all other letters, beyond A-Z and a-z."""
+    if text.isascii():
+        return 0, 0
+    found = Counter("".join(_BEYOND_ASCII.findall(text)))
+    capitals = sum(n for c, n in found.items() if c.isupper())
+    return capitals, sum(n for c, n in found.items() if c.isalpha() and not c.isupper())
+
+
 def measure_text(text: str | None) -> tuple[int, ...]:
     """The values of :data:`MEASURES`; null counts as empty."""
     text = text or ""
@@ -85,7 +97,7 @@ def measure_text(text: str | None) -> tuple[int, ...]:
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines), len(lines) - len(set(lines)), repeated_words(words),
             int(np.count_nonzero((letters >= 65) & (letters <= 90))),
-            int(np.count_nonzero((letters >= 97) & (letters <= 122))))
+            int(np.count_nonzero((letters >= 97) & (letters <= 122))), *other_letters(text))
 
 
 def measures(text: Column) -> Column:

@@ -40,7 +40,8 @@ def test_quality_measures():
         assert quality_rules.repeated_words([w.encode() for w in ws]) == brute_repeats(ws)
     got = dict(zip(quality_rules.MEASURES, quality_rules.measure_text("Ab é#\n\nx\x0b%|\nx\x0b%| q")))
     assert got == {"n_words": 6, "word_chars": 12, "n_symbols": 5, "n_lines": 3, "n_dup_lines": 0,
-                   "n_repeat_words": 0, "n_capitals": 1, "n_small_letters": 4}
+                   "n_repeat_words": 0, "n_capitals": 1, "n_small_letters": 4,
+                   "n_other_capitals": 0, "n_other_letters": 1}
 
 
 def test_quality_ledger_policies_and_ablations(spark):
@@ -59,6 +60,13 @@ def test_quality_ledger_policies_and_ablations(spark):
         assert got[rule.name] == (len(failing), sum(b == 1 << i for b in failing))
 
 
+def test_capitals_are_judged_among_the_letters_of_all_scripts(spark):
+    texts = [" ".join(f"{word}{c}" for c in map(chr, range(start, start + 60))) + " DNA"
+             for word, start in (("слово", 0x4E00), ("λέξη", 0x4E00), ("كلمة", 0x4E00), ("漢字", 0x4E00))]
+    docs = table(spark, *texts, texts[0].replace("слово", "СЛОВО"))
+    assert {r.doc_id for r in quality_rules.accepted(docs).collect()} == {0, 1, 2, 3}
+
+
 def test_quality_odd_rows(spark):
     docs = table(spark, *ODD)
     assert quality_rules.rule_ledger(docs).count() == len(ODD)
