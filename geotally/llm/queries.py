@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import (decontaminate, language_id, main_text, near_duplicates, packing, quality_rules,
-                          secret_scan, sharding, url_filter)
+from geotally.llm import (decontaminate, language_id, main_text, merkle, near_duplicates, packing, quality_rules,
+                          secret_scan, sharding, term_search, url_filter)
 from geotally.sources.tables import read_table
 
 SHARDS = 40
@@ -93,3 +93,25 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.judged(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    found = term_search.best_documents(read_table(spark, tables_dir, "documents"),
+                                       read_table(spark, tables_dir, "benchmark"))
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the Merkle manifest of the table, and whether a
+    received copy of it still proves to belong there.  In the copies of every
+    second document, by a hash of its id, all line feeds have been lost."""
+    docs = read_table(spark, tables_dir, "documents")
+    lossy = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(lossy, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    proofs = merkle.manifest(docs, merkle.row_digest(*columns, "text"),
+                             keep={"received": merkle.row_digest(*columns, received)})
+    return (proofs.withColumn("folded_root", merkle.folded(F.col("received"), F.col("path")))
+                  .select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
