@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import (decontaminate, language_id, main_text, merkle, near_duplicates, packing, quality_rules,
-                          secret_scan, sharding, term_search, url_filter)
+from geotally.llm import (decontaminate, language_id, license_scan, main_text, merkle, near_duplicates, packing,
+                          quality_rules, secret_scan, sharding, term_search, url_filter)
 from geotally.sources.tables import read_table
 
 SHARDS = 40
@@ -115,3 +115,21 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (proofs.withColumn("folded_root", merkle.folded(F.col("received"), F.col("path")))
                   .select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
                           "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names: where the fixed phrases stand, and
+    the labels of these and of the signature rules.  ``score`` is how telling
+    the clearest statement is, 0 if there is none."""
+    found = license_scan.scan(read_table(spark, tables_dir, "documents"))
+    places, fixed = F.col("phrases.word"), F.col("phrases.label")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), joined(fixed).alias("base_labels"),
+        joined(F.concat(fixed, "detections.label")).alias("labels"),
+        F.greatest(F.coalesce(F.array_max("detections.score"), F.lit(0.0)),
+                   F.when(F.size(places) > 0, license_scan.NAMED).otherwise(0.0)).alias("score"))
