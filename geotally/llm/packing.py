@@ -27,8 +27,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from geotally.llm.common import free_name, settled, written
+from geotally.llm.common import settled, written
 from geotally.llm.tokens import TextIds
 from geotally.tasks import ship_by_value
 
@@ -37,6 +38,8 @@ ship_by_value(__name__)
 #: A packing: (how many sequences, the lengths in each of them).
 Packing = list[tuple[int, tuple[int, ...]]]
 
+#: Bytes of token ids that a task hands over at a time.
+BATCH_BYTES = 4_000_000
 #: Steps the search may take after its first complete or abandoned packing.
 SEARCH_STEPS = 5_000
 
@@ -224,30 +227,45 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text
     most ``room``: (key, piece, start, length, ids_crc32[, ids]).
 
     A null or empty text gives one piece that holds only ``end_id``."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+
     ids_of = docs.sparkSession.sparkContext.broadcast(TextIds(tokenizer_json))
     end = np.array([end_id], "<u4").tobytes()
-    fields = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-
-    @F.arrow_udf(f"array<struct<{fields.replace(' ', ':').replace(',:', ', ')}>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        offsets, pieces = [0], []
-        for value in texts:
-            ids = ids_of.value(value.as_py()) + end
-            pieces += [ids[at:at + 4 * room] for at in range(0, len(ids), 4 * room)]
-            offsets.append(len(pieces))
-        sizes = np.array([len(p) // 4 for p in pieces], np.int64)
-        number = np.arange(len(pieces)) - np.repeat(offsets[:-1], np.diff(offsets))
-        columns = {"piece": pa.array(number.astype(np.int32)), "start": pa.array(number * room),
-                   "length": pa.array(sizes), "ids_crc32": pa.array([crc32(p) for p in pieces], pa.int64())}
-        if with_ids:
-            columns["ids"] = pa.ListArray.from_arrays(
-                np.concatenate(([0], np.cumsum(sizes))).astype(np.int32),
-                np.frombuffer(b"".join(pieces), "<u4").astype(np.int32))
-        return pa.ListArray.from_arrays(np.array(offsets, np.int32),
-                                        pa.StructArray.from_arrays(list(columns.values()), list(columns)))
-
-    name = free_name(docs, "pieces")
-    return docs.select(key, cut.asNondeterministic()(F.col(text)).alias(name)).select(key, F.inline(name))
+    schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("piece", T.IntegerType()),
+                           *(T.StructField(name, T.LongType()) for name in ("start", "length", "ids_crc32"))]
+                          + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids)
+    arrow = to_arrow_schema(schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple[int, int]] = []  # row in the batch, piece
+            pieces: list[bytes] = []
+            size = 0
+
+            def made() -> pa.RecordBatch:
+                row, number = np.array(rows, np.int64).T
+                sizes = np.array([len(p) // 4 for p in pieces], np.int64)
+                columns = [batch.column(0).take(pa.array(row)), number.astype(np.int32), number * room, sizes,
+                           pa.array(map(crc32, pieces), pa.int64())]
+                if with_ids:
+                    columns.append(pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32),
+                                                            np.frombuffer(b"".join(pieces), "<i4")))
+                return pa.RecordBatch.from_arrays([pa.array(c, f.type) if isinstance(c, np.ndarray) else c.cast(f.type)
+                                                   for c, f in zip(columns, arrow)], schema=arrow)
+
+            for row, value in enumerate(batch.column(1)):
+                ids = ids_of.value(value.as_py()) + end
+                for number, at in enumerate(range(0, len(ids), 4 * room)):
+                    rows.append((row, number))
+                    pieces.append(ids[at:at + 4 * room])
+                size += len(ids)
+                if size > BATCH_BYTES:
+                    yield made()
+                    rows, pieces, size = [], [], 0
+            if rows:
+                yield made()
+
+    return docs.select(key, text).mapInArrow(cut, schema)
 
 
 def ranked(pieces: DataFrame, order: list[str], chunk_rows: int = 250_000) -> DataFrame:
@@ -280,16 +298,14 @@ def packed(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     where = docs.sparkSession.sparkContext.broadcast(places(pack_lengths(counts, room)))
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Only two numbers a row leave the JVM, not the token ids.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         first, sequence, offset = where.value
-        for frame in frames:
-            wanted = (frame["length"].to_numpy(np.int64) << RANK_BITS) + frame["rank"].to_numpy(np.int64)
-            row = np.searchsorted(first, wanted, "right") - 1
-            frame["sequence_id"] = sequence[row] + wanted - first[row]
-            frame["offset"] = offset[row]
-            yield frame.drop(columns="rank")
+        wanted = (length.to_numpy(np.int64) << RANK_BITS) + rank.to_numpy(np.int64)
+        row = np.searchsorted(first, wanted, "right") - 1
+        return pd.DataFrame({"sequence_id": sequence[row] + wanted - first[row], "offset": offset[row]})
 
     numbered = ranked(pieces, [key, "piece", "ids_crc32"])
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.drop("rank").schema)
-    return (numbered.mapInPandas(place, schema + ", sequence_id long, offset long")
-                    .select(*pieces.columns, "sequence_id", "offset"))
+    return (numbered.select(*pieces.columns, place.asNondeterministic()("length", "rank").alias("place"))
+                    .select(*pieces.columns, "place.*"))

@@ -17,8 +17,9 @@ from geotally.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-#: Runs kept per worker, roughly 100 MB.  Later runs are tokenised each time.
-CACHED_RUNS = 300_000
+#: Runs kept per worker, and as many of their pieces (words without the
+#: punctuation around them): roughly 100 MB.  Later ones are tokenised each time.
+CACHED_RUNS = 200_000
 
 #: Characters for which composing and lower-casing work letter by letter.
 _LATIN = regex.compile(r"[\x21-\x7E\xC0-įı-ſ]+")
@@ -60,6 +61,7 @@ class TextIds:
         self.pieces = regex.compile(split["pattern"]["Regex"]).findall
         self.table = _byte_letters()
         self.runs = _Runs(self._run)
+        self.words = _Runs(self._piece)
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -67,8 +69,11 @@ class TextIds:
     def _run(self, run: str) -> bytes:
         if not _LATIN.fullmatch(run):
             return self._encode(run)
-        return array("I", [t.id for piece in self.pieces(run.lower())
-                           for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.table))]).tobytes()
+        return b"".join(map(self.words.__getitem__, self.pieces(run.lower())))
+
+    def _piece(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.table)
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def __call__(self, text: str | None) -> bytes:
         if self.tokenizer is None:
