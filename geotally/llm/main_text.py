@@ -14,50 +14,19 @@ punctuation speak for content is counted on pages that mark their article.
 
 from __future__ import annotations
 
-import html
 import math
-import re
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotally.llm.html_blocks import Block, blocks_of
 from geotally.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-#: Elements whose contents are never text of the page.
-HIDDEN = "script|style|template|noscript|textarea|select|svg|iframe|object"
-#: Elements inside a line of text; all others begin and end blocks.
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: An opening tag of the key ends an open element of the value.
-CLOSES = {"p": "p", "li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
-
-CONTENT_ELEMENTS = frozenset(("article", "main"))
-BOILERPLATE_ELEMENTS = frozenset(("head", "nav", "header", "footer", "aside", "form", "menu", "button", "dialog"))
-#: Boilerplate in class, id and role attributes whose entries are often marked up as articles themselves.
-_ENTRIES = r"ads?|advert[a-z0-9]*|comments?|disqus|promo[a-z0-9]*|related|replies|sponsor[a-z0-9]*"
-#: Boilerplate that an article is no part of: around one, such a name speaks of the page's layout.
-_LAYOUT = (r"banner|breadcrumbs?|consent|contentinfo|cookies?|copyright|disclaimer|foot(?:er)?|head(?:er)?|login|masthead|"
-           r"menu|modal|nav(?:bar|igation)?|newsletter|notices?|pagination|popup|search|share|sharing|side(?:bar)?|signup|"
-           r"skip|social|subscribe|toolbar|widget")
-_BEFORE = "article|blog|bottom|entry|global|google|left|main|mobile|page|post|posts|primary|right|secondary|site|top|user"
-_AFTER = "area|bar|block|body|box|container|content|form|inner|item|items|links?|list|section|text|title|wrap|wrapper"
-
-
-def _whole(names: str) -> re.Pattern[str]:
-    """Whole names, also with known words before and after: ``site-header``, but not ``has-header``."""
-    known = f"{_ENTRIES}|{_LAYOUT}"
-    return re.compile(rf"(?<!\S)(?:(?:{_BEFORE}|{known})[-_]+)*(?:{names})(?:[-_]+(?:{_AFTER}|{known}|\d+))*(?!\S)")
-
-
-ENTRY_NAMES, LAYOUT_NAMES = _whole(_ENTRIES), _whole(_LAYOUT)
-
 #: Fixed costs, as log-odds: for content elements, and against boilerplate.
 CONTENT, BOILERPLATE = 6.0, 12.0
 #: The counted part moves a block by at most this.
@@ -67,81 +36,16 @@ NEIGHBOURS, SIBLINGS = 0.5, 0.5
 #: Pages the counted part is learned from, about; chosen by hash.
 TRAINING_PAGES = 5_000
 
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-
-
-class Block(NamedTuple):
-    text: str
-    linked: int  # characters inside links
-    parent: int  # number of the enclosing element
-    content: bool
-    boilerplate: bool
-
-
-def blocks_of(page: str | None) -> list[Block]:
-    """The text blocks of a page in order.  White space within a block is one
-    space, character references are decoded, blocks without text are left out."""
-    blocks: list[Block] = []
-    # Open elements: (name, number, in a content element, in boilerplate, in boilerplate by a layout name).
-    root = ("", 0, False, False, False)
-    open_elements = [root]
-    depth: Counter[str] = Counter()
-    parts: list[str] = []
-    linked = elements = at = 0
-    page = page or ""
-
-    def end_block() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            _, parent, content, boilerplate, layout = next(
-                (e for e in reversed(open_elements) if e[0] not in INLINE), root)
-            blocks.append(Block(text, min(linked, len(text)), parent, content, boilerplate or layout))
-        parts.clear()
-        linked = 0
-
-    def close(name: str) -> None:
-        while depth[name]:
-            closed = open_elements.pop()[0]
-            depth[closed] -= 1
-            if closed == name:
-                return
-
-    def add(text: str) -> None:
-        nonlocal linked
-        if text:
-            parts.append(text)
-            linked += len(text) if depth["a"] else 0
-
-    for token in _TOKEN.finditer(page):
-        add(page[at:token.start()])
-        at = token.end()
-        ends, name, attributes = token[2], token[3], token[4]
-        if name is None:
-            continue
-        name = name.lower()
-        if name not in INLINE:
-            end_block()
-        if ends:
-            close(name)
-        elif name not in VOID:
-            if depth[CLOSES.get(name, "")]:
-                close(CLOSES[name])
-            elements += 1
-            _, _, content, boilerplate, layout = open_elements[-1]
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
-            if name == "body":
-                names = ""
-            boilerplate = boilerplate or name in BOILERPLATE_ELEMENTS or bool(names and ENTRY_NAMES.search(names))
-            layout = name not in CONTENT_ELEMENTS and (layout or bool(names and LAYOUT_NAMES.search(names)))
-            open_elements.append((name, elements, content or name in CONTENT_ELEMENTS, boilerplate, layout))
-            depth[name] += 1
-    add(page[at:])
-    end_block()
-    return blocks
+#: What is known of each trait before any page is counted: its share of content blocks, and of boilerplate.
+PRIOR = {
+    "length 1": (0.01, 0.05), "length 2": (0.01, 0.07), "length 3": (0.02, 0.16), "length 4": (0.03, 0.20),
+    "length 5": (0.05, 0.20), "length 6": (0.10, 0.14), "length 7": (0.18, 0.09), "length 8": (0.25, 0.05),
+    "length 9": (0.20, 0.02), "length 10": (0.15, 0.02),
+    "links 0": (0.90, 0.35), "links 1": (0.06, 0.05), "links 2": (0.02, 0.05), "links 3": (0.01, 0.05), "links 4": (0.01, 0.50),
+    "sentence True": (0.80, 0.25), "sentence False": (0.20, 0.75),
+}
+#: Blocks of each kind that this knowledge counts as.
+PRIOR_BLOCKS = 20
 
 
 def traits(block: Block) -> tuple[str, ...]:
@@ -153,7 +57,8 @@ def traits(block: Block) -> tuple[str, ...]:
 
 def trait_odds(pages: DataFrame, text: str = "html", sample: int = TRAINING_PAGES) -> dict[str, float]:
     """Log-odds for content of every trait, counted on pages that have an
-    article: blocks inside are content, blocks outside are boilerplate."""
+    article: blocks inside are content, blocks outside are boilerplate.  The
+    fewer such pages there are, the more :data:`PRIOR` decides."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found: Counter[tuple[str, bool]] = Counter()
@@ -172,9 +77,10 @@ def trait_odds(pages: DataFrame, text: str = "html", sample: int = TRAINING_PAGE
     sums = Counter()
     for (_, content), n in seen.items():
         sums[content] += n
-    return {trait: math.log((seen.get((trait, True), 0) + 1) / (sums[True] + 2))
-            - math.log((seen.get((trait, False), 0) + 1) / (sums[False] + 2))
-            for trait in sorted({t for t, _ in seen})} if sums[True] and sums[False] else {}
+    def share(trait: str, content: bool) -> float:
+        return (seen.get((trait, content), 0) + PRIOR_BLOCKS * PRIOR[trait][not content]) / (sums[content] + PRIOR_BLOCKS)
+
+    return {trait: math.log(share(trait, True) / share(trait, False)) for trait in PRIOR}
 
 
 def smallest_cut(odds: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:

@@ -201,7 +201,8 @@ def test_main_text(spark):
     odds = main_text.trait_odds(pages, "text")
     got = [r.t for r in pages.orderBy("doc_id").select(main_text.extracted(F.col("text"), odds).alias("t")).collect()]
     assert got[0] == got[6] == main_text.main_text(PAGE, {}) and got[1:4] == ["", "", ""] and got[5] == ""
-    assert main_text.trait_odds(pages.limit(0), "text") == {}
+    known = main_text.trait_odds(pages.limit(0), "text")
+    assert known["sentence True"] > 0 > known["links 4"] and set(known) == set(odds)
 
 
 def test_names_of_the_layout_do_not_hide_the_article():
