@@ -51,7 +51,9 @@ class Policy(NamedTuple):
 RULES = (
     Rule("few_words", "n_words < 50"),
     Rule("repeated_words", "100 * n_repeat_words > 50 * n_words"),
-    Rule("word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
+    # Scripts that put no spaces between words have long runs in any text.
+    Rule("word_length", "word_chars < 2 * n_words OR "
+                        "(word_chars > 15 * n_words AND n_capitals + n_small_letters >= n_other_letters)"),
     Rule("many_symbols", "10 * n_symbols > n_words"),
     Rule("repeated_lines", "2 * n_dup_lines > n_lines"),
     Rule("mostly_capitals", "n_capitals + n_other_capitals > n_small_letters + n_other_letters"),

@@ -61,8 +61,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule ledger of all documents with the verdict of the standard policy."""
     ledger = quality_rules.rule_ledger(read_table(spark, tables_dir, "documents"))
     base_failed = ~quality_rules.passes(quality_rules.BASE_POLICY, F.col("fail_bits"))
-    return ledger.select("*", base_failed.alias("base_failed"),
-                         quality_rules.passes(quality_rules.STANDARD_POLICY, F.col("fail_bits")).alias("kept"))
+    kept = quality_rules.passes(quality_rules.STANDARD_POLICY, F.col("fail_bits"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return ledger.select(*first, base_failed.alias("base_failed"), kept.alias("kept"),
+                         *(c for c in ledger.columns if c not in first))
+
+
+def quality_rule_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each rule of the standard policy, how many documents fail it and how
+    many would be accepted if it were left out."""
+    ledger = quality_rules.rule_ledger(read_table(spark, tables_dir, "documents"))
+    return quality_rules.ablations(ledger, quality_rules.STANDARD_POLICY)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ All steps are DataFrame expressions and MLlib.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -26,11 +28,15 @@ from pyspark.sql import functions as F
 
 from geotally.llm.common import free_name, settled
 
-CREDENTIAL_NAMES = "token|secret|passw|pwd|api_?key|access_?key|private|credential|auth|bearer"
+#: Whole names, or their last parts: ``db_password`` and ``apiToken2``, but not ``author`` or ``tokenizer``.
+CREDENTIAL_NAMES = ("tokens?|secrets?|passw(?:or)?ds?|passw|passphrase|pwd|api[_-]?keys?|access[_-]?keys?|private[_-]?keys?|"
+                    "credentials?|auth|bearer")
+#: What may follow such a name within a longer one.
+NAME_ENDINGS = "key|id|token|secret|value|string|hash|code|base64|prod|dev|test|live|[0-9]{1,4}"
 DIGEST_NAMES = "sha\\d*|md5|commit|revision|checksum|digest|hash|uuid|etag|integrity"
 SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/"
 
-_NAME = rf"(?i:{CREDENTIAL_NAMES})\w{{0,32}}"
+_NAME = f"(?i:(?:{CREDENTIAL_NAMES}){f'(?:[_-]?(?:{NAME_ENDINGS}))?' * 2})"
 _ASSIGNED = rf"{_NAME}[\"'`]?[ \t]{{0,3}}[:=]{{1,2}}>?[ \t]{{0,3}}"
 _LONG = "[A-Za-z0-9_+/=-]"
 #: The short look-behinds come first: they spare most places the long ones.
@@ -93,7 +99,7 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
     in_url = before.rlike("://[^\\s/:@]*:$") & F.col("after").startswith("@")
     flag = {
         "sample_path": path.rlike(SAMPLE_PATHS),
-        "credential_name": before.rlike(f"({CREDENTIAL_NAMES})\\w*\\W*$") | in_url,
+        "credential_name": before.rlike(rf"{_NAME}\W*$") | in_url,
         "digest_name": before.rlike(f"({DIGEST_NAMES})\\W*$"),
         "assigned": before.rlike("[=:]\\s*[\"'`]?$"),
         "quoted": before.rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]") | in_url,
@@ -143,35 +149,53 @@ def train(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -
     return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
 
 
+class SecretModel(NamedTuple):
+    """What a scan has learned.  Used for later tables, it gives one text the same verdict in all of them."""
+
+    dictionary: list[str]
+    forest: PipelineModel | None
+
+
+def fit(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text",
+        path: str = "source") -> SecretModel:
+    """A model from ``labelled`` findings (the columns of :func:`findings` and a
+    boolean ``is_secret``), or from the clear cases in ``docs``; the dictionary
+    is that of ``docs``."""
+    dictionary = frequent_words(docs, text)
+    if labelled is None:
+        return SecretModel(dictionary, train(labelled_by_context(described(findings(docs, key, text, path), dictionary))))
+    return SecretModel(dictionary, train(described(labelled, dictionary)))
+
+
 def scan(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text",
-         path: str = "source", threshold: float = 0.5) -> DataFrame:
+         path: str = "source", threshold: float = 0.5, model: SecretModel | None = None) -> DataFrame:
     """(key, path, position, candidate, before, after, score, is_secret) for
     every candidate of every text.
 
-    ``labelled`` are findings (the columns of :func:`findings` and a boolean
-    ``is_secret``) to train on; without them labels come from the context.  If
-    all labels are alike there is nothing to learn, and the score is 1 or 0 by
-    that same context.  Null and empty texts have no candidates."""
-    dictionary = frequent_words(docs, text)
+    Without a ``model`` one is fitted first, as by :func:`fit`.  If all labels
+    are alike there is nothing to learn, and the score is 1 or 0 by the context
+    that labels would come from.  Null and empty texts have no candidates."""
+    dictionary = model.dictionary if model else frequent_words(docs, text)
     seen = settled(described(findings(docs, key, text, path), dictionary))
-    model = train(labelled_by_context(seen) if labelled is None else described(labelled, dictionary))
-    if model is None:
+    forest = model.forest if model else train(
+        labelled_by_context(seen) if labelled is None else described(labelled, dictionary))
+    if forest is None:
         scored = labelled_by_context(seen).withColumn("score", F.coalesce("is_secret", F.lit(False)).cast("double"))
     else:
-        scored = model.transform(seen).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
+        scored = forest.transform(seen).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
     return scored.select(F.col("key").alias(key), F.col("path"), "position", "candidate", "before", "after", "score",
                          (F.col("score") >= threshold).alias("is_secret"))
 
 
 def redacted(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source",
-             mask: str = "[secret]") -> DataFrame:
+             mask: str = "[secret]", model: SecretModel | None = None) -> DataFrame:
     """``docs`` with every secret in its texts replaced by ``mask``.
 
     Rows that share a key are matched by their text's hash too; a null key is
     matched like a value.  No row is dropped."""
     name, verdicts = free_name(docs, "id"), free_name(docs, "verdicts")
     told = docs.withColumn(name, F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")))
-    found = scan(told, None, name, text, path).where("is_secret")
+    found = scan(told, None, name, text, path, model=model).where("is_secret")
     # The verdicts of one text: no longer than the text itself.
     by_text = found.groupBy(name).agg(F.collect_set("candidate").alias(verdicts))
     parts = F.array(F.struct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"),
