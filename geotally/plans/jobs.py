@@ -21,10 +21,11 @@ from geotally.operators.ranking import top_k
 from geotally.operators.words import explode_words, word_count
 from geotally.plans.common import desc_then
 from geotally.session import scratch_dir
-from geotally.sources.files import file_lines, split_fields
+from geotally.sources.files import FILE_COLUMNS, file_lines, split_fields
 from geotally.sources.sinks import (stored, write_kv_text, write_ranged_text, write_sharded_text,
                                     write_split_text)
 from geotally.sources.tables import read_table
+from geotally.sources.text_files import read_lines, write_files
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -58,6 +59,16 @@ def word_count_sharded_job(spark: SparkSession, input_dir: str, output_dir: str
     return counts
 
 
+def text_files_from_path(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """(file_name, line_offset, line): the delivered corpus and photo files,
+    written to a folder as files of their own and read from there in pieces."""
+    folder = _out(spark, output_dir, "text_files")
+    corpus, photo = (read_table(spark, input_dir, t).select(*FILE_COLUMNS) for t in ("corpus_files", "photo_files"))
+    names = write_files(corpus.union(photo), folder)
+    lines = read_lines(spark, folder).withColumn("name", F.substring_index("path", "/", -1))
+    return lines.join(names, "name").select("file_name", "line_offset", "line")
+
+
 def photo_file_tags(spark: SparkSession, input_dir: str) -> DataFrame:
     """(file_name, country, tag) per decoded tag occurrence of a raw photo
     line with a usable point inside a country box."""
