@@ -6,13 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.functions.parse import upload_day
 from geotally.operators.ranking import top_k
 from geotally.operators.upsert import apply_landings
-from geotally.plans.common import desc_then, located
+from geotally.plans.common import all_tags, desc_then, located
 from geotally.plans.tag_reports import tag_counts_by_country
 from geotally.session import scratch_dir
+from geotally.sources.sinks import stored
 from geotally.sources.tables import read_table
 
+#: Tags that a summary follows.  With 10,000 an estimate is off by less than 0.03% of all tags.
+SUMMARY_TAGS = 10_000
+
 
 def _totals_upsert(spark: SparkSession, tables_dir: str, kind: str, keys: list[str]) -> DataFrame:
     """The landings of one kind, applied in two deliveries: those up to the
@@ -53,6 +58,27 @@ def approx_top_tags_by_country(spark: SparkSession, tables_dir: str, k: int = 10
         .select("country", "tag", "n_est", "rank")
 
 
+def daily_tag_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, summary): a frequent-items sketch of each upload day's tags.  Its
+    size is limited, however many different tags the day has."""
+    tags = all_tags(spark, tables_dir, "date_uploaded").select(upload_day("date_uploaded").alias("day"), "tag")
+    return (tags.where("day IS NOT NULL").groupBy("day")
+                .agg(F.expr(f"approx_top_k_accumulate(tag, {SUMMARY_TAGS})").alias("summary")))
+
+
+def heavy_tags_from_daily_summaries(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most used tags of each month, from its days' stored summaries
+    alone.  Summaries can be merged in any order, so weeks and years can be
+    answered from them in the same way."""
+    days = stored(daily_tag_summaries(spark, tables_dir), "tag-summaries")
+    months = days.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.expr(f"approx_top_k_combine(summary, {SUMMARY_TAGS})").alias("summary"))
+    # More than k, so that ties at the end are ordered by tag.
+    found = months.select("month", F.inline(F.expr(f"approx_top_k_estimate(summary, {SUMMARY_TAGS // 10})")))
+    estimates = found.select("month", F.col("item").alias("tag"), F.col("count").alias("n_est"))
+    return top_k(estimates, ["month"], desc_then("n_est", "tag"), k).select("month", "tag", "n_est", "rank")
+
+
 def stratified_photo_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
     """Each distinct located (country, photo_id) kept independently with

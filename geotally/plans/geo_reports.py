@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from geotally.functions.parse import parse_decimal, valid_point
 from geotally.operators.geo import assign_country, check_boxes, lookup_country_codes as lookup
-from geotally.operators.geo import point_in_box_pairs as box_pairs
-from geotally.operators.nearby import nearest_within, within_radius
+from geotally.operators.geo import point_in_box_pairs as box_pairs, with_containing
+from geotally.operators.nearby import nearest_k, nearest_within, within_radius
 from geotally.operators.photos import tags_of, with_point
 from geotally.operators.ranking import top_k
 from geotally.plans.common import LOCATED_SQL, TYPED_PHOTOS_SQL, boxes, desc_then, photos
@@ -111,6 +111,30 @@ def nearest_landmark(spark: SparkSession, tables_dir: str, radius_km: float = 1.
     return best.select("photo_id", "latitude", "longitude", "landmark_id", "distance_km")
 
 
+def country_by_nearest_landmarks(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The country of photos that lie in no country box or in several, by a
+    vote of the ``k`` nearest landmarks whose country code is known.  Ties go to
+    the country of the nearer landmark."""
+    p = photos(spark, tables_dir).select("photo_id", parse_decimal("latitude").alias("latitude"),
+                                         parse_decimal("longitude").alias("longitude"))
+    items = p.where(valid_point("latitude", "longitude")).distinct()
+    country_boxes = boxes(spark, tables_dir)
+    open_items = (with_containing(items, country_boxes)
+                  .withColumn("n_boxes", F.coalesce(F.greatest(F.size("containing"), F.lit(0)), F.lit(0)))
+                  .where("n_boxes != 1").drop("containing"))
+    voters = (landmarks(spark, tables_dir).where(valid_point("latitude", "longitude"))
+              .join(country_boxes.select(F.col("country").alias("country_hint")), "country_hint", "left_semi")
+              .select("landmark_id", F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon"), "country_hint"))
+    asked = nearest_k(open_items, voters, k, lat="latitude", lon="longitude", label="country_hint")
+    votes = F.col("nearest.label")
+    winner = F.array_max(F.transform(votes, lambda country, i: F.struct(
+        F.size(F.filter(votes, lambda other: other == country)).alias("n"), (-i).alias("place"), country.alias("country"))))
+    return (asked.withColumn("_won", winner)
+                 .select("photo_id", "latitude", "longitude", F.col("n_boxes").cast("int").alias("n_boxes"),
+                         F.col("_won.country").alias("country"), F.coalesce("_won.n", F.lit(0)).cast("int").alias("n_votes"),
+                         F.array_max("nearest.distance_km").alias("farthest_km")))
+
+
 def landmark_name_duplicates(spark: SparkSession, tables_dir: str, radius_km: float = 1.0) -> DataFrame:
     """Landmarks entered more than once: the same name, whatever its case and
     outer spaces, within ``radius_km``.  Each comes with the number of its

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.functions.parse import parse_decimal
+from geotally.functions.text import decode_form
 from geotally.operators.geo import assign_country
 from geotally.operators.ingest import classify_lines, job_fields, quarantined, typed_records
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.operators.words import explode_words, word_count
 from geotally.plans.common import desc_then
+from geotally.plans.count_reports import tag_totals_upsert
 from geotally.session import scratch_dir
 from geotally.sources.files import FILE_COLUMNS, file_lines, split_fields
 from geotally.sources.sinks import (stored, write_kv_text, write_ranged_text, write_sharded_text,
@@ -92,6 +94,41 @@ def top_tags_by_country_job(spark: SparkSession, input_dir: str, output_dir: str
     return top
 
 
+def merged_top_tags_job(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Each country's ``k`` top tags after newly delivered photo files, from the
+    totals of earlier runs and the counts of each new file; writes
+    ``country<TAB>tag`` lines ordered by country and rank."""
+    earlier = tag_totals_upsert(spark, input_dir).where("country IS NOT NULL") \
+        .select("country", F.col("token").alias("tag"), F.col("n_total").alias("n"), F.lit(0).cast("long").alias("n_new"))
+    per_file = word_count(photo_file_tags(spark, input_dir), "tag", keys=("file_name", "country"))
+    both = earlier.unionByName(per_file.select("country", "tag", "n", F.col("n").alias("n_new")))
+    counts = both.groupBy("country", "tag").agg(F.sum("n").cast("long").alias("n"), F.sum("n_new").cast("long").alias("n_new"))
+    top = stored(top_k(counts, ["country"], desc_then("n", "tag"), k).select("country", "tag", "n", "n_new", "rank"), "merged_tags")
+    write_kv_text(top, ["country", "tag"], _out(spark, output_dir, "merged_top_tags_job"),
+                  order_by=[F.col("country"), F.col("rank")])
+    return top
+
+
+def photo_credits_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The credits that the photos' licences ask for, a row for each version of
+    a photo; writes ``author<TAB>title<TAB>license_name<TAB>license_url<TAB>page_url``
+    lines ordered by author, each author's lines in one file."""
+    def shown(name: str):
+        text = decode_form(name)
+        return F.when(text.rlike("[^ \\t\\r\\n]"), text)
+
+    columns = ["license_name", "license_url", "page_url"]
+    credits = stored(read_table(spark, input_dir, "photos").select(
+        "photo_id", F.coalesce(shown("user_nickname"), "user_nsid").alias("author"), shown("title").alias("title"),
+        *columns).distinct(), "credits")
+    line = F.concat_ws("\t", *(F.regexp_replace(F.coalesce(c, F.lit("")), "[\\t\\r\\n]", " ")
+                               for c in ("author", "title", *columns)))
+    # A range holds all rows of an author, so no author is in two files.
+    (credits.repartitionByRange("author").sortWithinPartitions("author", "photo_id").select(line.alias("value"))
+            .write.mode("errorifexists").text(_out(spark, output_dir, "photo_credits_job")))
+    return credits
+
+
 def top_tags_per_shard_job(spark: SparkSession, input_dir: str, output_dir: str | None = None,
                            k: int = 5, n_files: int = 3) -> DataFrame:
     """Top k tags per country within each input file (the shard), with no

@@ -5,14 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.functions.parse import taken_parts, taken_time, upload_day, upload_seconds
+from geotally.functions.parse import parse_decimal, taken_parts, taken_time, upload_day, upload_seconds, valid_point
+from geotally.operators.as_of import nearest_in_time
+from geotally.operators.geo import assign_country
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.operators.sequences import consecutive_pairs, session_starts
-from geotally.plans.common import (LOCATED_SQL, TYPED_PHOTOS_SQL, TYPED_TAGS_SQL, desc_then, located,
+from geotally.plans.common import (LOCATED_SQL, TYPED_PHOTOS_SQL, TYPED_TAGS_SQL, boxes, desc_then, located,
                                    photos, photos_with_country)
 
 
+def photo_location_from_own_photos(spark: SparkSession, tables_dir: str, largest_gap: int = 86400) -> DataFrame:
+    """Where photos without coordinates were taken, most likely: at the place of
+    the same user's geotagged photo that was taken closest in time, if that is
+    within ``largest_gap`` seconds."""
+    rows = photos(spark, tables_dir).select(
+        "user_nsid", "photo_id", F.unix_seconds(taken_time("date_taken")).alias("taken"),
+        parse_decimal("latitude").alias("source_latitude"), parse_decimal("longitude").alias("source_longitude"))
+    rows = rows.where("taken IS NOT NULL").withColumn("placed", valid_point("source_latitude", "source_longitude"))
+    items = rows.where("NOT placed").select("user_nsid", "photo_id", "taken").distinct()
+    sources = rows.where("placed").withColumnRenamed("photo_id", "source_photo_id")
+    found = nearest_in_time(items, sources, "user_nsid", "taken",
+                            ["source_photo_id", "source_latitude", "source_longitude"], largest_gap)
+    points = found.select("user_nsid", "photo_id", F.timestamp_seconds("taken").alias("taken_at"), "source.source_photo_id",
+                          F.col("source.gap").alias("gap_seconds"), "source.source_latitude", "source.source_longitude")
+    return assign_country(points, boxes(spark, tables_dir), lat="source_latitude", lon="source_longitude").drop("country_id")
+
+
 def top_countries(located_rows: DataFrame) -> DataFrame:
     """(user_nsid, top_country): where the user has the most distinct photos,
     ties to the smaller code."""

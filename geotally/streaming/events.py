@@ -20,12 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotally.functions.parse import INTEGER_PATTERN
+from geotally.functions.parse import parse_decimal, upload_seconds
 from geotally.operators.geo import assign_country
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.operators.sequences import session_starts
-from geotally.functions.parse import parse_decimal
 from geotally.sources.files import distinct_files, file_lines, split_fields
 from geotally.streaming.landing import (current_rows, file_stream, open_rows, read_batches, run_available,
                                         write_batch, write_state)
@@ -44,7 +43,7 @@ def _events(batch: DataFrame) -> DataFrame:
     lines = file_lines(batch, dedupe=False).select(parts.alias("_p"))
     secs = F.col("_p")[4]
     return (lines.where(F.size("_p") >= 5)
-                 .select(F.when(secs.rlike(INTEGER_PATTERN), secs.try_cast("bigint")).alias("event"),
+                 .select(upload_seconds(secs).alias("event"),
                          F.col("_p")[1].alias("user_nsid"),
                          F.when(F.size("_p") >= 12, F.col("_p")[8]).alias("user_tags"),
                          F.when(F.size("_p") >= 12, parse_decimal(F.col("_p")[10])).alias("lon"),
