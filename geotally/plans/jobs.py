@@ -13,10 +13,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.functions.parse import parse_decimal
+from geotally.functions.parse import parse_decimal, valid_point
 from geotally.functions.text import decode_form
 from geotally.operators.geo import assign_country
 from geotally.operators.ingest import classify_lines, job_fields, quarantined, typed_records
+from geotally.operators.photo_map import count_in_boxes, write_map
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.operators.words import explode_words, word_count
@@ -129,6 +130,16 @@ def photo_credits_job(spark: SparkSession, input_dir: str, output_dir: str | Non
     return credits
 
 
+def photo_map_table_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stores all photos with a valid point in a map table, neighbours in the
+    same files, and counts the photos of every country box from it."""
+    folder = _out(spark, output_dir, "photo_map_table_job")
+    photos = read_table(spark, input_dir, "photos")
+    points = photos.withColumns({c: parse_decimal(c) for c in ("latitude", "longitude")})
+    write_map(points.where(valid_point("latitude", "longitude")), folder)
+    return count_in_boxes(spark, folder, read_table(spark, input_dir, "country_boxes"))
+
+
 def top_tags_per_shard_job(spark: SparkSession, input_dir: str, output_dir: str | None = None,
                            k: int = 5, n_files: int = 3) -> DataFrame:
     """Top k tags per country within each input file (the shard), with no
