@@ -8,7 +8,7 @@ that a doubtful block goes with its surroundings.  The cheapest labelling is
 the minimum cut of this graph.
 
 The classifier adds two parts.  What elements and class names mean (menus,
-footers, comments, an article) is stated below.  How length, links and
+footers, comments, an article) is stated in :mod:`html_blocks`.  How length, links and
 punctuation speak for content is counted on pages that mark their article.
 """
 
