@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotally.session import ensure_checkpoint_dir
+
 
 def nearest_in_time(items: DataFrame, sources: DataFrame, key: str, time: str, columns: list[str],
                     largest_gap: int) -> DataFrame:
@@ -21,13 +23,14 @@ def nearest_in_time(items: DataFrame, sources: DataFrame, key: str, time: str, c
     Of equally near rows the earlier one counts, then the one with the smaller
     ``columns``.  Exactly one row comes out for each row of ``items``; those
     with a null key or time have no source."""
+    ensure_checkpoint_dir(items.sparkSession)
     # One row for each time of a key, however many rows share it.
     best = sources.groupBy(key, time).agg(F.min(F.struct(*columns)).alias("_of"))
     times = best.withColumn("_source", F.struct(F.col(time).alias("time"), "_of")).drop("_of").unionByName(
         items.select(key, time).distinct(), allowMissingColumns=True)
     times = (times.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(key, time)
                   .agg(F.max("_source").alias("_source"))
-                  .withColumn("_piece", F.floor(F.col(time) / F.lit(largest_gap))))
+                  .withColumn("_piece", F.floor(F.col(time) / F.lit(largest_gap))).checkpoint())
     piece = Window.partitionBy(key, "_piece")
     near = times.select(key, time, "_piece",
                         F.last("_source", ignorenulls=True).over(piece.orderBy(time)).alias("_before"),

@@ -13,6 +13,7 @@ from geotally.operators.ranking import top_k
 from geotally.operators.sequences import consecutive_pairs, session_starts
 from geotally.plans.common import (LOCATED_SQL, TYPED_PHOTOS_SQL, TYPED_TAGS_SQL, boxes, desc_then, located,
                                    photos, photos_with_country)
+from geotally.sources.sinks import stored
 
 
 def photo_location_from_own_photos(spark: SparkSession, tables_dir: str, largest_gap: int = 86400) -> DataFrame:
@@ -22,7 +23,8 @@ def photo_location_from_own_photos(spark: SparkSession, tables_dir: str, largest
     rows = photos(spark, tables_dir).select(
         "user_nsid", "photo_id", F.unix_seconds(taken_time("date_taken")).alias("taken"),
         parse_decimal("latitude").alias("source_latitude"), parse_decimal("longitude").alias("source_longitude"))
-    rows = rows.where("taken IS NOT NULL").withColumn("placed", valid_point("source_latitude", "source_longitude"))
+    rows = stored(rows.where("taken IS NOT NULL").withColumn("placed", valid_point("source_latitude", "source_longitude")),
+                  "taken-photos")
     items = rows.where("NOT placed").select("user_nsid", "photo_id", "taken").distinct()
     sources = rows.where("placed").withColumnRenamed("photo_id", "source_photo_id")
     found = nearest_in_time(items, sources, "user_nsid", "taken",
