@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.functions.parse import valid_point
+from geotally.operators.communities import communities
 from geotally.operators.cooccurrence import pairwise_dot, tag_pairs, tag_sets
+from geotally.operators.frequent_sets import closed_frequent_sets
 from geotally.operators.graph import connected_components, pagerank
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.plans.common import LOCATED_TAGS_SQL, desc_then, located, located_tags, photos
 from geotally.plans.tag_reports import tag_counts_by_country
 from geotally.sources.sinks import stored
+from geotally.sources.tables import read_table, spread
 
 
 def tag_pairs_by_country(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -87,6 +90,25 @@ def tag_connected_components(spark: SparkSession, tables_dir: str, min_photos: i
     return comp.join(sizes, "component").select(F.col("node").alias("tag"), "component", "component_size")
 
 
+def tag_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics of the hobby photos: groups of tags used together much more than
+    with others, each named by its smallest tag."""
+    rows = spread(read_table(spark, tables_dir, "hobby_photos").select("photo_id", "user_tags"))
+    sets = stored(tag_sets(tags_of(rows), ["photo_id"]), "tag_sets")
+    links = tag_pairs(sets, ["photo_id"]).groupBy(F.col("tag_a").alias("a"), F.col("tag_b").alias("b")) \
+        .agg(F.count(F.lit(1)).alias("w"))
+    found = communities(sets.select(F.explode("tags").alias("node")), links)
+    return found.select(F.col("node").alias("tag"), "community", "community_size")
+
+
+def frequent_tag_sets(spark: SparkSession, tables_dir: str, min_photos: int = 3, one_in: int = 5000) -> DataFrame:
+    """Sets of two or more tags that at least ``min_photos`` photos and one in
+    ``one_in`` of the tagged ones carry together, with the number of them.  Sets
+    that another tag always accompanies are left out: the larger set tells as much."""
+    sets = stored(_photo_tag_sets(spark, tables_dir), "tag_sets")
+    return closed_frequent_sets(sets, max(min_photos, -(-sets.count() // one_in)), "photo_id")
+
+
 def photo_location_clusters(spark: SparkSession, tables_dir: str, cell_deg: float = 0.01,
                             min_photos: int = 5) -> DataFrame:
     """Dense photo hotspots per country, grid-density clustering: a grid
