@@ -55,8 +55,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id"
                         .withColumn("bound", F.col("weight") * F.col("most")), "query_terms")
 
     def matches(some: DataFrame) -> DataFrame:
-        """The score that ``some`` terms give each document with one of them."""
-        return (some.select(query, "word", "weight").join(index, "word").groupBy(query, key)
+        """The score that ``some`` terms give each document with one of them.
+
+        With a document's words in one partition, and terms few enough for Spark
+        to broadcast, its scores are summed there and the sums are not shuffled."""
+        return (index.repartition(key).join(some.select(query, "word", "weight"), "word").groupBy(query, key)
                     .agg(F.sum(F.col("weight") * F.col("impact")).alias("score")))
 
     def completed(part: DataFrame, rest: DataFrame) -> DataFrame:
