@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotally.functions.text import WHITESPACE_CLASS
 from geotally.session import ensure_checkpoint_dir
 from geotally.sources.tables import spread
 
@@ -102,6 +103,19 @@ def scan_text_lines(files: DataFrame) -> DataFrame:
     return file_lines(files, with_offsets=True).select("file_name", "line_offset", "line")
 
 
+def file_words(files: DataFrame) -> DataFrame:
+    """(file_name, at, word): the words of every file in reading order, counted
+    from 0.  Rows under one name follow each other by arrival, then content."""
+    body, _ = _body(F.col("content"))
+    words = F.filter(F.split(body, WHITESPACE_CLASS + "+"), lambda w: w != F.lit(""))
+    earlier = (Window.partitionBy("file_name").orderBy("arrived_at", "content")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    parts = distinct_files(files).withColumn("words", words)
+    parts = parts.withColumn("before", F.coalesce(F.sum(F.size("words")).over(earlier), F.lit(0)))
+    return (parts.select("file_name", "before", F.posexplode("words").alias("i", "word"))
+                 .select("file_name", (F.col("before") + F.col("i")).alias("at"), "word"))
+
+
 def split_fields(line: Column | str) -> Column:
     """Every tab-separated piece of a line, empty trailing pieces kept."""
     line = F.col(line) if isinstance(line, str) else line
