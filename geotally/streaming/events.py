@@ -2,12 +2,13 @@
 tags and upload sessions, with a seven-day watermark.
 
 A line's event time is its upload time (field 4, whole Unix seconds).
-Before each micro-batch the watermark is the largest event time of all
-earlier batches minus the allowed delay; lines of the batch older than it
-are late and dropped.  This is a per-line rule, stricter than Spark's
+For the files of each arrival time the watermark is the largest event time of
+all files that arrived before them, minus the allowed delay; their lines older
+than it are late and dropped.  This is a per-line rule, stricter than Spark's
 built-in watermark (which drops by window end), so the job keeps the
 largest event time so far in a small progress table and applies the rule
-itself.
+itself.  A micro-batch may hold any number of arrival times: which lines are
+late doesn't depend on how the files are cut into batches.
 
 Each batch writes the days and sessions it leaves, under its batch id, so
 replays and restarts change nothing.  What lies behind the watermark is final:
@@ -38,12 +39,12 @@ SESSION_GAP = 1800
 
 
 def _events(batch: DataFrame) -> DataFrame:
-    """Lines with an event time: user, event seconds, tags and point."""
+    """Lines with an event time: arrival, user, event seconds, tags and point."""
     parts = split_fields("line")
-    lines = file_lines(batch, dedupe=False).select(parts.alias("_p"))
+    lines = file_lines(batch, keep=("arrived_at",), dedupe=False).select("arrived_at", parts.alias("_p"))
     secs = F.col("_p")[4]
     return (lines.where(F.size("_p") >= 5)
-                 .select(upload_seconds(secs).alias("event"),
+                 .select("arrived_at", upload_seconds(secs).alias("event"),
                          F.col("_p")[1].alias("user_nsid"),
                          F.when(F.size("_p") >= 12, F.col("_p")[8]).alias("user_tags"),
                          F.when(F.size("_p") >= 12, parse_decimal(F.col("_p")[10])).alias("lon"),
@@ -51,6 +52,18 @@ def _events(batch: DataFrame) -> DataFrame:
                  .where(F.col("event").isNotNull()))
 
 
+def on_time(events: DataFrame, seen: int | None, delay: int) -> DataFrame:
+    """The ``events`` that are not older than the largest event time among all
+    files that arrived earlier, minus ``delay`` seconds.  ``seen`` is the
+    largest event time of earlier batches, null if there was none."""
+    newest = events.groupBy("arrived_at").agg(F.max("event").alias("newest"))
+    # One row for each arrival time, whatever the number of files and lines.
+    earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = newest.select("arrived_at", F.greatest(F.max("newest").over(earlier), F.lit(seen).cast("bigint")).alias("before"))
+    return (events.join(F.broadcast(before), "arrived_at")
+                  .where(F.col("before").isNull() | (F.col("event") >= F.col("before") - delay)).drop("before"))
+
+
 def daily_tag_counts(events: DataFrame, boxes: DataFrame) -> DataFrame:
     """(window_start, country, tag, n) over the events' tags in a country."""
     located = assign_country(events.where(F.col("user_tags").isNotNull()), boxes,
@@ -82,7 +95,7 @@ def joined_sessions(sessions: DataFrame) -> DataFrame:
 
 def run_event_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame, out_dir: str,
                      delay_days: int = 7) -> None:
-    """Process every landed file group not processed yet, one per batch."""
+    """Process every landed file not processed yet, in one batch."""
     delay = delay_days * DAY
     days = ["window_start", "country", "tag"]
 
@@ -91,7 +104,7 @@ def run_event_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame, o
         events = _events(batch).persist()
         earlier = read_batches(spark_, f"{out_dir}/progress", PROGRESS_SCHEMA, [batch_id - 1]).first()
         seen = earlier and earlier["max_event"]
-        kept = events if seen is None else events.where(F.col("event") >= F.lit(seen - delay))
+        kept = on_time(events, seen, delay)
         progress = events.agg(F.greatest(F.max("event"), F.lit(seen).cast("bigint")).alias("max_event"))
         newest = progress.first()["max_event"]
         # Later events are not before this; null while there was no event.

@@ -1,7 +1,10 @@
 """Streams over landed files end equal to the batch jobs, across a restart."""
 
+import datetime as dt
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from geotally.plans import jobs
@@ -60,7 +63,6 @@ def test_event_stream_restart_changes_nothing(spark):
 def _python_event_stream(d):
     """Arrival batches, the seven-day watermark, daily counts and sessions,
     in plain Python."""
-    import datetime as dt
     import re
     from collections import Counter, defaultdict
 
@@ -128,7 +130,6 @@ def _python_event_stream(d):
 
 
 def test_event_stream_matches_python_model(spark):
-    import datetime as dt
     from collections import Counter, defaultdict
 
     d = data_dir("odd")
@@ -199,3 +200,40 @@ def test_a_batch_carries_on_from_open_rows_only(spark, tmp_path):
     assert rows_of(landing.open_rows(spark, table, schema, 1)) == [(3, 1)]
     assert rows_of(landing.open_rows(spark, table, schema, 2)) == []
     assert rows_of(landing.open_rows(spark, table, schema, -1)) == []
+
+
+def _deliveries(spark, table):
+    """Made up for the test: nine deliveries of one file each, a day apart."""
+    start = dt.datetime(2020, 1, 1)
+    def content(i):
+        fields = [""] * 23
+        fields[0], fields[1], fields[4], fields[8], fields[10], fields[11] = str(i), "u", str(1_000_000 * i), "t", "1", "1"
+        return "\t".join(fields) if table == "photo_files" else f"word w{i}"
+    return spark.createDataFrame([(f"f{i}", start + dt.timedelta(days=i), content(i)) for i in range(1, 10)], landing.FILE_SCHEMA)
+
+
+def _boxes(spark):
+    return spark.createDataFrame(
+        [(1, "XX", 0.0, 0.0, 2.0, 2.0, 1.0, 1.0)],
+        "country_id int, country string, min_lat double, min_lon double, max_lat double, max_lon double, centre_lat double, centre_lon double")
+
+
+STREAMS = {
+    "daily_counts": ("photo_files", lambda s, g, o: ev.run_event_stream(s, g, _boxes(s), o) or ev.windowed_tag_counts(s, o), 9),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_many_arrival_times_are_one_batch(spark, tmp_path, name):
+    table, stream, n_rows = STREAMS[name]
+    replay(_deliveries(spark, table), f"{tmp_path}/landing")
+    assert stream(spark, f"{tmp_path}/landing/*/*.parquet", f"{tmp_path}/out").count() == n_rows
+    assert len(list(Path(tmp_path, "out", "_checkpoint", "commits").glob("[0-9]*"))) == 1
+
+
+def test_lines_are_late_by_arrival_not_by_batch(spark):
+    # Made up for the test: arrival day, event time.
+    rows = [(1, 100), (2, 50), (2, 95), (2, 200), (3, 185), (3, 195), (3, None)]
+    events = spark.createDataFrame(rows, "arrived_at int, event long").where("event IS NOT NULL")
+    assert rows_of(ev.on_time(events, None, 10)) == [(1, 100), (2, 200), (2, 95), (3, 195)]
+    assert rows_of(ev.on_time(events, 208, 10)) == [(2, 200)]
