@@ -220,6 +220,7 @@ def _boxes(spark):
 
 STREAMS = {
     "daily_counts": ("photo_files", lambda s, g, o: ev.run_event_stream(s, g, _boxes(s), o) or ev.windowed_tag_counts(s, o), 9),
+    "trending": ("photo_files", lambda s, g, o: ev.run_event_stream(s, g, _boxes(s), o) or ev.trending_tags(s, o), 63),
 }
 
 
