@@ -221,6 +221,7 @@ def _boxes(spark):
 STREAMS = {
     "word_counts": ("corpus_files", lambda s, g, o: sj.word_count_stream(s, g, o), 10),
     "top_tags": ("photo_files", lambda s, g, o: sj.top_tags_by_country_stream(s, g, _boxes(s), o), 1),
+    "photos": ("photo_files", lambda s, g, o: sj.photo_ingest_stream(s, g, o), 9),
     "daily_counts": ("photo_files", lambda s, g, o: ev.run_event_stream(s, g, _boxes(s), o) or ev.windowed_tag_counts(s, o), 9),
     "trending": ("photo_files", lambda s, g, o: ev.run_event_stream(s, g, _boxes(s), o) or ev.trending_tags(s, o), 63),
     "sessions": ("photo_files", lambda s, g, o: ev.run_event_stream(s, g, _boxes(s), o) or ev.upload_sessions(s, o), 9),
