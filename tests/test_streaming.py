@@ -242,3 +242,19 @@ def test_lines_are_late_by_arrival_not_by_batch(spark):
     events = spark.createDataFrame(rows, "arrived_at int, event long").where("event IS NOT NULL")
     assert rows_of(ev.on_time(events, None, 10)) == [(1, 100), (2, 200), (2, 95), (3, 195)]
     assert rows_of(ev.on_time(events, 208, 10)) == [(2, 200)]
+
+
+def test_backfill_follows_stored_files_in_two_batches(spark, tmp_path):
+    from geotally.plans.stream_reports import late_tag_counts_backfill_job
+
+    files = _deliveries(spark, "photo_files")
+    # Made up for the test: the last delivery repeats the photo of the first.
+    late = files.where("file_name = 'f1'").select(F.lit("f10").alias("file_name"), F.expr("arrived_at + INTERVAL 9 DAYS").alias("arrived_at"), "content")
+    files.unionByName(late).write.parquet(f"{tmp_path}/photo_files.parquet")
+    _boxes(spark).write.parquet(f"{tmp_path}/country_boxes.parquet")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("stream-*"))
+    rows = late_tag_counts_backfill_job(spark, str(tmp_path)).collect()
+    assert [(r.tag, r.n_stream, r.n_full) for r in rows] == [("t", 1, 2)]
+    new, = set(scratch.glob("stream-*")) - before
+    assert len(list(new.glob("out/_checkpoint/commits/[0-9]*"))) == 2
