@@ -11,6 +11,7 @@ from geotally.operators.communities import communities
 from geotally.operators.cooccurrence import pairwise_dot, tag_pairs, tag_sets
 from geotally.operators.frequent_sets import closed_frequent_sets
 from geotally.operators.graph import connected_components, pagerank
+from geotally.operators.hotspots import touching_cells
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.plans.common import LOCATED_TAGS_SQL, desc_then, located, located_tags, photos
@@ -122,19 +123,8 @@ def photo_location_clusters(spark: SparkSession, tables_dir: str, cell_deg: floa
                        F.floor(F.col("lat") / cell_deg).cast("long").alias("cy"),
                        F.floor(F.col("lon") / cell_deg).cast("long").alias("cx"))
     dense = (cells.groupBy("country", "cy", "cx").agg(F.countDistinct("photo_id").alias("k"))
-                  .where(F.col("k") >= min_photos)
-                  .select("country", "cy", "cx",
-                          F.format_string("%s/%012d/%012d", "country", F.col("cy") + 10**9,
-                                          F.col("cx") + 10**9).alias("node")))
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (dy, dx) > (0, 0)])
-    probes = dense.select("country", F.col("node").alias("a"), F.explode(offsets).alias("o"),
-                          "cy", "cx").select("country", "a", (F.col("cy") + F.col("o.dy")).alias("cy"),
-                                             (F.col("cx") + F.col("o.dx")).alias("cx"))
-    edges = probes.join(dense.select("country", "cy", "cx", F.col("node").alias("b")),
-                        ["country", "cy", "cx"]).select("a", "b")
-    comp = connected_components(spark, dense.select("node"), edges)
-    members = dense.join(comp, "node").select("country", "cy", "cx", F.col("component").alias("cluster"))
+                  .where(F.col("k") >= min_photos))
+    members = touching_cells(dense.select(F.col("country").alias("area"), "cy", "cx")).withColumnRenamed("area", "country")
     in_cluster = cells.join(members, ["country", "cy", "cx"])
     return in_cluster.groupBy("country", "cluster").agg(
         F.countDistinct("photo_id").alias("n_photos"),
