@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 import regex
 
+from geotally.operators import tag_model
 from geotally.operators.tag_model import neighbours, predicted_labels, suggested_tags, tag_vectors
 from geotally.plans import common, corpus_reports, tag_reports
 from tests.conftest import data_dir
@@ -30,6 +31,27 @@ def test_suggestions_leave_out_used_tags(spark):
     assert sorted(got) == [("u", "c", 1), ("w", "d", 1)]
 
 
+def test_suggestions_by_blocks_equal_one_sum(spark, monkeypatch):
+    # Made up for the test: sets of tags that overlap in a ring, and users with some of them.
+    sets = [(i, sorted(f"t{(i + j * j) % 23:02d}" for j in range(4))) for i in range(40)]
+    use = {(f"u{i}", f"t{(i * j) % 23:02d}"): i + j for i in range(1, 9) for j in range(1, 5)}
+    count, both = Counter(t for _, ts in sets for t in set(ts)), Counter((a, b) for _, ts in sets for a in set(ts) for b in set(ts) if a != b)
+    want = {}
+    for user in {u for u, _ in use}:
+        own = {t: n for (u, t), n in use.items() if u == user}
+        score = {o: sum(n / sum(own.values()) * both[t, o] / count[t] for t, n in own.items() if t in count) for o in count if o not in own}
+        want[user] = sorted((-round(v, 9), t) for t, v in score.items() if v)[:5]
+    monkeypatch.setattr(tag_model, "BLOCK", 50)
+    got = defaultdict(list)
+    near = neighbours(spark.createDataFrame([(i, sorted(set(ts))) for i, ts in sets], "id long, tags array<string>"), "id")
+    suggested = suggested_tags(spark.createDataFrame([(u, t, n) for (u, t), n in use.items()], "user string, tag string, n long"), near, "user", 5)
+    for r in suggested.orderBy("user", "rank").collect():
+        got[r.user].append((-round(r.score, 9), r.tag))
+    assert {u: [v for v, _ in rows] for u, rows in got.items()} == {u: [v for v, _ in rows] for u, rows in want.items()}
+    # A user's scores are never shuffled singly: rows are ranked after each block's choice.
+    assert "FlatMapCoGroupsInPandas" in suggested._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("complement", [True, False])
 def test_naive_bayes_against_its_definition(spark, complement):
     train = [("X", ["a", "b"]), ("X", ["a", "rare"]), ("Y", ["b", "c"]), ("Y", ["c"]), ("Y", ["a", "c"])]
