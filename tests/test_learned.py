@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from geotally.operators import minhash
 from geotally.operators.minhash import similar_pairs
 from geotally.plans import count_reports, learned_reports, photo_reports, tag_reports
 from tests.conftest import data_dir
@@ -36,6 +37,16 @@ def test_similar_pairs_against_brute_force(spark):
     assert high <= set(got)
 
 
+def test_dissimilar_candidates_are_not_kept(spark, monkeypatch):
+    # Made up for the test: sets that share two of four words, so many meet in a band.
+    rows = [(i, ["a", "b", f"x{i}", f"y{i}"]) for i in range(60)] + [(100, ["a", "b", "x1", "y1"])]
+    kept = []
+    monkeypatch.setattr(minhash, "stored", lambda df, purpose: kept.append(df.count()) or df)
+    pairs = similar_pairs(spark.createDataFrame(rows, "id long, words array<string>"), 0.6).collect()
+    assert [tuple(r) for r in pairs] == [(1, 100, 1.0)]
+    assert kept == [0]
+
+
 def test_stratified_sample_bounds(spark):
     d = data_dir("sf0.1")
     sample = count_reports.stratified_photo_sample(spark, d)
