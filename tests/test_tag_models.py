@@ -121,3 +121,14 @@ def test_language_profile(spark):
             letters = [regex.findall(r"\p{L}", w) for w in words]
             hits = sum(bool(ls) and all(regex.match(rf"\p{{Script={script}}}", c) for c in ls) for ls in letters)
             assert r[f"{script.lower()}_share"] == (pytest.approx(hits / len(words)) if words else None)
+
+
+def test_holdout_scores_suggestions_in_blocks(spark):
+    from geotally.plans.learned_reports import suggestion_precision
+
+    # Made up for the test: one user with a later photo, whose tag stands with their earlier one elsewhere.
+    rows = spark.createDataFrame([("u", 1, False, "a"), ("u", 2, True, "c"), ("v", 3, False, "a,c"), ("w", 4, False, "a,d,c")],
+                                 "user_nsid string, photo_id long, late boolean, user_tags string")
+    measured = suggestion_precision(rows)
+    assert tuple(measured.first()) == (1, pytest.approx(0.1), pytest.approx(0.1))
+    assert "FlatMapCoGroupsInPandas" in measured._jdf.queryExecution().executedPlan().toString()
