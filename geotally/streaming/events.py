@@ -121,7 +121,7 @@ def run_event_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame, o
         write_batch(progress, f"{out_dir}/progress", batch_id)
         events.unpersist()
 
-    run_available(file_stream(spark, landing_glob).writeStream.foreachBatch(sink),
+    run_available(spark, file_stream(spark, landing_glob).writeStream.foreachBatch(sink),
                   f"{out_dir}/_checkpoint")
 
 

@@ -30,7 +30,7 @@ def photo_ingest_stream(spark: SparkSession, landing_glob: str, out_dir: str) ->
         write_batch(quarantined(classified), f"{out_dir}/quarantine", batch_id)
         classified.unpersist()
 
-    run_available(file_stream(spark, landing_glob).writeStream.foreachBatch(sink),
+    run_available(spark, file_stream(spark, landing_glob).writeStream.foreachBatch(sink),
                   f"{out_dir}/_checkpoint")
     return read_batches(spark, f"{out_dir}/photos", TYPED_PHOTO_SCHEMA).drop("batch_id")
 
@@ -46,7 +46,7 @@ def word_count_stream(spark: SparkSession, landing_glob: str, out_dir: str) -> D
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, f"{out_dir}/totals", batch_id, ["word"])
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink),
+    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(sink),
                   f"{out_dir}/_checkpoint")
     return read_latest(spark, f"{out_dir}/totals", "word string, n bigint", ["word"])
 
@@ -73,7 +73,7 @@ def top_tags_by_country_stream(spark: SparkSession, landing_glob: str, boxes: Da
         ranked = top_k(merged, ["country"], [F.col("n").desc(), F.col("tag").asc()], k)
         write_batch(ranked.select("country", "tag", "n", "rank"), top_dir, batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink),
+    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(sink),
                   f"{out_dir}/_checkpoint")
     last = max(committed(spark, top_dir), default=-1)
     return read_batches(spark, top_dir, TOP_SCHEMA, [last]).drop("batch_id")

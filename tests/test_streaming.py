@@ -236,6 +236,21 @@ def test_many_arrival_times_are_one_batch(spark, tmp_path, name):
     assert len(list(Path(tmp_path, "out", "_checkpoint", "commits").glob("[0-9]*"))) == 1
 
 
+@pytest.mark.parametrize("name", ["daily_counts"])
+def test_state_stores_follow_the_cores(spark, tmp_path, name):
+    table, stream, n_rows = STREAMS[name]
+    replay(_deliveries(spark, table), f"{tmp_path}/landing")
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        assert stream(spark, f"{tmp_path}/landing/*/*.parquet", f"{tmp_path}/out").count() == n_rows
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    for operator in Path(tmp_path, "out", "_checkpoint", "state").iterdir():
+        assert len(list(operator.glob("[0-9]*"))) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_lines_are_late_by_arrival_not_by_batch(spark):
     # Made up for the test: arrival day, event time.
     rows = [(1, 100), (2, 50), (2, 95), (2, 200), (3, 185), (3, 195), (3, None)]
