@@ -236,7 +236,7 @@ def test_many_arrival_times_are_one_batch(spark, tmp_path, name):
     assert len(list(Path(tmp_path, "out", "_checkpoint", "commits").glob("[0-9]*"))) == 1
 
 
-@pytest.mark.parametrize("name", ["daily_counts", "sessions", "trending", "word_counts"])
+@pytest.mark.parametrize("name", ["daily_counts", "sessions", "trending", "word_counts", "top_tags"])
 def test_state_stores_follow_the_cores(spark, tmp_path, name):
     table, stream, n_rows = STREAMS[name]
     replay(_deliveries(spark, table), f"{tmp_path}/landing")
