@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import regex
+from pyspark import cloudpickle
 
 from geotally.operators import tag_model
 from geotally.operators.tag_model import neighbours, predicted_labels, suggested_tags, tag_vectors
@@ -52,6 +53,11 @@ def test_suggestions_by_blocks_equal_one_sum(spark, monkeypatch):
     assert "FlatMapCoGroupsInPandas" in suggested._jdf.queryExecution().executedPlan().toString()
 
 
+def test_functions_travel_with_their_tasks():
+    # Executors need not have this package.
+    assert tag_model.__name__ in cloudpickle.list_registry_pickle_by_value()
+
+
 @pytest.mark.parametrize("complement", [True, False])
 def test_naive_bayes_against_its_definition(spark, complement):
     train = [("X", ["a", "b"]), ("X", ["a", "rare"]), ("Y", ["b", "c"]), ("Y", ["c"]), ("Y", ["a", "c"])]
