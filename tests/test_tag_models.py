@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from geotally.operators import tag_model
 from geotally.operators.tag_model import neighbours, predicted_labels, suggested_tags, tag_vectors
 from geotally.plans import common, corpus_reports, tag_reports
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of
 
 SETS = [(1, ["a", "b"]), (2, ["a", "b", "c"]), (3, ["b", "c"]), (4, ["lonely"]), (5, ["d", "e"]), (6, ["d", "e"])]
 
@@ -53,6 +53,20 @@ def test_suggestions_by_blocks_equal_one_sum(spark, monkeypatch):
     assert "FlatMapCoGroupsInPandas" in suggested._jdf.queryExecution().executedPlan().toString()
 
 
+def test_labels_by_blocks_equal_one_block(spark, monkeypatch):
+    # Made up for the test: labels that share tags, one item without a known tag and one without a number.
+    train = spark.createDataFrame([(f"L{i % 7}", sorted({f"t{(i * j) % 19:02d}" for j in range(1, 5)})) for i in range(1, 60)],
+                                  "label string, tags array<string>")
+    items = spark.createDataFrame([(i, sorted({f"t{(i + j * j) % 23:02d}" for j in range(4)})) for i in range(40)]
+                                  + [(99, ["new"]), (None, ["t01"])], "item long, tags array<string>")
+    whole = tag_model.predicted_labels(train, items, "item", "label")
+    # The scores of all labels are never shuffled: a task passes on the best of its block.
+    assert "FlatMapCoGroupsInPandas" in whole._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(tag_model, "BLOCK", 20)
+    rows = rows_of(whole)
+    assert rows_of(tag_model.predicted_labels(train, items, "item", "label")) == rows and len(rows) == 42
+
+
 def test_functions_travel_with_their_tasks():
     # Executors need not have this package.
     assert tag_model.__name__ in cloudpickle.list_registry_pickle_by_value()
