@@ -130,47 +130,45 @@ def nearest_k(points: DataFrame, targets: DataFrame, k: int, lat: str = "lat", l
 
     The search widens fourfold until a point has ``k`` targets inside the
     radius, as any nearer one is inside it too.  So a point in a crowded place
-    is compared with few targets, and only lonely points look far.  Targets that
-    fit a broadcast are looked up where the points are; otherwise the points
-    still searching are joined with them again for each radius."""
+    is compared with few targets, and only lonely points look far.  Targets
+    that fit a broadcast for all radii together are looked up where the points
+    are; otherwise the points still searching are joined with the targets
+    around them, gathered by cube, for each radius."""
     radii = [first_km]
     while radii[-1] < math.pi * EARTH_RADIUS_KM:
         radii.append(radii[-1] * 4)
-    in_place = targets.count() * 27 <= BROADCAST_ROW_LIMIT
-    name = "_point"
+    in_place = targets.count() * 27 * len(radii) <= BROADCAST_ROW_LIMIT
     found = points.withColumn("nearest", F.lit(None).cast("array<struct<distance_km:double,id:bigint,label:string>>"))
     if not in_place:
         ensure_checkpoint_dir(points.sparkSession)
-        found = found.withColumn(name, F.monotonically_increasing_id()).checkpoint()
-    done = []
+        found = found.checkpoint()
+    settled = []
     for radius in radii:
         whole = radius == radii[-1]
         side = _cube_side(min(radius, math.pi * EARTH_RADIUS_KM))
+        # A point that has its targets looks nothing up: its cube is null.
+        own = {c: F.when(F.col("nearest").isNull(), cube) for c, cube in zip(CUBE, _cube(F.col(lat), F.col(lon), side))}
+        found = found.withColumns(own)
         copies = _copied(targets.select(t_id, t_lat, t_lon, label), side, t_lat, t_lon)
+        if not in_place:
+            copies = copies.join(found.select(*CUBE).distinct(), CUBE, "left_semi")
         target = F.struct(F.col(t_id).alias("id"), F.col(t_lat).alias("lat"), F.col(t_lon).alias("lon"), F.col(label).alias("label"))
-        own = {c: F.when(F.col("nearest").isNull(), cube) for c, cube in zip(CUBE, _cube(F.col(lat), F.col(lon), side))}
+        cubes = copies.groupBy(*CUBE).agg(F.collect_list(target).alias("_near"))
 
         def measured(t: Column) -> Column:
             return F.struct(haversine_km(F.col(lat), F.col(lon), t["lat"], t["lon"]).alias("distance_km"),
                             t["id"].alias("id"), t["label"].alias("label"))
 
-        if in_place:
-            cubes = copies.groupBy(*CUBE).agg(F.collect_list(target).alias("_near"))
-            found = found.withColumns(own).join(F.broadcast(cubes), CUBE, "left")
-            new = F.filter(F.transform("_near", measured), lambda t: F.lit(whole) | (t["distance_km"] <= radius))
-            found = (found.withColumn("_new", F.slice(F.array_sort(new), 1, k))
-                          .withColumn("nearest", F.coalesce("nearest", F.when(F.lit(whole) | (F.size("_new") == k), F.col("_new"))))
-                          .drop(*CUBE, "_near", "_new"))
-            continue
-        near = (found.withColumns(own).join(copies.select(*CUBE, target.alias("_t")), CUBE)
-                     .select(name, measured(F.col("_t")).alias("_t")))
-        near = near if whole else near.where(F.col("_t.distance_km") <= radius)
-        order = Window.partitionBy(name).orderBy("_t")
-        best = (near.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k)
-                    .groupBy(name).agg(F.array_sort(F.collect_list("_t")).alias("_new")))
-        settled = best if whole else best.where(F.size("_new") == k)
-        both = found.join(settled, name, "left").withColumn("nearest", F.col("_new")).drop("_new").checkpoint()
-        done.append(both if whole else both.where("nearest IS NOT NULL"))
-        found = both.where("nearest IS NULL")
-    out = found if in_place else reduce(DataFrame.unionByName, done)
+        new = F.filter(F.transform("_near", measured), lambda t: F.lit(whole) | (t["distance_km"] <= radius))
+        found = (found.join(F.broadcast(cubes) if in_place else cubes, CUBE, "left")
+                      .withColumn("_new", F.slice(F.array_sort(new), 1, k))
+                      .withColumn("nearest", F.coalesce("nearest", F.when(F.lit(whole) | (F.size("_new") == k), F.col("_new"))))
+                      .drop(*CUBE, "_near", "_new"))
+        if not in_place:
+            found = found.checkpoint()
+            settled.append(found.where("nearest IS NOT NULL"))
+            found = found.where("nearest IS NULL")
+            if found.isEmpty():
+                break
+    out = reduce(DataFrame.unionByName, settled, found)
     return out.select(*points.columns, F.coalesce("nearest", F.array()).alias("nearest"))
