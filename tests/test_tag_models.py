@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 
 from geotally.operators import tag_model
 from geotally.operators.tag_model import neighbours, predicted_labels, suggested_tags, tag_vectors
-from geotally.plans import common, corpus_reports, tag_reports
+from geotally.plans import common, corpus_reports, learned_reports, tag_reports
 from tests.conftest import data_dir, rows_of
 
 SETS = [(1, ["a", "b"]), (2, ["a", "b", "c"]), (3, ["b", "c"]), (4, ["lonely"]), (5, ["d", "e"]), (6, ["d", "e"])]
@@ -152,3 +152,12 @@ def test_holdout_scores_suggestions_in_blocks(spark):
     measured = suggestion_precision(rows)
     assert tuple(measured.first()) == (1, pytest.approx(0.1), pytest.approx(0.1))
     assert "FlatMapCoGroupsInPandas" in measured._jdf.queryExecution().executedPlan().toString()
+
+
+def test_held_out_photos_are_judged_in_blocks(spark, monkeypatch):
+    rows = [(i, "AB"[i % 2], ["a", "both"] if i % 2 == 0 else ["b", "both"]) for i in range(20)]
+    labelled = spark.createDataFrame(rows, "photo_id long, country string, tags array<string>")
+    monkeypatch.setattr(tag_model, "BLOCK", 8)
+    judged = learned_reports.classifier_accuracy(labelled, "photo_id % 5 = 0")
+    assert "FlatMapCoGroupsInPandas" in judged._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(judged) == [(4, 1.0, 0.5)]
