@@ -52,25 +52,25 @@ def top_tags_by_country_stream(spark: SparkSession, tables_dir: str) -> DataFram
                      lambda landing, out: jobs.top_tags_by_country_stream(spark, landing, boxes, out))[0]
 
 
-def _event_state(spark: SparkSession, tables_dir: str) -> str:
+def _event_state(spark: SparkSession, tables_dir: str, *tables: str) -> str:
     boxes = read_table(spark, tables_dir, "country_boxes")
     return _followed(spark, read_table(spark, tables_dir, "photo_files"),
-                     lambda landing, out: events.run_event_stream(spark, landing, boxes, out))[1]
+                     lambda landing, out: events.run_event_stream(spark, landing, boxes, out, tables=tables))[1]
 
 
 def windowed_tag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily tag counts per country, without lines more than seven days late."""
-    return events.windowed_tag_counts(spark, _event_state(spark, tables_dir))
+    return events.windowed_tag_counts(spark, _event_state(spark, tables_dir, "counts"))
 
 
 def trending_tags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every day, the top three tags per country over the seven days up to it."""
-    return events.trending_tags(spark, _event_state(spark, tables_dir))
+    return events.trending_tags(spark, _event_state(spark, tables_dir, "counts"))
 
 
 def user_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's bursts of uploads, at most half an hour apart."""
-    return events.upload_sessions(spark, _event_state(spark, tables_dir))
+    return events.upload_sessions(spark, _event_state(spark, tables_dir, "counts", "sessions"))
 
 
 def late_tag_counts_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:

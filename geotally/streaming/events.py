@@ -27,8 +27,8 @@ from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
 from geotally.operators.sequences import session_starts
 from geotally.sources.files import distinct_files, file_lines, split_fields
-from geotally.streaming.landing import (current_rows, file_stream, open_rows, read_batches, run_available,
-                                        write_batch, write_state)
+from geotally.streaming.landing import (current_rows, each_batch, file_stream, open_rows, read_batches,
+                                        run_available, write_batch, write_state)
 
 DAY = 86400
 PROGRESS_SCHEMA = "max_event bigint"
@@ -94,8 +94,10 @@ def joined_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def run_event_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame, out_dir: str,
-                     delay_days: int = 7) -> None:
-    """Process every landed file not processed yet, in one batch."""
+                     delay_days: int = 7, tables: tuple[str, ...] = ("counts", "sessions")) -> None:
+    """Process every landed file not processed yet, in one batch.  ``tables``
+    says what is kept: daily tag ``counts``, upload ``sessions`` or both; a
+    resumed stream must keep the same."""
     delay = delay_days * DAY
     days = ["window_start", "country", "tag"]
 
@@ -105,23 +107,24 @@ def run_event_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame, o
         earlier = read_batches(spark_, f"{out_dir}/progress", PROGRESS_SCHEMA, [batch_id - 1]).first()
         seen = earlier and earlier["max_event"]
         kept = on_time(events, seen, delay)
-        progress = events.agg(F.greatest(F.max("event"), F.lit(seen).cast("bigint")).alias("max_event"))
-        newest = progress.first()["max_event"]
+        newest = events.agg(F.greatest(F.max("event"), F.lit(seen).cast("bigint"))).first()[0]
         # Later events are not before this; null while there was no event.
         watermark = F.lit(None if newest is None else newest - delay).cast("bigint")
 
-        counts = daily_tag_counts(kept, boxes).unionByName(
-            open_rows(spark_, f"{out_dir}/counts", COUNTS_SCHEMA, batch_id - 1))
-        write_state(counts.groupBy(*days).agg(F.sum("n").cast("bigint").alias("n")), f"{out_dir}/counts", batch_id,
-                    F.unix_seconds("window_start") + DAY > watermark)
-        sessions = sessions_of(kept).unionByName(
-            open_rows(spark_, f"{out_dir}/sessions", SESSIONS_SCHEMA, batch_id - 1))
-        write_state(joined_sessions(sessions), f"{out_dir}/sessions", batch_id,
-                    F.col("last") + SESSION_GAP >= watermark)
-        write_batch(progress, f"{out_dir}/progress", batch_id)
+        if "counts" in tables:
+            counts = daily_tag_counts(kept, boxes).unionByName(
+                open_rows(spark_, f"{out_dir}/counts", COUNTS_SCHEMA, batch_id - 1))
+            write_state(counts.groupBy(*days).agg(F.sum("n").cast("bigint").alias("n")), f"{out_dir}/counts", batch_id,
+                        F.unix_seconds("window_start") + DAY > watermark)
+        if "sessions" in tables:
+            sessions = sessions_of(kept).unionByName(
+                open_rows(spark_, f"{out_dir}/sessions", SESSIONS_SCHEMA, batch_id - 1))
+            write_state(joined_sessions(sessions), f"{out_dir}/sessions", batch_id,
+                        F.col("last") + SESSION_GAP >= watermark)
+        write_batch(spark_.range(1).select(F.lit(newest).cast("bigint").alias("max_event")), f"{out_dir}/progress", batch_id)
         events.unpersist()
 
-    run_available(spark, file_stream(spark, landing_glob).writeStream.foreachBatch(sink),
+    run_available(spark, each_batch(file_stream(spark, landing_glob), sink),
                   f"{out_dir}/_checkpoint")
 
 

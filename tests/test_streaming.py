@@ -251,6 +251,19 @@ def test_state_stores_follow_the_cores(spark, tmp_path, name):
         assert len(list(operator.glob("[0-9]*"))) == 2 * spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("query,kept", [("trending_tags_stream", "counts"), ("windowed_tag_counts_stream", "counts")])
+def test_a_report_keeps_only_the_state_it_reads(spark, tmp_path, query, kept):
+    from geotally.plans import stream_reports
+
+    _deliveries(spark, "photo_files").write.parquet(f"{tmp_path}/photo_files.parquet")
+    _boxes(spark).write.parquet(f"{tmp_path}/country_boxes.parquet")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("stream-*"))
+    assert getattr(stream_reports, query)(spark, str(tmp_path)).count() == (63 if query == "trending_tags_stream" else 9)
+    new, = set(scratch.glob("stream-*")) - before
+    assert {p.name for p in Path(new, "out").iterdir()} == {"_checkpoint", "progress", kept}
+
+
 def test_lines_are_late_by_arrival_not_by_batch(spark):
     # Made up for the test: arrival day, event time.
     rows = [(1, 100), (2, 50), (2, 95), (2, 200), (3, 185), (3, 195), (3, None)]
