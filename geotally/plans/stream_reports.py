@@ -70,7 +70,7 @@ def trending_tags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's bursts of uploads, at most half an hour apart."""
-    return events.upload_sessions(spark, _event_state(spark, tables_dir, "counts", "sessions"))
+    return events.upload_sessions(spark, _event_state(spark, tables_dir, "sessions"))
 
 
 def late_tag_counts_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:

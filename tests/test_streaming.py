@@ -251,7 +251,8 @@ def test_state_stores_follow_the_cores(spark, tmp_path, name):
         assert len(list(operator.glob("[0-9]*"))) == 2 * spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("query,kept", [("trending_tags_stream", "counts"), ("windowed_tag_counts_stream", "counts")])
+@pytest.mark.parametrize("query,kept", [("trending_tags_stream", "counts"), ("windowed_tag_counts_stream", "counts"),
+                                        ("user_session_stream", "sessions")])
 def test_a_report_keeps_only_the_state_it_reads(spark, tmp_path, query, kept):
     from geotally.plans import stream_reports
 
