@@ -10,11 +10,13 @@ from geotally.operators.ingest import (TYPED_PHOTO_SCHEMA, classify_lines, job_f
                                        typed_records)
 from geotally.operators.photos import tags_of
 from geotally.operators.ranking import top_k
-from geotally.operators.words import explode_words
+from geotally.operators.words import explode_words, word_count
 from geotally.sources.files import file_lines
-from geotally.streaming.landing import (committed, file_stream, read_batches, read_latest, run_available,
-                                        write_batch, write_changes)
+from geotally.streaming.landing import (committed, each_batch, file_stream, raised_totals, read_batches, read_latest,
+                                        run_available, write_batch, write_changes)
 
+WORDS_SCHEMA = "word string, n bigint"
+TAGS_SCHEMA = "country string, tag string, n bigint"
 TOP_SCHEMA = "country string, tag string, n bigint, rank int"
 
 
@@ -30,25 +32,24 @@ def photo_ingest_stream(spark: SparkSession, landing_glob: str, out_dir: str) ->
         write_batch(quarantined(classified), f"{out_dir}/quarantine", batch_id)
         classified.unpersist()
 
-    run_available(spark, file_stream(spark, landing_glob).writeStream.foreachBatch(sink),
+    run_available(spark, each_batch(file_stream(spark, landing_glob), sink),
                   f"{out_dir}/_checkpoint")
     return read_batches(spark, f"{out_dir}/photos", TYPED_PHOTO_SCHEMA).drop("batch_id")
 
 
 def word_count_stream(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame:
-    """Running word counts over landed corpus files.  Spark's state store
-    keeps the totals; each batch writes the words whose totals changed,
-    and the current table is the latest total of every word."""
-    files = file_stream(spark, landing_glob)
-    words = explode_words(file_lines(files, dedupe=False).select("line")).select("word")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """Running word counts over landed corpus files.  Each batch counts its own
+    files and writes the new totals of their words; the current table is the
+    latest total of every word."""
+    totals = f"{out_dir}/totals"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, f"{out_dir}/totals", batch_id, ["word"])
+        counts = word_count(explode_words(file_lines(batch, dedupe=False).select("line")))
+        write_changes(raised_totals(counts, totals, WORDS_SCHEMA, batch_id, ["word"]), totals, batch_id, ["word"])
 
-    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(sink),
+    run_available(spark, each_batch(file_stream(spark, landing_glob), sink),
                   f"{out_dir}/_checkpoint")
-    return read_latest(spark, f"{out_dir}/totals", "word string, n bigint", ["word"])
+    return read_latest(spark, totals, WORDS_SCHEMA, ["word"])
 
 
 def top_tags_by_country_stream(spark: SparkSession, landing_glob: str, boxes: DataFrame,

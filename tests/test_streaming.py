@@ -251,6 +251,21 @@ def test_state_stores_follow_the_cores(spark, tmp_path, name):
         assert len(list(operator.glob("[0-9]*"))) == 2 * spark.sparkContext.defaultParallelism
 
 
+def test_totals_go_on_from_earlier_batches_and_count_a_replayed_one_once(spark, tmp_path):
+    table, schema, want = str(tmp_path / "totals"), "word string, n bigint", {"all": 0}
+    def count(batch_id):
+        counts = spark.createDataFrame([("all", 2), (f"w{batch_id}", 1)], schema)
+        return landing.raised_totals(counts, table, schema, batch_id, ["word"])
+    for batch_id in range(landing.FOLD_EVERY + 2):
+        want |= {"all": want["all"] + 2, f"w{batch_id}": 1}
+        # Made up for the test: batches around the fold run again after a failure.
+        for _ in range(1 + (batch_id >= landing.FOLD_EVERY - 1)):
+            raised = count(batch_id)
+            assert rows_of(raised) == [("all", want["all"]), (f"w{batch_id}", 1)]
+            landing.write_changes(raised, table, batch_id, ["word"])
+    assert {r.word: r.n for r in landing.read_latest(spark, table, schema, ["word"]).collect()} == want
+
+
 @pytest.mark.parametrize("query,kept", [("trending_tags_stream", "counts"), ("windowed_tag_counts_stream", "counts"),
                                         ("user_session_stream", "sessions")])
 def test_a_report_keeps_only_the_state_it_reads(spark, tmp_path, query, kept):
