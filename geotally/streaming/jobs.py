@@ -56,25 +56,27 @@ def top_tags_by_country_stream(spark: SparkSession, landing_glob: str, boxes: Da
                                out_dir: str, k: int = 5) -> DataFrame:
     """Keep the top k tags per country current as photo files land.
 
-    Running (country, tag) counts live in the state store.  Counts only
-    grow, so after a batch a country's top k is the top k of its previous
-    top k and the tags whose counts changed; each batch writes that small
-    table as the new version."""
-    files = file_stream(spark, landing_glob)
-    fields = job_fields(file_lines(files, dedupe=False))
-    located = assign_country(fields, boxes, lat="lat", lon="lon").where(F.col("country").isNotNull())
-    counts = tags_of(located.select("country", "user_tags")).groupBy("country", "tag") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    top_dir = f"{out_dir}/top"
+    Each batch counts its own files and writes the new totals of their tags.
+    Totals only grow, so after a batch a country's top k is the top k of its
+    previous top k and the tags whose totals changed; each batch writes that
+    small table as the new version."""
+    keys = ["country", "tag"]
+    totals, top_dir = f"{out_dir}/totals", f"{out_dir}/top"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        before = read_batches(batch.sparkSession, top_dir, TOP_SCHEMA, [batch_id - 1])
-        merged = (before.select("country", "tag", "n").unionByName(batch.select("country", "tag", "n"))
+        spark_ = batch.sparkSession
+        fields = job_fields(file_lines(batch, dedupe=False))
+        located = assign_country(fields, boxes, lat="lat", lon="lon").where(F.col("country").isNotNull())
+        counts = tags_of(located.select("country", "user_tags")).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        write_changes(raised_totals(counts, totals, TAGS_SCHEMA, batch_id, keys), totals, batch_id, keys)
+        changed = read_batches(spark_, f"{totals}/changes", TAGS_SCHEMA, [batch_id])
+        before = read_batches(spark_, top_dir, TOP_SCHEMA, [batch_id - 1])
+        merged = (before.select("country", "tag", "n").unionByName(changed.select("country", "tag", "n"))
                         .groupBy("country", "tag").agg(F.max("n").alias("n")))
         ranked = top_k(merged, ["country"], [F.col("n").desc(), F.col("tag").asc()], k)
         write_batch(ranked.select("country", "tag", "n", "rank"), top_dir, batch_id)
 
-    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(sink),
+    run_available(spark, each_batch(file_stream(spark, landing_glob), sink),
                   f"{out_dir}/_checkpoint")
     last = max(committed(spark, top_dir), default=-1)
     return read_batches(spark, top_dir, TOP_SCHEMA, [last]).drop("batch_id")

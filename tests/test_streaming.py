@@ -251,6 +251,14 @@ def test_state_stores_follow_the_cores(spark, tmp_path, name):
         assert len(list(operator.glob("[0-9]*"))) == 2 * spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_only_the_names_of_files_are_kept_in_state_stores(spark, tmp_path, name):
+    table, stream, n_rows = STREAMS[name]
+    replay(_deliveries(spark, table), f"{tmp_path}/landing")
+    assert stream(spark, f"{tmp_path}/landing/*/*.parquet", f"{tmp_path}/out").count() == n_rows
+    assert [p.name for p in Path(tmp_path, "out", "_checkpoint", "state").iterdir()] == ["0"]
+
+
 def test_totals_go_on_from_earlier_batches_and_count_a_replayed_one_once(spark, tmp_path):
     table, schema, want = str(tmp_path / "totals"), "word string, n bigint", {"all": 0}
     def count(batch_id):
