@@ -28,10 +28,9 @@ FILE_COLUMNS = ["file_name", "arrived_at", "content"]
 # Digests of repeated files, about 100 MB at most, that are sent to every task.
 BROADCAST_REPEATS = 1_000_000
 
-# Zero-width split points right after each line terminator (LF, CR LF or a
-# lone CR), so that every piece keeps its own terminator.
-_AFTER_TERMINATOR = r"(?<=\n)|(?<=\r)(?!\n)"
-_TERMINATOR_AT_END = r"(\r\n|\r|\n)\z"
+# A line with its terminator (LF, CR LF or a lone CR), or a last one without.
+# It runs over each line at once; looking back at every character is far slower.
+_LINE = r"[^\r\n]*+(?:\r\n|\r|\n)|[^\r\n]++"
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def file_lines(files: DataFrame, with_offsets: bool = False,
     each file together in one window partition.
     """
     body, base = _body(F.col("content"))
-    pieces = F.filter(F.split(body, _AFTER_TERMINATOR, -1), lambda p: p != F.lit(""))
+    pieces = F.regexp_extract_all(body, F.lit(_LINE), F.lit(0))
     keep_cols = [c for c in keep]
     df = distinct_files(files) if dedupe else files.select(*FILE_COLUMNS)
     if with_offsets:
@@ -92,7 +91,7 @@ def file_lines(files: DataFrame, with_offsets: bool = False,
         exploded = exploded.withColumn(
             "line_offset",
             F.col("_base") + F.coalesce(F.sum(F.octet_length("_piece")).over(w), F.lit(0)))
-    out = exploded.withColumn("line", F.regexp_replace("_piece", _TERMINATOR_AT_END, ""))
+    out = exploded.withColumn("line", F.rtrim("_piece", F.lit("\r\n")))
     cols = list(keep) + ["line_no"] + (["line_offset"] if with_offsets else []) + ["line"]
     return out.select(*cols)
 
