@@ -2,8 +2,11 @@
 rows and against plain Python."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 import regex
 from pyspark import cloudpickle
@@ -67,6 +70,22 @@ def test_labels_by_blocks_equal_one_block(spark, monkeypatch):
     assert rows_of(tag_model.predicted_labels(train, items, "item", "label")) == rows and len(rows) == 42
 
 
+def test_items_with_many_tags_are_judged_in_little_memory(monkeypatch):
+    # Made up for the test: every item has every tag, and every tag stands with every label.
+    items = pd.DataFrame({"item": range(400), "tags": [np.arange(100)] * 400})
+    terms = pd.DataFrame({"id": range(-2, 100), "labels": [np.arange(50)] * 102, "terms": [np.arange(50) / 50] * 102})
+    whole = tag_model._likeliest_of_block(items, terms)
+    monkeypatch.setattr(tag_model, "BLOCK", 20_000)
+    tracemalloc.start()
+    try:
+        parts = tag_model._likeliest_of_block(items, terms)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert parts.reset_index(drop=True).equals(whole.reset_index(drop=True)) and len(parts) == 400
+    assert peak < 10_000_000  # the 2,000,000 terms of all items take 16 MB for each of their columns
+
+
 def test_functions_travel_with_their_tasks():
     # Executors need not have this package.
     assert tag_model.__name__ in cloudpickle.list_registry_pickle_by_value()
