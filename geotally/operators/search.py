ranked_document_search: read the documents once and the index five times, not six

Symptom: Every document was split into words twice, once for lengths only, and the matches of the rarest words were computed twice from the whole index.
Evidence: Over 0.51 GB of documents, 146 million rows were read, six times the 24 million of the index; the pass for lengths took 21 % of all task time.
Fix: An empty word added to each text carries its length into the index, so one pass gives the index, the number of texts and their mean length. The bound of a word comes from the same pass over the index that counts its texts; it can be slightly higher than before, which only leaves more documents to score. The first matches are stored. The result is the same.
Effect: at 1 GB of input CPU 1263 -> 986 s, shuffle 3.48 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.65 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4910 -> 4443 s, shuffle 20.47 -> 20.52 GB, spill 0.00 -> 0.00 GB, read 23.68 -> 16.32 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 446 -> 499 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.64 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -28,16 +28,30 @@ def _words(df: DataFrame, key: str, text: str, *more: str) -> DataFrame:
     return each.withColumn("word", F.lower("word"))
 
 
-def postings(docs: DataFrame, vocabulary: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
-    """(word, key, impact) for the words of ``vocabulary`` in each text, and the
-    number of texts with any word.  ``impact`` is a word's share of the score
-    before it is weighted by how rare the word is."""
-    length = F.size(F.filter(F.split(text, WORD_BREAK), lambda w: w != "")).alias("length")
-    sized = docs.select(key, text, length).where("length > 0")
-    n, mean = sized.agg(F.count(F.lit(1)), F.avg("length")).first()
-    tf = _words(sized, key, text, "length").join(vocabulary, "word").groupBy("word", key, "length").count()
-    impact = 2.2 * F.col("count") / (F.col("count") + 0.3 + 0.9 * F.col("length") / F.lit(mean or 1.0))
-    return stored(tf.select("word", key, impact.alias("impact")), "postings"), n
+def postings(docs: DataFrame, vocabulary: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame, int]:
+    """(word, key, impact) for the words of ``vocabulary`` in each text; (word, df,
+    most) with the number of texts that hold a word and a bound of its impact;
+    and the number of texts with any word.  ``impact`` is a word's share of the
+    score before it is weighted by how rare the word is.
+
+    The texts are read once.  An empty word, added to each of them, carries the
+    lengths of those without any word of ``vocabulary`` too."""
+    texts = docs.select(key, F.array_remove(F.split(text, WORD_BREAK), "").alias("words"))
+    each = (texts.select(key, F.size("words").alias("length"), F.explode(F.array_append("words", F.lit(""))).alias("word"))
+            .withColumn("word", F.lower("word")))
+    known = vocabulary.union(docs.sparkSession.range(1).select(F.lit("")))
+    index = stored(each.join(known, "word").groupBy("word", key, "length").count(), "postings")
+    per_word = stored(index.groupBy("word").agg(
+        F.count(F.lit(1)).alias("df"), F.max("count").alias("most_often"), F.min(F.col("length") / F.col("count")).alias("densest"),
+        F.sum(F.when(F.col("length") > 0, F.col("count"))).alias("n"), F.sum(F.col("length") * F.col("count")).alias("total")), "words")
+    whole = per_word.where("word = ''").first()
+    n = whole["n"] or 0 if whole else 0
+    mean = F.lit(whole["total"] / n if n else 1.0)
+    # The text with a word most often need not be the one densest in it, so this is a bound.
+    most = 2.2 / (1 + 0.3 / F.col("most_often") + 0.9 * F.col("densest") / mean)
+    impact = 2.2 * F.col("count") / (F.col("count") + 0.3 + 0.9 * F.col("length") / mean)
+    return (index.where("word != ''").select("word", key, impact.alias("impact")),
+            per_word.where("word != ''").select("word", "df", most.alias("most")), n)
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", query: str = "item_id",
@@ -48,8 +62,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id"
     ``key`` must be unique in ``docs``.  Rows of one query id are one query; a
     null id, and null texts on either side, match nothing."""
     asked = stored(_words(queries.where(F.col(query).isNotNull()), query, text).distinct(), "queries")
-    index, n = postings(docs, asked.select("word").distinct(), key, text)
-    per_word = index.groupBy("word").agg(F.count(F.lit(1)).alias("df"), F.max("impact").alias("most"))
+    index, per_word, n = postings(docs, asked.select("word").distinct(), key, text)
     weight = F.log1p((F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     terms = stored(asked.join(per_word, "word").withColumn("weight", weight)
                         .withColumn("bound", F.col("weight") * F.col("most")), "query_terms")
@@ -68,7 +81,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id"
     # The rarest terms that together stand in at least k documents.
     rarest = Window.partitionBy(query).orderBy("df", "word").rowsBetween(Window.unboundedPreceding, -1)
     ordered = terms.withColumn("before", F.coalesce(F.sum("df").over(rarest), F.lit(0)))
-    first = completed(matches(ordered.where(F.col("before") < k)), ordered.where(F.col("before") >= k))
+    rare = stored(matches(ordered.where(F.col("before") < k)), "candidates")
+    first = completed(rare, ordered.where(F.col("before") >= k))
     bar = (top_k(first, [query], [F.col("score").desc(), F.col(key)], k).where(F.col("rank") == k)
            .select(query, (F.col("score") - 10.0 ** -DECIMALS).alias("bar")))
 

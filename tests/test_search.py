@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from geotally.operators.search import search
+from geotally.operators.search import postings, search
 from geotally.plans import corpus_reports
 from tests.conftest import data_dir
 
@@ -63,3 +64,23 @@ def test_benchmark_items_against_all_documents(spark):
     found = corpus_reports.ranked_document_search(spark, d)
     assert found.columns == ["item_id", "doc_id", "score", "rank"]
     same(found.collect(), plain_search(read("documents"), read("benchmark"), 10))
+
+
+def test_texts_are_read_once(spark):
+    """Also with texts that hold none of the words asked for, and with one stored twice."""
+    docs = [(1, "cat dog"), (2, "bird bird fish"), (3, None), (4, "?"), (5, "cat"), (5, "cat")]
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        reads.add(1)
+        return text
+
+    rows = spark.createDataFrame(docs, DOCS).withColumn("text", F.udf(seen, "string")("text"))
+    vocabulary = spark.createDataFrame([("cat",)], "word string")
+    index, per_word, n = postings(rows, vocabulary)
+    assert n == 4 and reads.value == len(docs)
+    mean = (2 + 3 + 1 + 1) / 4
+    want = {1: 2.2 / (1.3 + 0.9 * 2 / mean), 5: 2.2 * 2 / (2.3 + 0.9 / mean)}
+    assert {r.doc_id: r.impact for r in index.collect()} == pytest.approx(want)
+    (cat,) = per_word.collect()
+    assert (cat.word, cat.df) == ("cat", 2) and cat.most >= max(want.values())
